@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.corpus import NEGATIVE, POSITIVE, class_frequencies, documents, token_stream
@@ -253,3 +253,108 @@ def accuracy(predictions: DataFrame, label: str = "label", prediction: str = "pr
             .select("total_predictions", "correct_predictions",
                     F.try_divide(F.col("correct_predictions") * 100.0, F.col("total_predictions"))
                     .alias("accuracy_percentage")))
+
+
+def score_all_rules(docs: DataFrame, model: NaiveBayesModel,
+                    floor: float = PROBABILITY_FLOOR) -> DataFrame:
+    """The three rules' predictions for every document from one pass over
+    the known tokens: ``doc_key, id, label, linear, swapped, log_rule``
+    (``linear`` is null where that rule omits the document)."""
+    prior_neg, prior_pos = model.prior_columns()
+    fl = F.lit(floor)
+    known = (token_stream(docs, with_position=True)
+             .join(model.likelihoods(), "word")
+             .groupBy("doc_key")
+             .agg(F.sum(F.log(F.greatest("prob_negative", fl))).alias("lin_neg"),
+                  F.sum(F.log(F.greatest("prob_positive", fl))).alias("lin_pos"),
+                  F.sum(F.log("prob_negative")).alias("log_negative"),
+                  F.sum(F.log("prob_positive")).alias("log_positive"),
+                  F.array_sort(F.collect_list(F.struct("pos", "prob_negative", "prob_positive")))
+                  .alias("_known")))
+    scored = docs.select("doc_key", "id", "label").join(known, "doc_key", "left")
+    linear = (F.when(F.col("_known").isNull(), F.lit(None).cast("int"))
+              .when((prior_neg * F.exp("lin_neg")) > (prior_pos * F.exp("lin_pos")), F.lit(NEGATIVE))
+              .otherwise(F.lit(POSITIVE)))
+    l_neg = F.coalesce(_running_product("prob_negative"), F.lit(1.0))
+    l_pos = F.coalesce(_running_product("prob_positive"), F.lit(1.0))
+    swapped = (F.when((prior_neg * l_pos) < (prior_pos * l_neg), F.lit(NEGATIVE))
+               .when(prior_neg.isNull(), F.lit(None).cast("int")).otherwise(F.lit(POSITIVE)))
+    s_neg = _ln(prior_neg) + F.coalesce(F.col("log_negative"), F.lit(0.0))
+    s_pos = _ln(prior_pos) + F.coalesce(F.col("log_positive"), F.lit(0.0))
+    log_rule = (F.when(s_neg > s_pos, F.lit(NEGATIVE))
+                .when(s_neg.isNull() | s_pos.isNull(), F.lit(None).cast("int")).otherwise(F.lit(POSITIVE)))
+    return scored.select("doc_key", "id", "label", linear.alias("linear"), swapped.alias("swapped"),
+                         log_rule.alias("log_rule"))
+
+
+def kfold_accuracy(reviews: DataFrame, folds: int = 5, tokenizer: str = "word") -> DataFrame:
+    """Cross-validated accuracy of the log rule: fold = ``review_id`` mod
+    ``folds``; each fold is scored by a model trained on the other folds.
+
+    All fold models come from one pass over the training tokens: per word,
+    the count in each fold and in total are aggregated together, and a
+    fold's model is the total minus that fold (``folds`` rows per word, a
+    fixed multiple of the vocabulary). The per-fold totals table has
+    ``folds`` rows, so it is broadcast.
+    """
+    docs = documents(reviews, tokenizer).withColumn("fold", F.pmod(F.col("id"), F.lit(folds)).cast("int"))
+    toks = docs.select("doc_key", "fold", "label", F.explode("tokens").alias("word"))
+
+    def in_fold(f: int, label: int) -> Column:
+        return F.sum(F.when((F.col("fold") == f) & (F.col("label") == label), 1).otherwise(0)).cast("long")
+
+    aggs = [F.sum(F.when(F.col("label") == NEGATIVE, 1).otherwise(0)).cast("long").alias("t_neg"),
+            F.sum(F.when(F.col("label") == POSITIVE, 1).otherwise(0)).cast("long").alias("t_pos")]
+    for f in range(folds):
+        aggs += [in_fold(f, NEGATIVE).alias(f"f{f}_neg"), in_fold(f, POSITIVE).alias(f"f{f}_pos")]
+    per_word = toks.groupBy("word").agg(*aggs)
+    fold_counts = per_word.select("word", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("fold"),
+                 (F.col("t_neg") - F.col(f"f{f}_neg")).alias("used_negative"),
+                 (F.col("t_pos") - F.col(f"f{f}_pos")).alias("used_positive"))
+        for f in range(folds)]))).where((F.col("used_negative") + F.col("used_positive")) > 0)
+    fold_totals = fold_counts.groupBy("fold").agg(
+        F.sum("used_negative").alias("n_neg"), F.sum("used_positive").alias("n_pos"),
+        F.count(F.lit(1)).alias("vocab"))
+    fold_models = (fold_counts.join(F.broadcast(fold_totals), "fold")
+                   .select("fold", "word",
+                           F.log((F.col("used_negative") + 1) / (F.col("n_neg") + F.col("vocab"))).alias("ln_neg"),
+                           F.log((F.col("used_positive") + 1) / (F.col("n_pos") + F.col("vocab"))).alias("ln_pos")))
+    sums = (toks.join(fold_models, ["fold", "word"])
+            .groupBy("doc_key").agg(F.sum("ln_neg").alias("sum_neg"), F.sum("ln_pos").alias("sum_pos")))
+    priors = fold_totals.select(
+        "fold",
+        _ln(F.try_divide(F.col("n_neg").cast("double"), F.col("n_neg") + F.col("n_pos"))).alias("lp_neg"),
+        _ln(F.try_divide(F.col("n_pos").cast("double"), F.col("n_neg") + F.col("n_pos"))).alias("lp_pos"))
+    scored = (docs.select("doc_key", "fold", "label").join(sums, "doc_key", "left")
+              .join(F.broadcast(priors), "fold", "left"))
+    s_neg = F.col("lp_neg") + F.coalesce(F.col("sum_neg"), F.lit(0.0))
+    s_pos = F.col("lp_pos") + F.coalesce(F.col("sum_pos"), F.lit(0.0))
+    predicted = scored.select("fold", "label",
+                              F.when(s_neg > s_pos, F.lit(NEGATIVE))
+                              .when(s_neg.isNull() | s_pos.isNull(), F.lit(None).cast("int"))
+                              .otherwise(F.lit(POSITIVE)).alias("prediction"))
+    return (predicted.groupBy("fold")
+            .agg(F.count(F.lit(1)).alias("total_predictions"),
+                 F.count_if(F.col("prediction") == F.col("label")).alias("correct_predictions"))
+            .select("fold", "total_predictions", "correct_predictions",
+                    F.try_divide(F.col("correct_predictions") * 100.0, F.col("total_predictions"))
+                    .alias("accuracy_percentage")))
+
+
+def top_words(model: NaiveBayesModel, k: int = 20) -> DataFrame:
+    """The ``k`` most indicative words per class by log likelihood ratio:
+    ``label, rank, word, score``, ties broken by word. Each class is a
+    top-k taken per partition and merged, never a sort of the whole
+    vocabulary in one task."""
+    lik = model.likelihoods()
+    ratio = F.log("prob_negative") - F.log("prob_positive")
+    out = None
+    for label, score in ((NEGATIVE, ratio), (POSITIVE, -ratio)):
+        top = (lik.select("word", score.alias("score"))
+               .orderBy(F.col("score").desc(), F.col("word")).limit(k)
+               .select(F.lit(label).alias("label"), "word", "score"))
+        out = top if out is None else out.unionByName(top)
+    ranked = out.withColumn("rank", F.row_number().over(
+        Window.partitionBy("label").orderBy(F.col("score").desc(), F.col("word"))).cast("int"))
+    return ranked.select("label", "rank", "word", "score")

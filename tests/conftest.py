@@ -54,11 +54,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 def _norm(v, places):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
+        if math.isnan(v) or math.isinf(v):
+            return str(v)
+        return float(f"{v:.{places}g}") if places > 6 else round(v, places)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
@@ -74,6 +78,10 @@ def duck_rows(con, sql, places=6):
     return [tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def sig_rows(rows, digits=10):
+    return [tuple(_norm(v, digits) if isinstance(v, float) else _norm(v, 6) for v in r) for r in rows]
+
+
 def same_bag(a, b):
     key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
     return sorted(a, key=key) == sorted(b, key=key)
