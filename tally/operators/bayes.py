@@ -143,39 +143,57 @@ def token_likelihoods(docs: DataFrame, model: NaiveBayesModel,
     prob_positive``. Unknown words drop (inner join). The join is left to
     adaptive execution: broadcast when the model turns out small, otherwise
     a shuffle join whose hot words are split across tasks."""
-    return token_stream(docs).join(model.likelihoods(floor), "word")
+    return attach_likelihoods(token_stream(docs), model, floor)
 
 
-def _log_sums(known: DataFrame) -> DataFrame:
-    return (known.groupBy("doc_key")
+def attach_likelihoods(tokens: DataFrame, model: NaiveBayesModel,
+                       floor: float | None = PROBABILITY_FLOOR) -> DataFrame:
+    """A token stream (``doc_key, id, label, word``) joined to the model's
+    likelihoods; unknown words drop."""
+    return tokens.join(model.likelihoods(floor), "word")
+
+
+def _log_sums(known: DataFrame, keys=("doc_key",)) -> DataFrame:
+    return (known.groupBy(*keys)
             .agg(F.sum(F.log("prob_negative")).alias("log_negative"),
                  F.sum(F.log("prob_positive")).alias("log_positive"),
                  F.count(F.lit(1)).alias("known_tokens")))
 
 
-def doc_likelihoods(docs: DataFrame, model: NaiveBayesModel,
-                    floor: float = PROBABILITY_FLOOR) -> DataFrame:
-    """Per document with at least one known token: ``doc_key, id, label,
+def doc_likelihoods_from_tokens(token_probs: DataFrame) -> DataFrame:
+    """Per document of a token-likelihood table: ``doc_key, id, label,
     log_negative, log_positive, negative_prob, positive_prob,
     known_tokens``; the products are ``exp`` of the log sums, so they are
-    0.0 once a sum falls below about -745."""
-    sums = _log_sums(token_likelihoods(docs, model, floor))
-    return (docs.select("doc_key", "id", "label").join(sums, "doc_key")
-            .select("doc_key", "id", "label", "log_negative", "log_positive",
-                    F.exp("log_negative").alias("negative_prob"),
-                    F.exp("log_positive").alias("positive_prob"),
-                    "known_tokens"))
+    0.0 once a sum falls below about -745. The token rows carry ``id`` and
+    ``label``, so grouping needs no join back to the documents."""
+    sums = _log_sums(token_probs, ("doc_key", "id", "label"))
+    return sums.select("doc_key", "id", "label", "log_negative", "log_positive",
+                       F.exp("log_negative").alias("negative_prob"),
+                       F.exp("log_positive").alias("positive_prob"),
+                       "known_tokens")
+
+
+def doc_likelihoods(docs: DataFrame, model: NaiveBayesModel,
+                    floor: float = PROBABILITY_FLOOR) -> DataFrame:
+    """Per document with at least one known token (see
+    :func:`doc_likelihoods_from_tokens`)."""
+    return doc_likelihoods_from_tokens(token_likelihoods(docs, model, floor))
+
+
+def linear_rule(doc_lik: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """``doc_key, id, label, prediction`` from document likelihoods under
+    the product rule (ties, including two zero products, give 4)."""
+    prior_neg, prior_pos = model.prior_columns()
+    negative_wins = (prior_neg * F.col("negative_prob")) > (prior_pos * F.col("positive_prob"))
+    return doc_lik.select("doc_key", "id", "label",
+                          F.when(negative_wins, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE)).alias("prediction"))
 
 
 def predict_linear(docs: DataFrame, model: NaiveBayesModel,
                    floor: float = PROBABILITY_FLOOR) -> DataFrame:
     """``doc_key, id, label, prediction`` under the product rule; documents
     without a known token are omitted."""
-    prior_neg, prior_pos = model.prior_columns()
-    d = doc_likelihoods(docs, model, floor)
-    negative_wins = (prior_neg * F.col("negative_prob")) > (prior_pos * F.col("positive_prob"))
-    return d.select("doc_key", "id", "label",
-                    F.when(negative_wins, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE)).alias("prediction"))
+    return linear_rule(doc_likelihoods(docs, model, floor), model)
 
 
 def _ln(x: Column) -> Column:
@@ -221,11 +239,12 @@ def predict_swapped(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
              .groupBy("doc_key")
              .agg(F.array_sort(F.collect_list(F.struct("pos", "prob_negative", "prob_positive")))
                   .alias("_known")))
-    scored = docs.select("doc_key", "id", "label").join(known, "doc_key", "left")
+    scored = docs.drop("tokens").join(known, "doc_key", "left")
+    extra = [c for c in scored.columns if c not in ("doc_key", "id", "label", "_known")]
     l_neg = F.coalesce(_running_product("prob_negative"), F.lit(1.0))
     l_pos = F.coalesce(_running_product("prob_positive"), F.lit(1.0))
     negative_wins = (prior_neg * l_pos) < (prior_pos * l_neg)
-    return scored.select("doc_key", "id", "label",
+    return scored.select("doc_key", "id", "label", *extra,
                          F.when(negative_wins, F.lit(NEGATIVE))
                          .when(prior_neg.isNull(), F.lit(None).cast("int"))
                          .otherwise(F.lit(POSITIVE)).alias("prediction"))

@@ -39,11 +39,12 @@ def documents(reviews: DataFrame, tokenizer: str = "word", id_col: str = "review
     """Kept reviews as documents: ``doc_key, id, label, tokens`` plus the
     ``keep`` columns, one row per kept input row, tokenized after the scan's
     work is spread over the cluster's cores."""
-    extra = [c for c in keep if c in reviews.columns]
+    extra = [c for c in keep if c in reviews.columns and c != "text"]
     kept = with_doc_key(keep_labels(reviews).select(id_col, "label", "text", *extra))
     kept = input_parallelism(kept)
+    text = ["text"] if "text" in keep else []
     return kept.select("doc_key", F.col(id_col).alias("id"), "label",
-                       tokens("text", tokenizer).alias("tokens"), *extra)
+                       tokens("text", tokenizer).alias("tokens"), *extra, *text)
 
 
 def prepare_corpus(reviews: DataFrame, tokenizer: str = "word", id_col: str = "review_id") -> DataFrame:
