@@ -66,12 +66,17 @@ def sql_sentiment_train(spark: SparkSession, folder: str) -> DataFrame:
     return run_sql_sentiment_train(spark, folder, fresh_location(spark, "sql_sentiment_train"))
 
 
-def run_sql_sentiment_predict(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Train (stored under ``output/train``), then store the held-out token
-    table, token likelihoods, document likelihoods and product-rule
-    predictions (returned: ``id, label, prediction``)."""
-    run_sql_sentiment_train(spark, folder, f"{output}/train")
-    model = bayes.model_from_counts(TableStore(spark, f"{output}/train").read("frequency"))
+def run_sql_sentiment_predict(spark: SparkSession, folder: str, output: str,
+                              trained: str | None = None) -> DataFrame:
+    """Store the held-out token table, token likelihoods, document
+    likelihoods and product-rule predictions (returned: ``id, label,
+    prediction``). The model is the one stored by
+    :func:`run_sql_sentiment_train` at ``trained``; without it, training
+    runs first into ``output/train``."""
+    if trained is None:
+        trained = f"{output}/train"
+        run_sql_sentiment_train(spark, folder, trained)
+    model = bayes.model_from_counts(TableStore(spark, trained).read("frequency"))
     store = TableStore(spark, output)
     docs = corpus.documents(read_reviews(spark, folder, "review_test"), keep=())
     tokens = store.write(corpus.token_stream(docs), "test_tokens")
@@ -150,10 +155,12 @@ def predict_with_table_function(spark: SparkSession, reviews: DataFrame, model_p
 
 
 def run_udtf_sentiment_predict(spark: SparkSession, folder: str, output: str,
-                               max_words: int = MAX_SHIPPED_MODEL_WORDS) -> DataFrame:
-    """Train and export (under ``output/train``), then score every kept
-    held-out review from the exported file and store the predictions."""
-    _, path = run_udtf_sentiment_train(spark, folder, f"{output}/train")
+                               max_words: int = MAX_SHIPPED_MODEL_WORDS,
+                               model_path: str | None = None) -> DataFrame:
+    """Score every kept held-out review from the exported model file at
+    ``model_path`` and store the predictions; without a file, train and
+    export first (under ``output/train``)."""
+    path = model_path or run_udtf_sentiment_train(spark, folder, f"{output}/train")[1]
     preds = predict_with_table_function(spark, read_reviews(spark, folder, "review_test"), path, max_words)
     return TableStore(spark, output).write(preds, "predictions")
 
