@@ -59,13 +59,15 @@ def nb_doc_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def nb_predict_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions under the product rule."""
     model = _train(spark, folder)
-    return bayes.predict_linear(_test_docs(spark, folder, model), model).drop("doc_key")
+    return (bayes.predict_linear(_test_docs(spark, folder, model), model)
+            .select("id", "label", "prediction"))
 
 
 def nb_predict_swapped(spark: SparkSession, folder: str, tokenizer: str = "word") -> DataFrame:
     """Held-out predictions under the table-function rule."""
     model = _train(spark, folder, tokenizer)
-    return bayes.predict_swapped(_test_docs(spark, folder, model), model).drop("doc_key")
+    return (bayes.predict_swapped(_test_docs(spark, folder, model), model)
+            .select("id", "label", "prediction"))
 
 
 def nb_predict_log(spark: SparkSession, folder: str) -> DataFrame:

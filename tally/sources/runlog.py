@@ -76,9 +76,11 @@ def parse_lines(lines: DataFrame, layout: str | None = None) -> DataFrame:
 
 
 def format_lines(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """One ``value`` line per row: the fields joined by ``;``. Doubles are
+    """One ``value`` line per row: the fields joined by ``;``, a null field
+    written as an empty one so every line keeps its field count. Doubles are
     written in their shortest round-trip form."""
-    return rows.select(F.concat_ws(";", *[F.col(c).cast("string") for c in fields]).alias("value"))
+    return rows.select(F.concat_ws(";", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields])
+                       .alias("value"))
 
 
 def write_log(rows: DataFrame, path: str, fields: tuple[str, ...]) -> None:
@@ -94,4 +96,8 @@ def read_log(spark: SparkSession, path: str, layout: str) -> DataFrame:
         F.input_file_name().alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"))
-    return parse_lines(raw, layout)
+    parsed = parse_lines(raw, layout)
+    # Empty text fields were nulls when written.
+    return parsed.select(*[F.when(F.col(c) != "", F.col(c)).alias(c)
+                           if c in ("query_id", "query_type", "schema_name", "warehouse_size") else c
+                           for c in parsed.columns])
