@@ -41,23 +41,24 @@ def _string(field: Column) -> Column:
     return F.when(_type_of(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
+def parse_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields of every feed row: ``seq, arrived_at, review_column,
-    valid, review_id, business_id, label, text, written_at``.
+    valid, review_id, business_id, label, text, written_at``, plus the feed
+    columns named in ``keep``.
 
     ``valid`` means the payload is one JSON object; invalid payloads and
     missing fields give nulls. ``written_at`` accepts ISO text with ``T``
     and ``Z`` as well as space-separated text, taken as UTC wall-clock
     time."""
     v = F.try_parse_json("payload")
-    parsed = feed.select("seq", "arrived_at", F.col("review_id").alias("review_column"),
+    parsed = feed.select("seq", "arrived_at", F.col("review_id").alias("review_column"), *keep,
                          v.alias("_v"),
                          (v.isNotNull() & F.col("payload").rlike(r"^[ \t\r\n]*\{")).alias("valid"))
     v = F.col("_v")
     fields = {n: F.try_variant_get(v, f"$.{n}", "variant") for n in
               ("review_id", "business_id", "label", "text", "written_at")}
     return parsed.select(
-        "seq", "arrived_at", "review_column", "valid",
+        "seq", "arrived_at", "review_column", *keep, "valid",
         F.when(F.col("valid"), _integral(fields["review_id"], "bigint")).alias("review_id"),
         F.when(F.col("valid"), _integral(fields["business_id"], "bigint")).alias("business_id"),
         F.when(F.col("valid"), _integer_like(fields["label"], "int")).alias("label"),

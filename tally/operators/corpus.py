@@ -35,12 +35,15 @@ def with_doc_key(df: DataFrame) -> DataFrame:
 
 
 def documents(reviews: DataFrame, tokenizer: str = "word", id_col: str = "review_id",
-              keep: Sequence[str] = ("business_id",)) -> DataFrame:
+              keep: Sequence[str] = ("business_id",),
+              labels: Sequence[int] | None = POLAR_LABELS) -> DataFrame:
     """Kept reviews as documents: ``doc_key, id, label, tokens`` plus the
     ``keep`` columns, one row per kept input row, tokenized after the scan's
-    work is spread over the cluster's cores."""
+    work is spread over the cluster's cores. Rows are kept when their label
+    is one of ``labels``; ``labels=None`` keeps every row."""
     extra = [c for c in keep if c in reviews.columns and c != "text"]
-    kept = with_doc_key(keep_labels(reviews).select(id_col, "label", "text", *extra))
+    chosen = reviews if labels is None else keep_labels(reviews, labels)
+    kept = with_doc_key(chosen.select(id_col, "label", "text", *extra))
     kept = input_parallelism(kept)
     text = ["text"] if "text" in keep else []
     return kept.select("doc_key", F.col(id_col).alias("id"), "label",

@@ -223,3 +223,15 @@ KFOLD_ACCURACY_SQL = (
     "SELECT CAST(fold AS INTEGER) AS fold, count(*) AS total_predictions, count(*) FILTER (WHERE prediction = label) "
     "AS correct_predictions, 100.0 * count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy_percentage "
     "FROM p GROUP BY fold")
+RULE_DISAGREEMENT_SQL = (
+    f"WITH {MODEL_CTE}, {TEST_CTE}, "
+    "pl AS (SELECT doc, list(p0 ORDER BY pos) AS l0, list(p4 ORDER BY pos) AS l4 FROM tk GROUP BY doc), "
+    "r AS (SELECT td.id, td.label, "
+    "CASE WHEN dl.doc IS NULL THEN NULL WHEN q0 * exp(dl.log_negative) > q4 * exp(dl.log_positive) THEN 0 "
+    "ELSE 4 END AS linear, "
+    "CASE WHEN q0 * list_reduce(list_prepend(1.0::DOUBLE, coalesce(l4, [])), lambda a, b: a * b) < "
+    "q4 * list_reduce(list_prepend(1.0::DOUBLE, coalesce(l0, [])), lambda a, b: a * b) THEN 0 ELSE 4 END AS swapped, "
+    "CASE WHEN lg.score_negative > lg.score_positive THEN 0 ELSE 4 END AS log_rule "
+    "FROM td LEFT JOIN dl USING (doc) LEFT JOIN pl USING (doc) JOIN lg USING (doc), pr) "
+    "SELECT id, label, linear, swapped, log_rule FROM r "
+    "WHERE linear IS NULL OR linear <> swapped OR swapped <> log_rule")

@@ -259,3 +259,7 @@ LOG_QUERY_MEANS_SQL = (f"WITH {_PARSED}, {_LOG_TR} SELECT query_number, schema_n
                        "avg(elapsed_seconds) AS mean_seconds, avg(elapsed_milli) AS mean_milli FROM tr GROUP BY ALL")
 LOG_SCALING_SERIES_SQL = (f"WITH {_PARSED}, {_LOG_TR}, mq AS (SELECT query_number, schema_name, warehouse_size, "
                           f"avg(elapsed_milli) AS mean_milli FROM tr GROUP BY ALL), {_SERIES}")
+HISTORY_HOURLY_SQL = (f"WITH {LATEST_CTE} SELECT date_trunc('hour', start_time) AS hour, warehouse_size, "
+                      "count(*) AS queries, count(*) FILTER (WHERE starts_with(execution_status, 'FAILED')) AS failed, "
+                      "avg(total_elapsed_time) AS mean_milli FROM latest WHERE execution_status <> 'RUNNING' "
+                      "GROUP BY ALL")

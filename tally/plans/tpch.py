@@ -198,3 +198,7 @@ def local_supplier_volume_sql(region_name: str = "ASIA", start: str = "1994-01-0
 
 def large_volume_customers_sql(min_quantity: float = 300, k: int = 100) -> str:
     return LARGE_VOLUME_CUSTOMERS_SQL.format(min_quantity=min_quantity, k=k)
+
+
+LOCAL_SUPPLIER_VOLUME_SQL_DEFAULT = local_supplier_volume_sql()
+LARGE_VOLUME_CUSTOMERS_SQL_DEFAULT = large_volume_customers_sql()
