@@ -1,9 +1,9 @@
 """Tokenizers and the text cleaner, as built-in column expressions.
 
 Everything here compiles to JVM expressions inside whole-stage codegen; no
-Python runs per row. Splitting uses a trimmed string and a literal or
-``' +'`` separator instead of a lambda ``filter``, because lambda functions
-are interpreted.
+Python runs per row. Empty pieces are dropped with ``array_remove`` rather
+than a lambda ``filter``, because lambda functions are interpreted, and the
+cleaned text is built once per row.
 
 Two tokenizers exist because the two classifier implementations tokenize
 differently:
@@ -38,11 +38,11 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _split_nonempty(trimmed: Column, separator: str) -> Column:
-    """Split an already space-trimmed string, giving an empty array for an
-    empty string and for null."""
-    return (F.when(trimmed.isNull() | (trimmed == ""), F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, separator)))
+def _split_nonempty(text: Column, separator: str = " ") -> Column:
+    """Pieces of ``text`` between single ``separator`` characters, empty
+    pieces dropped; an empty array for null. One pass of built-in
+    expressions, so the text is cleaned once per row."""
+    return F.coalesce(F.array_remove(F.split(text, separator), ""), F.array().cast("array<string>"))
 
 
 def clean_string(text: str | Column) -> Column:
@@ -54,7 +54,7 @@ def clean_string(text: str | Column) -> Column:
 
 def word_tokens(text: str | Column) -> Column:
     """Word-rule tokens of ``text`` in text order (empty array for null)."""
-    return _split_nonempty(F.trim(clean_string(text)), " ")
+    return _split_nonempty(clean_string(text))
 
 
 def alpha_lower(text: str | Column) -> Column:
@@ -64,8 +64,7 @@ def alpha_lower(text: str | Column) -> Column:
 
 def alpha_tokens(text: str | Column) -> Column:
     """Alpha-rule tokens of ``text`` in text order (empty array for null)."""
-    kept = F.regexp_replace(alpha_lower(text), NON_ALPHA, "")
-    return _split_nonempty(F.trim(kept), " +")
+    return _split_nonempty(F.regexp_replace(alpha_lower(text), NON_ALPHA, ""))
 
 
 def tokens(text: str | Column, tokenizer: str = "word") -> Column:

@@ -8,9 +8,12 @@ is the number of distinct words over both classes.
 - prior ``prior(c) = N(c) / (N(0) + N(4))``: a share of *tokens*, not of
   documents, which is why MLlib's NaiveBayes is not used.
 
-A model is two DataFrames: the per-word counts and one row of totals. The
-totals reach per-word expressions as scalar subqueries, so nothing is
-collected to the driver and no table is joined to every row.
+A model is two DataFrames: the per-word counts and one row of totals.
+Training stores the counts in the checkpoint folder, so the model is
+computed once however often it is used, and a lost executor does not send
+scoring back to tokenizing the training set. The one row of totals is read
+once and enters per-word expressions as literals, which Catalyst folds into
+constants; the word table itself never leaves the executors.
 
 Three decision rules are offered; they differ on purpose:
 
@@ -27,12 +30,13 @@ Three decision rules are offered; they differ on purpose:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.corpus import NEGATIVE, POSITIVE, class_frequencies, documents, token_stream
+from tally.session import cut_lineage
 
 PROBABILITY_FLOOR = 1e-322
 RULES = ("linear", "swapped", "log")
@@ -50,9 +54,17 @@ class NaiveBayesModel:
     counts: DataFrame
     totals: DataFrame
     tokenizer: str = "word"
+    _row: dict | None = field(default=None, repr=False, compare=False)
+
+    def total_values(self) -> dict:
+        """The totals row as plain values, read once."""
+        if self._row is None:
+            self._row = self.totals.first().asDict()
+        return self._row
 
     def _total(self, name: str) -> Column:
-        return self.totals.select(name).scalar()
+        value = self.total_values()[name]
+        return F.lit(value).cast("long")
 
     def likelihoods(self, floor: float | None = None) -> DataFrame:
         """``word, prob_negative, prob_positive``; clamped below at ``floor``
@@ -103,8 +115,10 @@ def model_from_counts(counts: DataFrame, tokenizer: str = "word") -> NaiveBayesM
 
 
 def fit(reviews: DataFrame, tokenizer: str = "word") -> NaiveBayesModel:
-    """Train on the kept (label 0 or 4) rows of ``reviews``."""
-    return model_from_counts(class_frequencies(documents(reviews, tokenizer)), tokenizer)
+    """Train on the kept (label 0 or 4) rows of ``reviews``; the per-word
+    counts are stored in the checkpoint folder before the model is used."""
+    counts = cut_lineage(class_frequencies(documents(reviews, tokenizer)))
+    return model_from_counts(counts, tokenizer)
 
 
 def model_from_table(table: DataFrame, tokenizer: str = "word") -> NaiveBayesModel:

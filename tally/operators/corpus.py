@@ -36,14 +36,19 @@ def with_doc_key(df: DataFrame) -> DataFrame:
 
 def documents(reviews: DataFrame, tokenizer: str = "word", id_col: str = "review_id",
               keep: Sequence[str] = ("business_id",),
-              labels: Sequence[int] | None = POLAR_LABELS) -> DataFrame:
+              labels: Sequence[int] | None = POLAR_LABELS, key: str | None = None) -> DataFrame:
     """Kept reviews as documents: ``doc_key, id, label, tokens`` plus the
     ``keep`` columns, one row per kept input row, tokenized after the scan's
     work is spread over the cluster's cores. Rows are kept when their label
-    is one of ``labels``; ``labels=None`` keeps every row."""
+    is one of ``labels``; ``labels=None`` keeps every row.
+
+    ``key`` names a column that is already unique per row to use as
+    ``doc_key``; it is required when ``reviews`` is not a scan (for example
+    an aggregate), because a generated key is only stable at the scan."""
     extra = [c for c in keep if c in reviews.columns and c != "text"]
     chosen = reviews if labels is None else keep_labels(reviews, labels)
-    kept = with_doc_key(chosen.select(id_col, "label", "text", *extra))
+    picked = chosen.select(id_col, "label", "text", *extra, *([F.col(key).alias("doc_key")] if key else []))
+    kept = picked if key else with_doc_key(picked)
     kept = input_parallelism(kept)
     text = ["text"] if "text" in keep else []
     return kept.select("doc_key", F.col(id_col).alias("id"), "label",

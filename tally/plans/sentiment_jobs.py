@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import bayes, corpus
+from tally.plans import classifier as _c
+from tally.plans.corpus_queries import alpha_tokens_sql, word_tokens_sql
 from tally.operators.udtf import register_functions
 from tally.session import fresh_location, input_parallelism
 from tally.sources.model_csv import read_model_csv, write_model_csv
@@ -205,8 +207,6 @@ def sentiment_log_run(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ DuckDB
 # Reference statements for the whole jobs' results over the same tables.
 
-from tally.plans import classifier as _c  # noqa: E402
-from tally.plans.corpus_queries import alpha_tokens_sql, word_tokens_sql  # noqa: E402
 
 SQL_SENTIMENT_TRAIN_SQL = _c.NB_LIKELIHOODS_SQL
 SQL_SENTIMENT_PREDICT_SQL = _c.NB_PREDICT_LINEAR_SQL

@@ -162,7 +162,7 @@ def run_review_feed_score_stream(spark: SparkSession, folder: str, source: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         latest = newest_versions(_accepted(batch))
-        docs = corpus.documents(latest, keep=("seq",), labels=None)
+        docs = corpus.documents(latest, keep=("seq",), labels=None, key="review_id")
         preds = bayes.predict_log(docs, model)
         scores.write(preds.select(F.col("id").alias("review_id"), "seq", "label", "prediction"), batch_id)
 
