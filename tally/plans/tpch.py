@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.sources.store import TableStore
 from tally.sources.tables import load_table
 
 MONEY = "decimal(15,2)"
@@ -145,6 +146,33 @@ def tpch_q18(spark: SparkSession, folder: str, min_quantity: float = 300, k: int
                                   load_table(spark, folder, "lineitem"), min_quantity, k)
 
 
+
+def _stored(spark: SparkSession, df: DataFrame, output: str, name: str, *order: Column) -> DataFrame:
+    """Store a result under ``output`` as table ``name``, replacing an
+    earlier one, and return it read back in the query's order."""
+    return TableStore(spark, output).write(df, name).orderBy(*order)
+
+
+def run_tpch_q1(spark: SparkSession, folder: str, output: str, as_of: str = "1998-12-01",
+                days: int = 90) -> DataFrame:
+    """Q1 over ``folder``, stored under ``output``."""
+    result = pricing_summary(load_table(spark, folder, "lineitem"), as_of, days)
+    return _stored(spark, result, output, "tpch_q1", F.col("l_returnflag"), F.col("l_linestatus"))
+
+
+def run_tpch_q5(spark: SparkSession, folder: str, output: str, region_name: str = "ASIA",
+                start: str = "1994-01-01") -> DataFrame:
+    """Q5 over ``folder``, stored under ``output``."""
+    return _stored(spark, tpch_q5(spark, folder, region_name, start), output, "tpch_q5",
+                   F.col("revenue").desc(), F.col("n_name"))
+
+
+def run_tpch_q18(spark: SparkSession, folder: str, output: str, min_quantity: float = 300,
+                 k: int = 100) -> DataFrame:
+    """Q18 over ``folder``, stored under ``output``."""
+    return _stored(spark, tpch_q18(spark, folder, min_quantity, k), output, "tpch_q18",
+                   F.col("o_totalprice").desc(), F.col("o_orderdate"), F.col("o_orderkey"))
+
 # DuckDB statements that state each query's answer independently of the
 # DataFrame plans above; the tests run them over the same tables.
 PRICING_SUMMARY_SQL = """

@@ -44,3 +44,15 @@ def test_q18_on_odd_rows(spark):
     got = spark_rows(tpch.tpch_q18(spark, folder, min_quantity=100, k=1000))
     want = duck_rows(duck(folder), tpch.large_volume_customers_sql(min_quantity=100, k=1000))
     assert same_bag(got, want)
+
+
+def test_stored_results_equal_the_queries(spark, scratch_dir):
+    import os
+    folder = sf_dir("0.01")
+    out = os.path.join(scratch_dir, "tpch-stored")
+    assert spark_rows(tpch.run_tpch_q1(spark, folder, out)) == spark_rows(tpch.tpch_q1(spark, folder))
+    assert spark_rows(tpch.run_tpch_q5(spark, folder, out, start="1996-01-01")) == \
+        spark_rows(tpch.tpch_q5(spark, folder, start="1996-01-01"))
+    assert spark_rows(tpch.run_tpch_q18(spark, folder, out)) == spark_rows(tpch.tpch_q18(spark, folder))
+    # A second run replaces the stored table instead of adding to it.
+    assert len(spark_rows(tpch.run_tpch_q1(spark, folder, out))) == len(spark_rows(tpch.tpch_q1(spark, folder)))
