@@ -215,17 +215,44 @@ def _ln(x: Column) -> Column:
     return F.when(x > 0, F.log(x)).when(x == 0, F.lit(float("-inf")))
 
 
+def _extra_columns(docs: DataFrame) -> list[str]:
+    return [c for c in docs.columns if c not in ("doc_key", "id", "label", "tokens")]
+
+
+def all_token_likelihoods(docs: DataFrame, model: NaiveBayesModel, with_position: bool = False,
+                          floor: float | None = None) -> DataFrame:
+    """Every token occurrence with both likelihoods, null where the model
+    lacks the word; a document without tokens gives one row with a null
+    word, so grouping these rows by ``doc_key`` keeps every document
+    without a second pass over the documents."""
+    extra = _extra_columns(docs)
+    if with_position:
+        gen = [F.posexplode_outer("tokens").alias("pos", "word")]
+    else:
+        gen = [F.explode_outer("tokens").alias("word")]
+    toks = docs.select("doc_key", "id", "label", *extra, *gen)
+    return toks.join(model.likelihoods(floor), "word", "left")
+
+
+def _per_document(rows: DataFrame, extra: list[str], *aggs: Column) -> DataFrame:
+    """One row per document: its key columns, its extra columns (constant
+    within a document) and ``aggs``. A document's rows come from one input
+    row, so the map-side partial aggregation already reduces them to one row
+    per document and task."""
+    return rows.groupBy("doc_key", "id", "label").agg(*[F.any_value(c).alias(c) for c in extra], *aggs)
+
+
 def predict_log(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """``doc_key, id, label, prediction, score_negative, score_positive``
     under the log rule, every document kept. A document without a known
     token scores its log priors only, so the larger prior wins."""
     prior_neg, prior_pos = model.prior_columns()
-    sums = _log_sums(token_likelihoods(docs, model, floor=None))
-    scored = docs.drop("tokens").join(sums, "doc_key", "left")
+    extra = _extra_columns(docs)
+    scored = _per_document(all_token_likelihoods(docs, model), extra,
+                           F.sum(F.log("prob_negative")).alias("log_negative"),
+                           F.sum(F.log("prob_positive")).alias("log_positive"))
     s_neg = _ln(prior_neg) + F.coalesce(F.col("log_negative"), F.lit(0.0))
     s_pos = _ln(prior_pos) + F.coalesce(F.col("log_positive"), F.lit(0.0))
-    extra = [c for c in scored.columns if c not in
-             ("doc_key", "id", "label", "log_negative", "log_positive", "known_tokens")]
     return (scored
             .select("doc_key", "id", "label", *extra, s_neg.alias("score_negative"),
                     s_pos.alias("score_positive"))
@@ -240,6 +267,12 @@ def _running_product(field: str) -> Column:
     return F.aggregate("_known", F.lit(1.0), lambda acc, t: acc * t[field])
 
 
+def _known_in_order() -> Column:
+    """A document's known tokens' likelihoods sorted by position."""
+    known = F.when(F.col("prob_negative").isNotNull(), F.struct("pos", "prob_negative", "prob_positive"))
+    return F.array_sort(F.collect_list(known)).alias("_known")
+
+
 def predict_swapped(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """``doc_key, id, label, prediction`` under the table-function rule.
 
@@ -248,15 +281,10 @@ def predict_swapped(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
     that row) and multiplied left to right, reproducing the running
     product's rounding and gradual underflow exactly."""
     prior_neg, prior_pos = model.prior_columns()
-    known = (token_stream(docs, with_position=True)
-             .join(model.likelihoods(), "word")
-             .groupBy("doc_key")
-             .agg(F.array_sort(F.collect_list(F.struct("pos", "prob_negative", "prob_positive")))
-                  .alias("_known")))
-    scored = docs.drop("tokens").join(known, "doc_key", "left")
-    extra = [c for c in scored.columns if c not in ("doc_key", "id", "label", "_known")]
-    l_neg = F.coalesce(_running_product("prob_negative"), F.lit(1.0))
-    l_pos = F.coalesce(_running_product("prob_positive"), F.lit(1.0))
+    extra = _extra_columns(docs)
+    scored = _per_document(all_token_likelihoods(docs, model, with_position=True), extra, _known_in_order())
+    l_neg = _running_product("prob_negative")
+    l_pos = _running_product("prob_positive")
     negative_wins = (prior_neg * l_pos) < (prior_pos * l_neg)
     return scored.select("doc_key", "id", "label", *extra,
                          F.when(negative_wins, F.lit(NEGATIVE))
@@ -291,25 +319,23 @@ def accuracy(predictions: DataFrame, label: str = "label", prediction: str = "pr
 def score_all_rules(docs: DataFrame, model: NaiveBayesModel,
                     floor: float = PROBABILITY_FLOOR) -> DataFrame:
     """The three rules' predictions for every document from one pass over
-    the known tokens: ``doc_key, id, label, linear, swapped, log_rule``
+    its tokens: ``doc_key, id, label, linear, swapped, log_rule``
     (``linear`` is null where that rule omits the document)."""
     prior_neg, prior_pos = model.prior_columns()
     fl = F.lit(floor)
-    known = (token_stream(docs, with_position=True)
-             .join(model.likelihoods(), "word")
-             .groupBy("doc_key")
-             .agg(F.sum(F.log(F.greatest("prob_negative", fl))).alias("lin_neg"),
-                  F.sum(F.log(F.greatest("prob_positive", fl))).alias("lin_pos"),
-                  F.sum(F.log("prob_negative")).alias("log_negative"),
-                  F.sum(F.log("prob_positive")).alias("log_positive"),
-                  F.array_sort(F.collect_list(F.struct("pos", "prob_negative", "prob_positive")))
-                  .alias("_known")))
-    scored = docs.select("doc_key", "id", "label").join(known, "doc_key", "left")
-    linear = (F.when(F.col("_known").isNull(), F.lit(None).cast("int"))
+    scored = _per_document(
+        all_token_likelihoods(docs.select("doc_key", "id", "label", "tokens"), model, with_position=True), [],
+        F.sum(F.log(F.greatest("prob_negative", fl))).alias("lin_neg"),
+        F.sum(F.log(F.greatest("prob_positive", fl))).alias("lin_pos"),
+        F.sum(F.log("prob_negative")).alias("log_negative"),
+        F.sum(F.log("prob_positive")).alias("log_positive"),
+        F.count("prob_negative").alias("known_tokens"),
+        _known_in_order())
+    linear = (F.when(F.col("known_tokens") == 0, F.lit(None).cast("int"))
               .when((prior_neg * F.exp("lin_neg")) > (prior_pos * F.exp("lin_pos")), F.lit(NEGATIVE))
               .otherwise(F.lit(POSITIVE)))
-    l_neg = F.coalesce(_running_product("prob_negative"), F.lit(1.0))
-    l_pos = F.coalesce(_running_product("prob_positive"), F.lit(1.0))
+    l_neg = _running_product("prob_negative")
+    l_pos = _running_product("prob_positive")
     swapped = (F.when((prior_neg * l_pos) < (prior_pos * l_neg), F.lit(NEGATIVE))
                .when(prior_neg.isNull(), F.lit(None).cast("int")).otherwise(F.lit(POSITIVE)))
     s_neg = _ln(prior_neg) + F.coalesce(F.col("log_negative"), F.lit(0.0))
@@ -353,14 +379,15 @@ def kfold_accuracy(reviews: DataFrame, folds: int = 5, tokenizer: str = "word")
                    .select("fold", "word",
                            F.log((F.col("used_negative") + 1) / (F.col("n_neg") + F.col("vocab"))).alias("ln_neg"),
                            F.log((F.col("used_positive") + 1) / (F.col("n_pos") + F.col("vocab"))).alias("ln_pos")))
-    sums = (toks.join(fold_models, ["fold", "word"])
-            .groupBy("doc_key").agg(F.sum("ln_neg").alias("sum_neg"), F.sum("ln_pos").alias("sum_pos")))
+    every_doc = docs.select("doc_key", "fold", "label", F.explode_outer("tokens").alias("word"))
+    sums = (every_doc.join(fold_models, ["fold", "word"], "left")
+            .groupBy("doc_key", "fold", "label")
+            .agg(F.sum("ln_neg").alias("sum_neg"), F.sum("ln_pos").alias("sum_pos")))
     priors = fold_totals.select(
         "fold",
         _ln(F.try_divide(F.col("n_neg").cast("double"), F.col("n_neg") + F.col("n_pos"))).alias("lp_neg"),
         _ln(F.try_divide(F.col("n_pos").cast("double"), F.col("n_neg") + F.col("n_pos"))).alias("lp_pos"))
-    scored = (docs.select("doc_key", "fold", "label").join(sums, "doc_key", "left")
-              .join(F.broadcast(priors), "fold", "left"))
+    scored = sums.join(F.broadcast(priors), "fold", "left")
     s_neg = F.col("lp_neg") + F.coalesce(F.col("sum_neg"), F.lit(0.0))
     s_pos = F.col("lp_pos") + F.coalesce(F.col("sum_pos"), F.lit(0.0))
     predicted = scored.select("fold", "label",
