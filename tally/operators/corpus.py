@@ -107,10 +107,13 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "id") ->
     folder so partition contents stay fixed, and each partition's rows are
     numbered locally; a table of one row per partition (its row count and
     starting offset) is small by construction and is broadcast back.
-    Rows equal in every sort key land in the same partition, so they take
-    consecutive ids.
+    A per-row key taken at the scan is the last sort key, so rows equal in
+    every sort key (repeated rows, possibly a large share of the table) may
+    still be spread over several range partitions; being adjacent in the
+    order, they take consecutive ids.
     """
-    sorted_rows = (df.orderBy(*order_by)
+    sorted_rows = (df.withColumn("_tiebreak", F.monotonically_increasing_id())
+                   .orderBy(*order_by, F.col("_tiebreak"))
                    .withColumn("_part", F.spark_partition_id())
                    .withColumn("_mono", F.monotonically_increasing_id()))
     sorted_rows = cut_lineage(sorted_rows)
@@ -123,7 +126,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "id") ->
     numbered = local.join(F.broadcast(offsets), "_part")
     return (numbered
             .withColumn(id_col, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1)
-            .drop("_part", "_mono", "_local", "_offset"))
+            .drop("_part", "_mono", "_local", "_offset", "_tiebreak"))
 
 
 def assign_review_ids(reviews: DataFrame) -> DataFrame:

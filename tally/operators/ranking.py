@@ -3,8 +3,9 @@
 A window ``partitionBy(group).orderBy(value)`` sorts each group inside a
 single task, and ``percentile`` buffers each group's values in one
 aggregation buffer; both fail when one group holds a large share of the
-rows. Here the rows are range-partitioned by ``(group, value)`` instead, so
-a large group spans many tasks, and each row's position inside its group is
+rows. Here the rows are range-partitioned by ``(group, value)`` instead (with
+a per-row key last, so even many equal values may split), so a large group
+spans many tasks, and each row's position inside its group is
 its partition-local position plus the sizes of the group's slices in
 earlier partitions. The table of slice sizes has at most one row per
 (partition, group) pair.
@@ -24,8 +25,12 @@ def positions_in_group(df: DataFrame, group: Sequence[str], value: str) -> DataF
     """``df`` plus ``_pos`` (0-based rank of ``value`` inside its group,
     ties in any order) and ``_n`` (the group's size)."""
     keys = list(group)
-    ordered = (df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc_nulls_first())
-               .sortWithinPartitions(*keys, value)
+    tiebreak = F.col("_tiebreak")
+    ordered = (df.withColumn("_tiebreak", F.monotonically_increasing_id())
+               .repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc_nulls_first(),
+                                   tiebreak)
+               .sortWithinPartitions(*keys, value, tiebreak)
+               .drop("_tiebreak")
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id()))
     ordered = cut_lineage(ordered)
