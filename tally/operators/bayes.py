@@ -316,17 +316,25 @@ def accuracy(predictions: DataFrame, label: str = "label", prediction: str = "pr
                     .alias("accuracy_percentage")))
 
 
+def _clamped(name: str, floor: Column) -> Column:
+    """A likelihood raised to ``floor``; null (an unknown word) stays null,
+    which ``greatest`` alone would turn into the floor."""
+    return F.when(F.col(name).isNotNull(), F.greatest(F.col(name), floor))
+
+
 def score_all_rules(docs: DataFrame, model: NaiveBayesModel,
                     floor: float = PROBABILITY_FLOOR) -> DataFrame:
     """The three rules' predictions for every document from one pass over
     its tokens: ``doc_key, id, label, linear, swapped, log_rule``
-    (``linear`` is null where that rule omits the document)."""
+    (``linear`` is null where that rule omits the document), ``n_tokens``
+    and ``known_tokens``."""
     prior_neg, prior_pos = model.prior_columns()
     fl = F.lit(floor)
+    sized = docs.select("doc_key", "id", "label", "tokens", F.size("tokens").alias("n_tokens"))
     scored = _per_document(
-        all_token_likelihoods(docs.select("doc_key", "id", "label", "tokens"), model, with_position=True), [],
-        F.sum(F.log(F.greatest("prob_negative", fl))).alias("lin_neg"),
-        F.sum(F.log(F.greatest("prob_positive", fl))).alias("lin_pos"),
+        all_token_likelihoods(sized, model, with_position=True), ["n_tokens"],
+        F.sum(F.log(_clamped("prob_negative", fl))).alias("lin_neg"),
+        F.sum(F.log(_clamped("prob_positive", fl))).alias("lin_pos"),
         F.sum(F.log("prob_negative")).alias("log_negative"),
         F.sum(F.log("prob_positive")).alias("log_positive"),
         F.count("prob_negative").alias("known_tokens"),
@@ -343,7 +351,7 @@ def score_all_rules(docs: DataFrame, model: NaiveBayesModel,
     log_rule = (F.when(s_neg > s_pos, F.lit(NEGATIVE))
                 .when(s_neg.isNull() | s_pos.isNull(), F.lit(None).cast("int")).otherwise(F.lit(POSITIVE)))
     return scored.select("doc_key", "id", "label", linear.alias("linear"), swapped.alias("swapped"),
-                         log_rule.alias("log_rule"))
+                         log_rule.alias("log_rule"), "n_tokens", "known_tokens")
 
 
 def kfold_accuracy(reviews: DataFrame, folds: int = 5, tokenizer: str = "word") -> DataFrame:
@@ -418,3 +426,30 @@ def top_words(model: NaiveBayesModel, k: int = 20) -> DataFrame:
     ranked = out.withColumn("rank", F.row_number().over(
         Window.partitionBy("label").orderBy(F.col("score").desc(), F.col("word"))).cast("int"))
     return ranked.select("label", "rank", "word", "score")
+
+
+def class_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per class 0 and 4: ``support`` (rows of that label), ``predicted``,
+    ``true_positive``, ``precision``, ``recall`` and ``f1`` (null where a
+    denominator is 0), from one aggregation over the predictions."""
+    aggs = []
+    for c in (NEGATIVE, POSITIVE):
+        aggs += [F.count_if(F.col(label) == c).alias(f"s{c}"), F.count_if(F.col(prediction) == c).alias(f"p{c}"),
+                 F.count_if((F.col(label) == c) & (F.col(prediction) == c)).alias(f"t{c}")]
+    counts = predictions.agg(*aggs)
+    per_class = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(f"s{c}").alias("support"), F.col(f"p{c}").alias("predicted"),
+                 F.col(f"t{c}").alias("true_positive")) for c in (NEGATIVE, POSITIVE)])))
+    precision = F.try_divide(F.col("true_positive").cast("double"), F.col("predicted"))
+    recall = F.try_divide(F.col("true_positive").cast("double"), F.col("support"))
+    return (per_class.withColumn("precision", precision).withColumn("recall", recall)
+            .withColumn("f1", F.try_divide(2 * F.col("precision") * F.col("recall"),
+                                           F.col("precision") + F.col("recall"))))
+
+
+def length_bucket(n: Column) -> Column:
+    """The largest power of two not above ``n`` (0 for 0): the bucket of a
+    document with ``n`` tokens, from the bit length of ``n`` so the bucket
+    is exact."""
+    return F.when(n <= 0, F.lit(0).cast("long")).otherwise(
+        F.pow(F.lit(2.0), F.length(F.bin(n.cast("long"))) - 1).cast("long"))

@@ -25,6 +25,8 @@ QUERY_NUMBERS = {0: 1, 1: 5, 2: 18}
 # Scale schemas in scale order.
 SCALE_SCHEMAS = ("TPCH_SF1", "TPCH_SF10", "TPCH_SF100", "TPCH_SF1000")
 PHASES = ("TRAIN", "PREDICT")
+# Compute sizes, smallest first, as the history spells them.
+SIZE_ORDER = ("X-Small", "Small", "Medium", "Large")
 
 
 def snapshot_order() -> Column:
@@ -188,3 +190,20 @@ def tag_orphans(history: DataFrame, tags: DataFrame, user: str = BENCH_USER,
     missing = tag_ids.join(hist_ids, "query_id", "left_anti").withColumn("kind", F.lit("tag_without_history"))
     untagged = bench_ids.join(tag_ids, "query_id", "left_anti").withColumn("kind", F.lit("history_without_tag"))
     return missing.unionByName(untagged)
+
+
+def size_speedup(means: DataFrame) -> DataFrame:
+    """Per TPC-H query, scale schema and compute size: the mean time, the
+    smallest size with a mean for that query and scale (``baseline_size``)
+    and ``speedup`` = the baseline's mean / this size's mean (null when the
+    mean is 0). Sizes outside the four known ones are left out."""
+    order = F.array(*[F.lit(s) for s in SIZE_ORDER])
+    known = (means.withColumn("_rank", F.array_position(order, F.col("warehouse_size")))
+             .where(F.col("_rank") > 0))
+    base = (known.groupBy("query_number", "schema_name")
+            .agg(F.min_by(F.struct("warehouse_size", "mean_milli"), F.col("_rank")).alias("_b")))
+    joined = known.join(base, ["query_number", "schema_name"])
+    return joined.select("query_number", "schema_name", "warehouse_size", "mean_milli",
+                         F.col("_b.warehouse_size").alias("baseline_size"),
+                         F.try_divide(F.col("_b.mean_milli"), F.when(F.col("mean_milli") != 0, F.col("mean_milli")))
+                         .alias("speedup"))

@@ -128,6 +128,24 @@ def business_sentiment(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("predicted_positive") / F.col("reviews")).alias("positive_share")))
 
 
+def class_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class precision, recall and F1 of the log rule on held-out rows."""
+    return bayes.class_metrics(nb_predict_log(spark, folder))
+
+
+def rule_accuracy_by_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows per token-count bucket (powers of two): how many the
+    product rule scores and gets right, and how many the log rule gets
+    right. Long documents are where the product rule underflows."""
+    model = _train(spark, folder)
+    rules = bayes.score_all_rules(_test_docs(spark, folder, model), model)
+    return (rules.groupBy(bayes.length_bucket(F.col("n_tokens")).alias("length_bucket"))
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 F.count("linear").alias("linear_scored"),
+                 F.count_if(F.col("linear") == F.col("label")).alias("linear_correct"),
+                 F.count_if(F.col("log_rule") == F.col("label")).alias("log_correct")))
+
+
 def run_model_csv_roundtrip(spark: SparkSession, folder: str, path: str,
                             single_file: bool = False) -> DataFrame:
     """Export the alpha-rule model (clamped at 1e-322) to ``path`` as
@@ -235,3 +253,26 @@ RULE_DISAGREEMENT_SQL = (
     "FROM td LEFT JOIN dl USING (doc) LEFT JOIN pl USING (doc) JOIN lg USING (doc), pr) "
     "SELECT id, label, linear, swapped, log_rule FROM r "
     "WHERE linear IS NULL OR linear <> swapped OR swapped <> log_rule")
+_RULES_CTE = (
+    f"{MODEL_CTE}, {TEST_CTE}, "
+    "pl AS (SELECT doc, list(p0 ORDER BY pos) AS l0, list(p4 ORDER BY pos) AS l4 FROM tk GROUP BY doc), "
+    "rr AS (SELECT td.id, td.label, len(td.tokens) AS n_tokens, "
+    "CASE WHEN dl.doc IS NULL THEN NULL WHEN q0 * exp(dl.log_negative) > q4 * exp(dl.log_positive) THEN 0 "
+    "ELSE 4 END AS linear, "
+    "CASE WHEN lg.score_negative > lg.score_positive THEN 0 ELSE 4 END AS log_rule "
+    "FROM td LEFT JOIN dl USING (doc) JOIN lg USING (doc), pr)")
+CLASS_REPORT_SQL = (
+    f"WITH {MODEL_CTE}, {TEST_CTE}, p AS (SELECT label, CASE WHEN score_negative > score_positive THEN 0 ELSE 4 "
+    "END AS prediction FROM lg), c AS (SELECT unnest([0, 4]) AS cls), "
+    "mt AS (SELECT cls AS label, count(*) FILTER (WHERE p.label = cls) AS support, "
+    "count(*) FILTER (WHERE prediction = cls) AS predicted, "
+    "count(*) FILTER (WHERE p.label = cls AND prediction = cls) AS true_positive FROM c, p GROUP BY cls) "
+    "SELECT label, support, predicted, true_positive, true_positive / nullif(predicted, 0) AS precision, "
+    "true_positive / nullif(support, 0) AS recall, 2 * (true_positive / nullif(predicted, 0)) * "
+    "(true_positive / nullif(support, 0)) / nullif(true_positive / nullif(predicted, 0) + "
+    "true_positive / nullif(support, 0), 0) AS f1 FROM mt")
+RULE_ACCURACY_BY_LENGTH_SQL = (
+    f"WITH {_RULES_CTE} SELECT CASE WHEN n_tokens = 0 THEN 0 ELSE CAST(1 AS BIGINT) << (length(bin(n_tokens)) - 1) "
+    "END AS length_bucket, count(*) AS documents, count(linear) AS linear_scored, "
+    "count(*) FILTER (WHERE linear = label) AS linear_correct, count(*) FILTER (WHERE log_rule = label) "
+    "AS log_correct FROM rr GROUP BY 1")

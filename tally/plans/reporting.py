@@ -79,6 +79,12 @@ def tpch_scaling_series(spark: SparkSession, folder: str) -> DataFrame:
     return h.scaling_series(h.query_means(h.tpch_runs(_tagged(spark, folder))))
 
 
+def tpch_size_speedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Speedup of each compute size over the smallest one run, per TPC-H
+    query and scale."""
+    return h.size_speedup(h.query_means(h.tpch_runs(_tagged(spark, folder))))
+
+
 def elapsed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and 95th percentile per TPC-H query, scale and size."""
     return h.elapsed_percentiles(h.tpch_runs(_tagged(spark, folder))).select(
@@ -263,3 +269,10 @@ HISTORY_HOURLY_SQL = (f"WITH {LATEST_CTE} SELECT date_trunc('hour', start_time)
                       "count(*) AS queries, count(*) FILTER (WHERE starts_with(execution_status, 'FAILED')) AS failed, "
                       "avg(total_elapsed_time) AS mean_milli FROM latest WHERE execution_status <> 'RUNNING' "
                       "GROUP BY ALL")
+TPCH_SIZE_SPEEDUP_SQL = (
+    f"WITH {TAGGED_CTE}, {_TPCH}, mq AS (SELECT query_number, schema_name, warehouse_size, avg(elapsed_milli) AS "
+    "mean_milli FROM tr GROUP BY ALL), k AS (SELECT *, CASE warehouse_size WHEN 'X-Small' THEN 1 WHEN 'Small' THEN 2 "
+    "WHEN 'Medium' THEN 3 WHEN 'Large' THEN 4 END AS rk FROM mq), kk AS (SELECT * FROM k WHERE rk IS NOT NULL), "
+    "b AS (SELECT query_number, schema_name, arg_min(warehouse_size, rk) AS baseline_size, arg_min(mean_milli, rk) "
+    "AS base_milli FROM kk GROUP BY ALL) SELECT query_number, schema_name, warehouse_size, mean_milli, "
+    "baseline_size, base_milli / nullif(mean_milli, 0) AS speedup FROM kk JOIN b USING (query_number, schema_name)")

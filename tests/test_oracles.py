@@ -36,6 +36,9 @@ CASES = [
     (classifier.business_sentiment, classifier.BUSINESS_SENTIMENT_SQL),
     (classifier.top_class_words, classifier.TOP_CLASS_WORDS_SQL),
     (classifier.kfold_accuracy, classifier.KFOLD_ACCURACY_SQL),
+    (classifier.rule_disagreement, classifier.RULE_DISAGREEMENT_SQL),
+    (classifier.class_report, classifier.CLASS_REPORT_SQL),
+    (classifier.rule_accuracy_by_length, classifier.RULE_ACCURACY_BY_LENGTH_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (r.log_phase_comparison, r.LOG_PHASE_COMPARISON_SQL),
     (r.log_query_means, r.LOG_QUERY_MEANS_SQL),
     (r.log_scaling_series, r.LOG_SCALING_SERIES_SQL),
+    (r.tpch_size_speedup, r.TPCH_SIZE_SPEEDUP_SQL),
 ]
 
 
