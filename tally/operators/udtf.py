@@ -74,7 +74,21 @@ class TrainPartial:
         yield from self._flush()
 
 
+# Models already parsed by this Python worker, by shipped file name. File
+# names are unique per export, so an entry never goes stale, and a worker
+# that runs many tasks parses each model once.
+_MODELS: dict[str, tuple] = {}
+
+
 def _load_model(name: str):
+    """The shipped model ``name``, parsed once per worker process."""
+    model = _MODELS.get(name)
+    if model is None:
+        model = _MODELS[name] = _parse_model(name)
+    return model
+
+
+def _parse_model(name: str):
     """Read every part file of a shipped model folder: word -> (p_neg, p_pos)
     plus the totals repeated on each row."""
     root = SparkFiles.get(name)

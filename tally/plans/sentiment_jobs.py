@@ -34,7 +34,7 @@ from tally.sources.tables import read_reviews
 
 # Largest model (in words) the table-function scorer loads into each
 # worker; larger models are scored by the equivalent DataFrame rule.
-MAX_SHIPPED_MODEL_WORDS = 5_000_000
+MAX_SHIPPED_MODEL_WORDS = 1_000_000
 
 
 def _view(df: DataFrame, prefix: str) -> str:
