@@ -105,3 +105,36 @@ def test_dense_ids(spark):
     keys = [(-r.label, r.review_id) for r in got]
     assert keys == sorted(keys)
     assert len(got) == sum(1 for r in rows if r[2] in (0, 4))
+
+
+def test_model_does_not_depend_on_row_order_or_partitioning(spark):
+    import os
+    from tally.sources.tables import read_reviews
+    reviews = read_reviews(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    base = bayes.fit(reviews).table()
+    for parts in (1, 5):
+        shuffled = reviews.orderBy(F.rand(parts)).repartition(parts)
+        other = bayes.fit(shuffled).table()
+        assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_likelihood_columns_sum_to_one(spark):
+    import os
+    from tally.sources.tables import read_reviews
+    reviews = read_reviews(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    for tok in ("word", "alpha"):
+        sums = bayes.fit(reviews, tok).likelihoods().agg(F.sum("prob_negative"), F.sum("prob_positive")).first()
+        assert math.isclose(sums[0], 1.0, rel_tol=1e-9) and math.isclose(sums[1], 1.0, rel_tol=1e-9)
+
+
+def test_product_and_log_rules_agree_without_underflow(spark):
+    import os
+    from tally.sources.tables import read_reviews
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    model = bayes.fit(read_reviews(spark, folder))
+    docs = bayes.scored_documents(read_reviews(spark, folder, "review_test"), model)
+    lik = bayes.doc_likelihoods(docs, model).where(
+        (F.col("log_negative") > -700) & (F.col("log_positive") > -700)).select("doc_key")
+    rules = bayes.score_all_rules(docs, model).join(lik, "doc_key")
+    assert rules.count() > 0
+    assert rules.where(F.col("linear") != F.col("log_rule")).count() == 0
