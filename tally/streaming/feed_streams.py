@@ -33,6 +33,7 @@ from tally.sources.batch_log import BatchLog
 from tally.sources.store import TableStore
 from tally.sources.tables import FEED_SCHEMA, read_reviews, stream_path
 from tally.streaming.runner import file_stream, run_available
+from tally.streaming.versions import SIGN, version_changes
 
 ACCEPTED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType()),
@@ -188,37 +189,26 @@ def run_review_feed_word_counts(spark: SparkSession, source: str, output: str,
                                 max_files: int | None = None) -> DataFrame:
     """Per-word class counts over each review's newest accepted version.
 
-    Each batch compares its newest version per review with the stored
-    current version (from earlier batches only, so a replay sees the same
-    thing). Where the batch's version is newer, its words are added and the
-    replaced version's words are subtracted; the per-word changes are
-    aggregated map-side and stored per batch. The counts are the sums of
-    all changes."""
-    versions = BatchLog(spark, f"{output}/versions", VERSION_SCHEMA)
+    Each review's current version is kept in the stream's state store;
+    when a batch brings a newer one, the replaced version's words are
+    subtracted and the new version's words added (see
+    :func:`tally.streaming.versions.version_changes`). The per-word changes
+    are aggregated map-side and stored per batch; the counts are the sums
+    of all changes."""
     changes = BatchLog(spark, f"{output}/word_changes", WORD_DELTA_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        latest = newest_versions(_accepted(batch)).persist()
-        earlier = versions.read(before=batch_id).drop("batch_id").join(
-            latest.select("review_id"), "review_id", "left_semi")
-        prev = newest_versions(earlier)
-        n, p = latest.alias("n"), prev.alias("p")
-        newer = (n.join(p, F.col("n.review_id") == F.col("p.review_id"), "left")
-                 .where(F.col("p.seq").isNull() | (F.col("n.seq") > F.col("p.seq"))))
-        added = newer.select(F.col("n.label").alias("label"),
-                             F.explode(word_tokens(F.col("n.text"))).alias("word"), F.lit(1).alias("sign"))
-        removed = (newer.where(F.col("p.seq").isNotNull())
-                   .select(F.col("p.label").alias("label"),
-                           F.explode(word_tokens(F.col("p.text"))).alias("word"), F.lit(-1).alias("sign")))
-        delta = (added.unionByName(removed).where(F.col("label").isin(*corpus.POLAR_LABELS))
+        sign = F.col(SIGN)
+        delta = (batch.where(F.col("label").isin(*corpus.POLAR_LABELS))
+                 .select("label", SIGN, F.explode(word_tokens("text")).alias("word"))
                  .groupBy("word")
-                 .agg(_label_sum(corpus.NEGATIVE, F.col("sign")).alias("used_negative"),
-                      _label_sum(corpus.POSITIVE, F.col("sign")).alias("used_positive")))
-        versions.write(newer.select("n.*"), batch_id)
+                 .agg(_label_sum(corpus.NEGATIVE, sign).alias("used_negative"),
+                      _label_sum(corpus.POSITIVE, sign).alias("used_positive")))
         changes.write(delta, batch_id)
-        latest.unpersist()
 
-    run_available(_feed(spark, source, max_files), process, f"{output}/checkpoint", "review_feed_word_counts")
+    accepted = _accepted(_feed(spark, source, max_files))
+    signed = version_changes(accepted, "review_id", ["seq"], ["label", "text"])
+    run_available(signed, process, f"{output}/checkpoint", "review_feed_word_counts")
     totals = (changes.read().groupBy("word")
               .agg(F.sum("used_negative").cast("long").alias("used_negative"),
                    F.sum("used_positive").cast("long").alias("used_positive")))

@@ -27,12 +27,8 @@ from tally.sources.batch_log import BatchLog
 from tally.sources.tables import HISTORY_SCHEMA, stream_path
 from tally.streaming.feed_streams import event_time, hour_of
 from tally.streaming.runner import file_stream, run_available
+from tally.streaming.versions import SIGN, version_changes
 
-SNAPSHOT_FIELDS = ("fetched_at", "execution_status", "start_time", "warehouse_size", "total_elapsed_time")
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("query_id", T.StringType()),
-    *[f for f in HISTORY_SCHEMA.fields if f.name in SNAPSHOT_FIELDS],
-])
 HOURLY_DELTA_SCHEMA = T.StructType([
     T.StructField("hour", T.TimestampNTZType()), T.StructField("warehouse_size", T.StringType()),
     T.StructField("queries", T.LongType()), T.StructField("failed", T.LongType()),
@@ -80,52 +76,36 @@ def query_history_latest(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------- hourly summary
 
 
-def _contribution(prefix: str, sign: int) -> list[Column]:
-    """Column list giving one snapshot's signed share of the hourly totals."""
-    status = F.col(f"{prefix}.execution_status")
-    return [hour_of(F.col(f"{prefix}.start_time")).alias("hour"),
-            F.col(f"{prefix}.warehouse_size").alias("warehouse_size"),
-            F.lit(sign).alias("queries"),
-            F.when(_failed(status), sign).otherwise(0).alias("failed"),
-            (F.col(f"{prefix}.total_elapsed_time") * sign).alias("elapsed_milli"),
-            status.alias("status")]
-
-
 def run_history_hourly_stream(spark: SparkSession, source: str, output: str,
                               max_files: int | None = None) -> DataFrame:
     """Per start hour and compute size over each query's latest snapshot
     when it is not ``RUNNING``: ``hour, warehouse_size, queries, failed,
     mean_milli``.
 
-    Each batch compares its newest snapshot per query with the stored one
-    from earlier batches; where the batch's is newer, its contribution is
-    added and the replaced snapshot's contribution subtracted. The signed
-    changes are aggregated per (hour, size) and stored per batch, so a row
-    arriving days late still moves the right hour, and a replay changes
-    nothing."""
-    snapshots = BatchLog(spark, f"{output}/snapshots", SNAPSHOT_SCHEMA)
+    Each query's current snapshot is kept in the stream's state store;
+    when a batch brings a newer one (later fetch, or a final status on the
+    same fetch), the replaced snapshot's contribution is subtracted and the
+    new one's added (see :func:`tally.streaming.versions.version_changes`).
+    The signed changes are aggregated per (hour, size) and stored per
+    batch, so a row arriving days late still moves the right hour, and a
+    replay changes nothing."""
     changes = BatchLog(spark, f"{output}/hourly_changes", HOURLY_DELTA_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_snapshots(batch, list(SNAPSHOT_FIELDS)).persist()
-        earlier = snapshots.read(before=batch_id).drop("batch_id").join(
-            latest.select("query_id"), "query_id", "left_semi")
-        prev = latest_snapshots(earlier, list(SNAPSHOT_FIELDS))
-        n, p = latest.alias("n"), prev.alias("p")
-        order_n = F.struct(F.col("n.fetched_at"), F.col("n.execution_status") != "RUNNING")
-        order_p = F.struct(F.col("p.fetched_at"), F.col("p.execution_status") != "RUNNING")
-        newer = (n.join(p, F.col("n.query_id") == F.col("p.query_id"), "left")
-                 .where(F.col("p.query_id").isNull() | (order_n > order_p)))
-        added = newer.select(*_contribution("n", 1))
-        removed = newer.where(F.col("p.query_id").isNotNull()).select(*_contribution("p", -1))
-        delta = (added.unionByName(removed).where(F.col("status") != "RUNNING")
-                 .groupBy("hour", "warehouse_size")
-                 .agg(*[F.sum(c).cast("long").alias(c) for c in ("queries", "failed", "elapsed_milli")]))
-        snapshots.write(newer.select("n.*"), batch_id)
+        sign = F.col(SIGN)
+        finished = batch.where(F.col("execution_status") != "RUNNING")
+        delta = (finished.groupBy(hour_of("start_time").alias("hour"), "warehouse_size")
+                 .agg(F.sum(sign).cast("long").alias("queries"),
+                      F.sum(F.when(_failed(F.col("execution_status")), sign).otherwise(0)).cast("long")
+                      .alias("failed"),
+                      F.sum(sign * F.col("total_elapsed_time")).cast("long").alias("elapsed_milli")))
         changes.write(delta, batch_id)
-        latest.unpersist()
 
-    run_available(_history(spark, source, max_files), process, f"{output}/checkpoint", "history_hourly_stream")
+    snapshots = (_history(spark, source, max_files)
+                 .withColumn("final", F.col("execution_status") != "RUNNING"))
+    signed = version_changes(snapshots, "query_id", ["fetched_at", "final"],
+                             ["execution_status", "start_time", "warehouse_size", "total_elapsed_time"])
+    run_available(signed, process, f"{output}/checkpoint", "history_hourly_stream")
     totals = (changes.read().groupBy("hour", "warehouse_size")
               .agg(*[F.sum(c).cast("long").alias(c) for c in ("queries", "failed", "elapsed_milli")]))
     return (totals.where(F.col("queries") > 0)

@@ -1,0 +1,78 @@
+"""Newest version per key across a stream, as retraction and insertion
+rows, with the current version kept in Spark's state store.
+
+For every key touched by a micro-batch, the batch's newest row (greatest
+``order`` columns, compared in order) is compared with the key's stored
+version. When it is newer, two rows are emitted: the stored version with
+``sign = -1`` (if there was one) and the new version with ``sign = +1``;
+the new version becomes the stored one. Downstream aggregations then sum
+signed contributions, so a replaced version stops counting.
+
+State lives in the state store beside the stream's checkpoint, partitioned
+by key over the cluster, so a batch costs work in proportion to the batch,
+not to the history. A key's rows reach the group function as a sequence
+of Arrow batches and only the best row so far is kept, so a key that
+holds a large share of a batch is never gathered whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+SIGN = "sign"
+
+
+def _plain(value):
+    """A pandas or numpy scalar as the Python value the state store takes."""
+    if value is None or value is pd.NaT:
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    if isinstance(value, float) and value != value:
+        return None
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def version_changes(stream: DataFrame, key: str, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Signed version rows ``key, sign, *order, *fields`` for a streaming
+    DataFrame holding those columns (see the module description)."""
+    types = {f.name: f.dataType for f in stream.schema.fields}
+    kept = [*order, *[f for f in fields if f not in order]]
+    out_schema = T.StructType([T.StructField(key, types[key]), T.StructField(SIGN, T.IntegerType()),
+                               *[T.StructField(c, types[c]) for c in kept]])
+    state_schema = T.StructType([T.StructField(c, types[c]) for c in kept])
+    order_n = len(order)
+    columns = [key, SIGN, *kept]
+
+    def newest(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = pdf.sort_values(list(order), kind="stable").iloc[-1]
+            candidate = tuple(_plain(top[c]) for c in kept)
+            if best is None or candidate[:order_n] > best[:order_n]:
+                best = candidate
+        if best is None:
+            return
+        stored = state.get if state.exists else None
+        if stored is not None:
+            stored = tuple(_plain(v) for v in stored)
+            if stored[:order_n] >= best[:order_n]:
+                return
+        rows = []
+        if stored is not None:
+            rows.append((key_value[0], -1, *stored))
+        rows.append((key_value[0], 1, *best))
+        state.update(best)
+        yield pd.DataFrame(rows, columns=columns)
+
+    return (stream.select(key, *kept).groupBy(key)
+            .applyInPandasWithState(newest, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
