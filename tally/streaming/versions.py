@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -54,10 +55,14 @@ def version_changes(stream: DataFrame, key: str, order: Sequence[str], fields: S
     def newest(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         best = None
         for pdf in batches:
-            if pdf.empty:
+            rows_in = len(pdf)
+            if rows_in == 0:
                 continue
-            top = pdf.sort_values(list(order), kind="stable").iloc[-1]
-            candidate = tuple(_plain(top[c]) for c in kept)
+            if rows_in == 1:
+                at = 0
+            else:
+                at = int(np.lexsort([pdf[c].to_numpy() for c in reversed(order)])[-1])
+            candidate = tuple(_plain(pdf[c].iat[at]) for c in kept)
             if best is None or candidate[:order_n] > best[:order_n]:
                 best = candidate
         if best is None:
@@ -72,7 +77,7 @@ def version_changes(stream: DataFrame, key: str, order: Sequence[str], fields: S
             rows.append((key_value[0], -1, *stored))
         rows.append((key_value[0], 1, *best))
         state.update(best)
-        yield pd.DataFrame(rows, columns=columns)
+        yield pd.DataFrame.from_records(rows, columns=columns)
 
     return (stream.select(key, *kept).groupBy(key)
             .applyInPandasWithState(newest, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
