@@ -56,3 +56,11 @@ def test_stored_results_equal_the_queries(spark, scratch_dir):
     assert spark_rows(tpch.run_tpch_q18(spark, folder, out)) == spark_rows(tpch.tpch_q18(spark, folder))
     # A second run replaces the stored table instead of adding to it.
     assert len(spark_rows(tpch.run_tpch_q1(spark, folder, out))) == len(spark_rows(tpch.tpch_q1(spark, folder)))
+
+
+@pytest.mark.parametrize("start", ["1994-01-01", "1996-01-01"])
+def test_q1_q5_on_odd_rows(spark, start):
+    folder = sf_dir("0.01").replace("sf0.01", "odd")
+    assert same_bag(spark_rows(tpch.tpch_q1(spark, folder)), duck_rows(duck(folder), tpch.PRICING_SUMMARY_SQL))
+    assert same_bag(spark_rows(tpch.tpch_q5(spark, folder, start=start)),
+                    duck_rows(duck(folder), tpch.local_supplier_volume_sql(start=start)))
