@@ -160,7 +160,7 @@ def model_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ DuckDB
-# Reference statements for the classifier jobs over the same tables.
+# DuckDB statements for the classifier jobs over the same tables.
 
 _DOCS = ("SELECT row_number() OVER () AS doc, review_id AS id, label, business_id, text, "
          + word_tokens_sql() + " AS tokens FROM {table} WHERE label IN (0, 4)")

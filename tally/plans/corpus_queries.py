@@ -201,7 +201,7 @@ def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ DuckDB
-# Reference statements over the same tables, stating each job's answer
+# DuckDB statements over the same tables, stating each job's answer
 # independently of the DataFrame plans.
 
 WORD_TOKENS_SQL = ("coalesce(list_filter(string_split(lower(regexp_replace({t}, '[^A-Za-z0-9_]+', ' ', 'g')),"

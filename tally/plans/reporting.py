@@ -172,7 +172,7 @@ def log_scaling_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ DuckDB
-# Reference statements for the reporting jobs over the same tables.
+# DuckDB statements for the reporting jobs over the same tables.
 
 LATEST_CTE = (
     "latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY fetched_at DESC, "

@@ -205,7 +205,7 @@ def sentiment_log_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ DuckDB
-# Reference statements for the whole jobs' results over the same tables.
+# DuckDB statements for the whole jobs' results over the same tables.
 
 
 SQL_SENTIMENT_TRAIN_SQL = _c.NB_LIKELIHOODS_SQL

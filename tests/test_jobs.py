@@ -30,7 +30,7 @@ def _fold_dotted_i(rows):
 
 @pytest.mark.parametrize("folder", [sf_dir("0.01"), odd_dir()], ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, query, sql):
+def test_job_matches_duckdb_statement(spark, folder, query, sql):
     got = _fold_dotted_i(sig_rows([tuple(r) for r in query(spark, folder).collect()]))
     want = _fold_dotted_i(sig_rows(duck(folder).execute(sql).fetchall()))
     assert len(got) == len(want)

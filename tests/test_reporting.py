@@ -40,7 +40,7 @@ def _plain(v):
 
 @pytest.mark.parametrize("folder", [sf_dir("0.01"), odd_dir()], ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_duckdb_statement(spark, folder, query, sql):
     got = sig_rows([_plain(tuple(x)) for x in query(spark, folder).collect()])
     want = sig_rows([_plain(tuple(x)) for x in duck(folder).execute(sql).fetchall()])
     assert len(got) == len(want)
