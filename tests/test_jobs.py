@@ -71,6 +71,8 @@ def test_model_csv_roundtrip_is_exact(spark, scratch_dir):
         write_model_csv(df, path, single_file=single)
         back = read_model_csv(spark, path)
         assert sorted(back.collect()) == sorted(df.collect())
-    got = classifier.model_csv_roundtrip(spark, sf_dir("0.01"))
-    want = classifier.nb_model(spark, sf_dir("0.01"), "alpha")
-    assert got.count() == want.count()
+    for folder in (sf_dir("0.01"), odd_dir()):
+        got = classifier.model_csv_roundtrip(spark, folder)
+        want = bayes.fit(read_reviews(spark, folder), "alpha").table(floor=bayes.PROBABILITY_FLOOR)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
