@@ -45,3 +45,28 @@ def test_matches_duckdb_statement(spark, folder, query, sql):
     want = sig_rows([_plain(tuple(x)) for x in duck(folder).execute(sql).fetchall()])
     assert len(got) == len(want)
     assert same_bag(got, want)
+
+
+# Published per-phase timings (seconds) of three repetitions, as a phase log
+# with the CR CR LF line ends such files carry, plus a blank line, a short
+# line and a line with an unreadable number.
+PUBLISHED = {"SQL_TRAIN": (15.755, 15.289, 15.437), "SQL_PREDICT": (8.407, 9.056, 8.601),
+             "UDTF_TRAIN": (48.662, 47.646, 50.140), "UDTF_PREDICT": (5.913, 5.785, 5.768)}
+
+
+def test_phase_log_file_gives_published_means(spark, scratch_dir):
+    import os
+    from tally.operators import history as hist
+    from tally.sources import runlog
+    lines = [f"{rep};{phase};{secs};{round(secs * 1000)}" for phase, runs in PUBLISHED.items()
+             for rep, secs in enumerate(runs)]
+    lines += ["", "0;SQL_TRAIN;1.0", "1;SQL_TRAIN;n/a;100"]
+    folder = os.path.join(scratch_dir, "published-log")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "part-0_sentiment_stats.csv"), "wb") as fh:
+        fh.write("".join(line + "\r\r\n" for line in lines).encode())
+    rows = runlog.read_log(spark, folder, "phase")
+    assert rows.count() == 12
+    means = {r.phase: (round(r.sql_seconds, 3), round(r.udtf_seconds, 3))
+             for r in hist.compare_implementations(rows).collect()}
+    assert means == {"TRAIN": (15.494, 48.816), "PREDICT": (8.688, 5.822)}
