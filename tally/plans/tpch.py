@@ -1,9 +1,10 @@
 """TPC-H queries 1, 5 and 18 as DataFrame plans.
 
-Money and quantity columns are summed as ``decimal(15,2)`` (the TPC-H column
-type) and only the final sums are turned into doubles, so the answers are
-exact and do not depend on how rows are split among tasks. Averages are
-those exact sums divided by the non-null count.
+Money, discount, tax and quantity columns carry two decimals (the TPC-H
+column type is ``decimal(15,2)``), so each row's values are computed exactly
+as integers of hundredths in long arithmetic, and sums are exact and do not
+depend on how rows are split among tasks; only the final sums become
+doubles. Averages are those exact sums divided by the non-null count.
 
 Each query's date bounds are literals after constant folding, so they reach
 the Parquet scan as pushed filters, and each scan reads only the columns the
@@ -13,6 +14,7 @@ query uses.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,48 +22,68 @@ from pyspark.sql import functions as F
 from tally.sources.store import TableStore
 from tally.sources.tables import load_table
 
-MONEY = "decimal(15,2)"
-
+def _day_after(day: str | dt.date) -> dt.datetime:
+    d = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    return dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
 
-def _money(name: str) -> Column:
-    return F.col(name).cast(MONEY)
 
+def _start_of(day: str | dt.date) -> dt.datetime:
+    d = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    return dt.datetime.combine(d, dt.time())
 
-def _exact_sum(expr: Column) -> Column:
-    return F.sum(expr).cast("double")
 
+def _hundredths(name: str) -> Column:
+    """A two-decimal column as an exact count of hundredths."""
+    return F.round(F.col(name) * 100).cast("long")
 
-def _exact_avg(name: str) -> Column:
-    return F.try_divide(F.sum(_money(name)).cast("double"), F.count(name).cast("double"))
 
+# Row values are split at this power of ten so that both parts can be
+# summed as longs over any number of rows without overflow.
+_SPLIT = 10 ** 6
 
-def _day_after(day: str | dt.date) -> dt.datetime:
-    d = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    return dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
 
+def _wide_sum(units: Column, scale: int) -> Column:
+    """Exact sum of integer ``units`` of ``10**-scale``, as a double.
 
-def _start_of(day: str | dt.date) -> dt.datetime:
-    d = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    return dt.datetime.combine(d, dt.time())
+    Each row's value is split into a high part (``units // 10**6``) and a
+    low part (the remainder); both are summed as longs, which stays in
+    generated code and cannot overflow for any realistic table, and the
+    parts are recombined once per group as a decimal before the single
+    rounding to double."""
+    high = F.floor(units / F.lit(_SPLIT)).cast("long")
+    low = units - high * F.lit(_SPLIT)
+    total = (F.sum(high).cast("decimal(38,0)") * F.lit(_SPLIT) + F.sum(low).cast("decimal(38,0)"))
+    return (total / F.lit(10 ** scale)).cast("double")
 
 
 def pricing_summary(lineitem: DataFrame, as_of: str = "1998-12-01", days: int = 90) -> DataFrame:
     """Q1: per return flag and line status, quantities, prices, charges and
-    counts of line items shipped on or before ``as_of - days``."""
+    counts of line items shipped on or before ``as_of - days``.
+
+    Prices, discounts and taxes carry two decimals, so each row's
+    discounted price and charge are computed exactly as integers
+    (hundredths times percentages) in long arithmetic, which stays inside
+    generated code and is several times cheaper than decimal arithmetic;
+    only the sums are decimals."""
     last_day = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
-    price = _money("l_extendedprice")
-    disc_price = price * (F.lit(1) - _money("l_discount"))
-    charge = disc_price * (F.lit(1) + _money("l_tax"))
+    qty, price = _hundredths("l_quantity"), _hundredths("l_extendedprice")
+    disc, tax = _hundredths("l_discount"), _hundredths("l_tax")
+    disc_price = price * (F.lit(100) - disc)
+    charge = disc_price * (F.lit(100) + tax)
+
+    def mean(units: Column, name: str) -> Column:
+        return F.try_divide(_wide_sum(units, 2), F.count(name).cast("double"))
+
     return (lineitem
             .where(F.col("l_shipdate") < F.lit(_day_after(last_day)).cast("timestamp_ntz"))
             .groupBy("l_returnflag", "l_linestatus")
-            .agg(_exact_sum(_money("l_quantity")).alias("sum_qty"),
-                 _exact_sum(price).alias("sum_base_price"),
-                 _exact_sum(disc_price).alias("sum_disc_price"),
-                 _exact_sum(charge).alias("sum_charge"),
-                 _exact_avg("l_quantity").alias("avg_qty"),
-                 _exact_avg("l_extendedprice").alias("avg_price"),
-                 _exact_avg("l_discount").alias("avg_disc"),
+            .agg(_wide_sum(qty, 2).alias("sum_qty"),
+                 _wide_sum(price, 2).alias("sum_base_price"),
+                 _wide_sum(disc_price, 4).alias("sum_disc_price"),
+                 _wide_sum(charge, 6).alias("sum_charge"),
+                 mean(qty, "l_quantity").alias("avg_qty"),
+                 mean(price, "l_extendedprice").alias("avg_price"),
+                 mean(disc, "l_discount").alias("avg_disc"),
                  F.count(F.lit(1)).alias("count_order"))
             .orderBy("l_returnflag", "l_linestatus"))
 
@@ -96,9 +118,9 @@ def local_supplier_volume(customer: DataFrame, orders: DataFrame, lineitem: Data
              .join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
              .join(suppliers, (F.col("l_suppkey") == F.col("s_suppkey"))
                    & (F.col("c_nationkey") == F.col("s_nationkey"))))
-    revenue = _money("l_extendedprice") * (F.lit(1) - _money("l_discount"))
+    revenue = _hundredths("l_extendedprice") * (F.lit(100) - _hundredths("l_discount"))
     return (lines.groupBy("n_name")
-            .agg(_exact_sum(revenue).alias("revenue"))
+            .agg(_wide_sum(revenue, 4).alias("revenue"))
             .orderBy(F.col("revenue").desc(), F.col("n_name")))
 
 
@@ -113,14 +135,14 @@ def large_volume_customers(customer: DataFrame, orders: DataFrame, lineitem: Dat
     hash aggregation, so no order's lines are gathered into one task.
     """
     per_order = (lineitem.groupBy("l_orderkey")
-                 .agg(F.sum(_money("l_quantity")).alias("qty"))
-                 .where(F.col("qty") > F.lit(min_quantity)))
+                 .agg(F.sum(_hundredths("l_quantity")).alias("qty"))
+                 .where(F.col("qty") > F.lit(math.floor(min_quantity * 100))))
     rows = (orders.join(per_order, F.col("o_orderkey") == F.col("l_orderkey"))
             .join(customer, F.col("o_custkey") == F.col("c_custkey"))
             .select("c_name", "c_custkey", "o_orderkey",
                     F.col("o_orderdate").cast("date").alias("o_orderdate"),
                     "o_totalprice",
-                    F.col("qty").cast("double").alias("total_quantity")))
+                    (F.col("qty") / F.lit(100.0)).alias("total_quantity")))
     return (rows.orderBy(F.col("o_totalprice").desc(), F.col("o_orderdate"), F.col("o_orderkey"))
             .limit(k))
 
