@@ -256,11 +256,13 @@ def run_feed_event_time_windows(spark: SparkSession, source: str, output: str,
                                 lateness: str = "1 day", max_files: int | None = None) -> DataFrame:
     """Distinct messages per hour of written time, and how many of them
     were accepted, with a watermark ``lateness`` behind the newest written
-    time seen: a message written before the watermark is dropped as too
-    late, and an hour's count is emitted once the watermark passes the end
-    of the hour (append mode), so emitted counts are final. The
-    de-duplication and window state older than the watermark is
-    discarded, which bounds the state."""
+    time seen: a message written before the watermark in force when its
+    batch starts (Spark judges lateness against the previous batch's
+    watermark when stateful operators are chained) is dropped as too late,
+    and an hour's count is emitted once the watermark passes the end of the
+    hour (append mode), so emitted counts are final. De-duplication and
+    window state older than the watermark is discarded, which bounds the
+    state."""
     windows = BatchLog(spark, f"{output}/windows", WINDOW_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:

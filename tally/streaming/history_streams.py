@@ -126,8 +126,9 @@ def run_history_watermark_windows(spark: SparkSession, source: str, output: str,
     """Finished queries per hour of start time with a watermark
     ``lateness`` behind the newest start time seen: ``hour, queries,
     failed, mean_milli``. A query counts once, from its first final
-    snapshot; snapshots starting before the watermark are dropped as too
-    late, and an hour is emitted, final, once the watermark passes it."""
+    snapshot; snapshots starting before the watermark in force when their
+    batch starts are dropped as too late, and an hour is emitted, final,
+    once the watermark passes it."""
     windows = BatchLog(spark, f"{output}/windows", WINDOW_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -151,6 +151,7 @@ def test_made_up_feed_versions_redeliveries_and_rejects(spark):
         (df.select("seq", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"), "review_id", "payload")
          .select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields])
          .coalesce(1).write.parquet(os.path.join(src, f"batch-{i}")))
+    _order_files(src)
     pattern = os.path.join(src, "batch-*")
 
     out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
@@ -173,3 +174,76 @@ def test_made_up_feed_versions_redeliveries_and_rejects(spark):
     hours = {r.hour.hour: (r.messages, r.invalid, r.late)
              for r in fs.run_feed_arrivals_hourly(spark, pattern, out, max_files=1).collect()}
     assert hours == {10: (4, 1, 1), 11: (3, 3, 0), 12: (1, 1, 0)}
+
+
+def _order_files(folder: str) -> None:
+    """Give the part files under ``folder``'s batch folders increasing
+    modification times in folder order; the file source takes files in
+    that order."""
+    base = 1_700_000_000
+    for i, name in enumerate(sorted(os.listdir(folder))):
+        for part in os.listdir(os.path.join(folder, name)):
+            os.utime(os.path.join(folder, name, part), (base + i * 10, base + i * 10))
+
+
+def _feed_files(spark, files) -> str:
+    src = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(rows, "seq bigint, arrived_at string, review_id bigint, payload string")
+        (df.select("seq", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"), "review_id", "payload")
+         .select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields])
+         .coalesce(1).write.parquet(os.path.join(src, f"batch-{i}")))
+    _order_files(src)
+    return os.path.join(src, "batch-*")
+
+
+def _message(seq, written, label=4, text="good"):
+    # Made-up message for the test.
+    return (seq, "2024-03-02 00:00:00", seq, _payload(review_id=seq, business_id=1, label=label, text=text,
+                                                      written_at=written))
+
+
+def test_event_time_windows_drop_very_late_messages(spark):
+    pattern = _feed_files(spark, [
+        [_message(1, "2024-03-01 10:05:00"), _message(2, "2024-03-01 10:50:00", label=9),
+         _message(3, "2024-03-01 11:10:00"), _message(4, "2024-03-01 12:20:00")],
+        # Seq 1 again: a redelivery, counted once.
+        [_message(1, "2024-03-01 10:05:00"), _message(6, "2024-03-01 13:30:00")],
+        # Written long before the watermark set by the batches before
+        # (12:20 - 1 hour): dropped.
+        [_message(5, "2024-03-01 08:00:00")],
+        # Moves the watermark past 14:00, so hours up to 13:00 are final.
+        [_message(7, "2024-03-01 16:00:00")],
+    ])
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    got = {r.hour.hour: (r.messages, r.accepted) for r in
+           fs.run_feed_event_time_windows(spark, pattern, out, lateness="1 hour", max_files=1).collect()}
+    assert got == {10: (2, 1), 11: (1, 1), 12: (1, 1), 13: (1, 1)}
+
+
+def test_history_watermark_windows_drop_rows_arriving_too_late(spark):
+    from tally.sources.tables import HISTORY_SCHEMA
+
+    def snap(qid, start, status="SUCCESS", fetched="2024-03-02 00:00:00", ms=100):
+        # Made-up history snapshot for the test.
+        return (qid, "select 1", "BENCH_DB", None, "BENCH_SVC", "WH", "Small", status, None, None,
+                start, start, ms, 1, 0, None, fetched)
+
+    files = [[snap("a", "2024-03-01 10:05:00"), snap("b", "2024-03-01 10:40:00", status="RUNNING"),
+              snap("c", "2024-03-01 12:10:00", status="FAILED_WITH_ERROR", ms=300)],
+             [snap("b", "2024-03-01 10:40:00", ms=500), snap("a", "2024-03-01 10:05:00")],
+             [snap("d", "2024-03-01 07:00:00")],
+             [snap("e", "2024-03-01 15:30:00")]]
+    src = tempfile.mkdtemp(prefix="run-hist-", dir="/tmp")
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(rows, ", ".join(f"{f.name} string" for f in HISTORY_SCHEMA.fields))
+        (df.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields])
+         .coalesce(1).write.parquet(os.path.join(src, f"batch-{i}")))
+    _order_files(src)
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    got = {r.hour.hour: (r.queries, r.failed, r.mean_milli) for r in
+           hs.run_history_watermark_windows(spark, os.path.join(src, "batch-*"), out, lateness="1 hour",
+                                            max_files=1).collect()}
+    # b finishes within the bound and counts; d (07:00) arrives too late;
+    # a's second copy is a repeat; 15:00 is still open.
+    assert got == {10: (2, 0, 300.0), 12: (1, 1, 300.0)}
