@@ -76,3 +76,12 @@ def test_model_csv_roundtrip_is_exact(spark, scratch_dir):
         want = bayes.fit(read_reviews(spark, folder), "alpha").table(floor=bayes.PROBABILITY_FLOOR)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_materialize_twice_leaves_one_copy(spark, scratch_dir):
+    from tally.plans import corpus_queries as cq
+    folder = sf_dir("0.01")
+    first = cq.run_materialize_table(spark, folder, "corpus_once", os.path.join(scratch_dir, "m1")).count()
+    again = cq.run_materialize_table(spark, folder, "corpus_once", os.path.join(scratch_dir, "m2"))
+    assert again.count() == first == spark.table("corpus_once").count()
+    assert [f.dataType.simpleString() for f in again.schema.fields] == ["bigint", "int", "array<string>"]
