@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tally.zip -m tally JOB TABLES [OUTPUT]
+    spark-submit --py-files tally.zip tally/__main__.py JOB TABLES [OUTPUT]
     python -m tally JOB TABLES [OUTPUT]
 
 ``TABLES`` is a folder of Parquet tables (``<TABLES>/<table>.parquet``).
