@@ -55,8 +55,17 @@ def documents(reviews: DataFrame, tokenizer: str = "word", id_col: str = "review
                        tokens("text", tokenizer).alias("tokens"), *extra, *text)
 
 
-def prepare_corpus(reviews: DataFrame, tokenizer: str = "word", id_col: str = "review_id") -> DataFrame:
-    """``(id, label, tokens)`` for every kept review row, repeats kept."""
+def prepare_corpus(reviews: DataFrame, tokenizer: str = "word", id_col: str | None = "review_id") -> DataFrame:
+    """``(id, label, tokens)`` for every kept review row, repeats kept.
+
+    With ``id_col=None`` the kept rows are numbered 1..n instead, label
+    descending (then ``review_id`` where the input has one), as
+    :func:`assign_ids` does."""
+    if id_col is None:
+        kept = keep_labels(reviews)
+        order = [F.col("label").desc()] + ([F.col("review_id").asc()] if "review_id" in reviews.columns else [])
+        numbered = assign_ids(kept, order, "_dense_id")
+        return documents(numbered, tokenizer, "_dense_id", keep=()).select("id", "label", "tokens")
     return documents(reviews, tokenizer, id_col, keep=()).select("id", "label", "tokens")
 
 

@@ -133,6 +133,14 @@ def udtf_sentiment_train(spark: SparkSession, folder: str) -> DataFrame:
     return run_udtf_sentiment_train(spark, folder, fresh_location(spark, "udtf_sentiment_train"))[0]
 
 
+def ship_model(spark: SparkSession, model_path: str) -> str:
+    """Make an exported model readable on every worker; returns the name
+    under which the table function finds it. Exports carry unique names,
+    so shipping a new model never shadows an earlier one."""
+    spark.sparkContext.addFile(model_path, recursive=True)
+    return model_path.rstrip("/").rsplit("/", 1)[-1]
+
+
 def predict_with_table_function(spark: SparkSession, reviews: DataFrame, model_path: str,
                                 max_words: int = MAX_SHIPPED_MODEL_WORDS) -> DataFrame:
     """Score kept rows of ``reviews`` with the exported model at
@@ -146,8 +154,7 @@ def predict_with_table_function(spark: SparkSession, reviews: DataFrame, model_p
     words = model_rows.count()
     if words <= max_words:
         register_functions(spark)
-        spark.sparkContext.addFile(model_path, recursive=True)
-        name = model_path.rstrip("/").rsplit("/", 1)[-1]
+        name = ship_model(spark, model_path)
         view = _view(input_parallelism(reviews.select("label", "text")), "score_rows")
         return spark.sql(f"SELECT text, label, predicted_label FROM nb_predict(TABLE({view}), '{name}')")
     model = bayes.model_from_table(model_rows, "alpha")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REVIEW_FIELDS = {"review_id": "bigint", "business_id": "bigint", "label": "int", "text": "string"}
@@ -20,6 +20,11 @@ def to_variant_rows(df: DataFrame, column: str = "val") -> DataFrame:
     return df.select(F.expr("to_variant_object(struct(*))").alias(column))
 
 
+def read_variant(spark: SparkSession, path: str, column: str = "val") -> DataFrame:
+    """Parquet rows at ``path`` as one variant object each."""
+    return to_variant_rows(spark.read.parquet(path), column)
+
+
 def extract_fields(df: DataFrame, fields: Mapping[str, str] = REVIEW_FIELDS,
                    column: str = "val") -> DataFrame:
     """Typed columns read out of a variant column by path; a missing or null

@@ -138,3 +138,19 @@ def test_product_and_log_rules_agree_without_underflow(spark):
     rules = bayes.score_all_rules(docs, model).join(lik, "doc_key")
     assert rules.count() > 0
     assert rules.where(F.col("linear") != F.col("log_rule")).count() == 0
+
+
+def test_corpus_with_generated_ids(spark):
+    rows = [(30, 1, 0, "bad food"), (10, 1, 4, "good"), (20, 1, 4, "great food"), (40, 1, 2, "meh")]
+    df = spark.createDataFrame(rows, REVIEW_SCHEMA).repartition(3)
+    got = sorted(tuple(r) for r in corpus.prepare_corpus(df, id_col=None).collect())
+    assert got == [(1, 4, ["good"]), (2, 4, ["great", "food"]), (3, 0, ["bad", "food"])]
+
+
+def test_variant_rows_read_back(spark, tmp_path):
+    from tally.sources.variant import REVIEW_FIELDS, extract_fields, read_variant
+    rows = [(1, 2, 4, "good"), (3, 4, None, None)]
+    path = str(tmp_path / "reviews")
+    spark.createDataFrame(rows, REVIEW_SCHEMA).write.parquet(path)
+    back = extract_fields(read_variant(spark, path), REVIEW_FIELDS)
+    assert sorted((tuple(r) for r in back.collect()), key=str) == sorted(rows, key=str)
