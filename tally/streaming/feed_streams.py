@@ -123,8 +123,16 @@ def review_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_reviews(versions: BatchLog) -> DataFrame:
-    """The current review table: newest stored version per review."""
-    return newest_versions(versions.read().drop("batch_id"))
+    """The current review table: newest stored version per review, from the
+    newest snapshot plus the batches after it."""
+    return versions.read_compacted(newest_versions)
+
+
+def compact_reviews(spark: SparkSession, output: str) -> int | None:
+    """Store the current review table of an upsert job's ``output`` as a
+    snapshot, so later reads skip the batches it covers; returns the last
+    batch id it covers."""
+    return BatchLog(spark, f"{output}/versions", VERSION_SCHEMA).compact(newest_versions)
 
 
 def run_review_feed_upsert(spark: SparkSession, source: str, output: str,

@@ -64,8 +64,17 @@ def run_query_history_latest(spark: SparkSession, source: str, output: str,
         snapshots.write(latest_snapshots(batch), batch_id)
 
     run_available(_history(spark, source, max_files), process, f"{output}/checkpoint", "query_history_latest")
-    current = latest_snapshots(snapshots.read().drop("batch_id"))
-    return current.select(*HISTORY_SCHEMA.fieldNames())
+    return snapshots.read_compacted(_current).select(*HISTORY_SCHEMA.fieldNames())
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    return latest_snapshots(rows).select(*HISTORY_SCHEMA.fieldNames())
+
+
+def compact_history(spark: SparkSession, output: str) -> int | None:
+    """Store the current history table of ``output`` as a snapshot, so later
+    reads skip the batches it covers; returns the last batch id it covers."""
+    return BatchLog(spark, f"{output}/snapshots", HISTORY_SCHEMA).compact(_current)
 
 
 def query_history_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -247,3 +247,29 @@ def test_history_watermark_windows_drop_rows_arriving_too_late(spark):
     # b finishes within the bound and counts; d (07:00) arrives too late;
     # a's second copy is a repeat; 15:00 is still open.
     assert got == {10: (2, 0, 300.0), 12: (1, 1, 300.0)}
+
+
+def test_compacted_tables_read_the_same(spark):
+    folder = sf_dir("0.01")
+    staged = _split(os.path.join(folder, "review_feed.parquet"), 6)
+    live = tempfile.mkdtemp(prefix="run-live-", dir="/tmp")
+    output = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    _deliver(staged, live, 3)
+    fs.run_review_feed_upsert(spark, live, output, max_files=1)
+    assert fs.compact_reviews(spark, output) == 2
+    _deliver(staged, live, 6)
+    got = fs.run_review_feed_upsert(spark, live, output, max_files=1)
+    want = sig_rows(duck(folder).execute(fj.REVIEW_FEED_UPSERT_SQL).fetchall())
+    assert same_bag(_rows(got), want)
+    assert fs.compact_reviews(spark, output) == 5
+    assert same_bag(_rows(fs.current_reviews(fs.BatchLog(spark, f"{output}/versions", fs.VERSION_SCHEMA))), want)
+
+    h_staged = _split(os.path.join(folder, "query_history.parquet"), 4)
+    h_live = tempfile.mkdtemp(prefix="run-live-", dir="/tmp")
+    h_out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    _deliver(h_staged, h_live, 2)
+    hs.run_query_history_latest(spark, h_live, h_out, max_files=1)
+    assert hs.compact_history(spark, h_out) == 1
+    _deliver(h_staged, h_live, 4)
+    got = hs.run_query_history_latest(spark, h_live, h_out, max_files=1)
+    assert same_bag(_rows(got), sig_rows(duck(folder).execute(r.QUERY_HISTORY_LATEST_SQL).fetchall()))
