@@ -11,19 +11,29 @@ def build_session(app_name: str = "tally", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs assume.
 
-    AQE stays on so shuffle partitions coalesce, skewed joins split and small
-    join sides are broadcast only after their runtime size is known.
+    - AQE stays on so shuffle partitions coalesce towards 128 MB, skewed
+      joins split and small join sides are broadcast only after their
+      runtime size is known; shuffles therefore start wide
+      (``shuffle_partitions``, default 2000) and shrink to what the data
+      needs.
+    - Streaming state (seen message ids, each key's current version) lives in
+      the RocksDB state store, which keeps it on local disk instead of the
+      executor heap and checkpoints it incrementally.
+    - Times are UTC wall-clock values, so the session time zone is UTC.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions or 2000))
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
