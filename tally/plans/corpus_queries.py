@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.functions.text import alpha_tokens, clean_string as clean_expr, register_clean_string, word_tokens
+from tally.functions.text import alpha_tokens, register_clean_string, word_tokens
 from tally.operators import corpus
 from tally.session import fresh_location, input_parallelism
 from tally.sources.store import TableStore, materialize
