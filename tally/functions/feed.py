@@ -14,31 +14,31 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _type_of(field: Column) -> Column:
-    return F.schema_of_variant(field)
+FIELDS = ("review_id", "business_id", "label", "text", "written_at")
 
 
 def _is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _integral(field: Column, dtype: str) -> Column:
-    """The field as ``dtype`` when it is a JSON number with no fraction."""
+def _integral(name: str, dtype: str) -> Column:
+    """Field ``name`` as ``dtype`` when it is a JSON number with no fraction."""
+    field, kind = F.col(f"_f_{name}"), F.col(f"_t_{name}")
     d = F.try_variant_get(field, "$", "double")
-    return F.when(_is_number(_type_of(field)) & (d == F.floor(d)),
+    return F.when(_is_number(kind) & (d == F.floor(d)),
                   F.try_variant_get(field, "$", "decimal(38,0)").try_cast(dtype))
 
 
-def _integer_like(field: Column, dtype: str) -> Column:
+def _integer_like(name: str, dtype: str) -> Column:
     """An integral number, or a string of digits with an optional sign."""
-    s = F.try_variant_get(field, "$", "string")
-    return F.when(_type_of(field) == "STRING",
+    s = F.try_variant_get(F.col(f"_f_{name}"), "$", "string")
+    return F.when(F.col(f"_t_{name}") == "STRING",
                   F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast(dtype))
-                  ).otherwise(_integral(field, dtype))
+                  ).otherwise(_integral(name, dtype))
 
 
-def _string(field: Column) -> Column:
-    return F.when(_type_of(field) == "STRING", F.try_variant_get(field, "$", "string"))
+def _string(name: str) -> Column:
+    return F.when(F.col(f"_t_{name}") == "STRING", F.try_variant_get(F.col(f"_f_{name}"), "$", "string"))
 
 
 def parse_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -49,21 +49,29 @@ def parse_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``valid`` means the payload is one JSON object; invalid payloads and
     missing fields give nulls. ``written_at`` accepts ISO text with ``T``
     and ``Z`` as well as space-separated text, taken as UTC wall-clock
-    time."""
+    time.
+
+    The payload is parsed once, and each field and its JSON type are taken
+    out once, in projections of their own: the typed columns refer to them
+    several times, and Catalyst keeps an expression that is referenced
+    more than once in its own projection rather than repeating it."""
     v = F.try_parse_json("payload")
     parsed = feed.select("seq", "arrived_at", F.col("review_id").alias("review_column"), *keep,
                          v.alias("_v"),
                          (v.isNotNull() & F.col("payload").rlike(r"^[ \t\r\n]*\{")).alias("valid"))
-    v = F.col("_v")
-    fields = {n: F.try_variant_get(v, f"$.{n}", "variant") for n in
-              ("review_id", "business_id", "label", "text", "written_at")}
-    return parsed.select(
-        "seq", "arrived_at", "review_column", *keep, "valid",
-        F.when(F.col("valid"), _integral(fields["review_id"], "bigint")).alias("review_id"),
-        F.when(F.col("valid"), _integral(fields["business_id"], "bigint")).alias("business_id"),
-        F.when(F.col("valid"), _integer_like(fields["label"], "int")).alias("label"),
-        F.when(F.col("valid"), _string(fields["text"])).alias("text"),
-        F.when(F.col("valid"), _string(fields["written_at"]).try_cast("timestamp_ntz")).alias("written_at"))
+    base = ["seq", "arrived_at", "review_column", *keep, "valid"]
+    fields = parsed.select(*base, *[F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_f_{n}")
+                                    for n in FIELDS])
+    kinds = fields.select(*base, *[f"_f_{n}" for n in FIELDS],
+                          *[F.schema_of_variant(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in FIELDS])
+    valid = F.col("valid")
+    return kinds.select(
+        *base,
+        F.when(valid, _integral("review_id", "bigint")).alias("review_id"),
+        F.when(valid, _integral("business_id", "bigint")).alias("business_id"),
+        F.when(valid, _integer_like("label", "int")).alias("label"),
+        F.when(valid, _string("text")).alias("text"),
+        F.when(valid, _string("written_at").try_cast("timestamp_ntz")).alias("written_at"))
 
 
 def feed_status() -> Column:

@@ -51,10 +51,25 @@ def newest_versions(accepted: DataFrame) -> DataFrame:
                          F.col("_v.seq").alias("seq"))
 
 
+def newest_accepted(checked: DataFrame) -> DataFrame:
+    """Newest accepted version per review of checked messages (columns as
+    :func:`newest_versions`); reviews without an accepted message drop.
+
+    The accepted test is the ordering of ``max_by`` (null for other
+    messages, which ``max_by`` skips) rather than a filter: a filter would
+    be pushed below the parsing projection and parse every payload a second
+    time."""
+    order = F.when(F.col("status") == "accepted", F.col("seq"))
+    latest = (checked.groupBy("review_id")
+              .agg(F.max_by(F.struct("seq", *VERSION_FIELDS), order).alias("_v"), F.max(order).alias("_s")))
+    return (latest.where(F.col("_s").isNotNull())
+            .select("review_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_FIELDS],
+                    F.col("_v.seq").alias("seq")))
+
+
 def latest_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """Newest accepted version of every review in the feed table."""
-    checked = checked_messages(load_table(spark, folder, "review_feed"))
-    return newest_versions(checked.where(F.col("status") == "accepted"))
+    return newest_accepted(checked_messages(load_table(spark, folder, "review_feed")))
 
 
 def run_model_refresh(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tally.functions.feed import parse_feed
 from tally.functions.text import word_tokens
 from tally.operators import bayes, corpus
-from tally.plans.feed_jobs import checked_messages, newest_versions
+from tally.plans.feed_jobs import checked_messages, newest_accepted, newest_versions
 from tally.session import fresh_location
 from tally.sources.batch_log import BatchLog
 from tally.sources.store import TableStore
@@ -143,7 +143,7 @@ def run_review_feed_upsert(spark: SparkSession, source: str, output: str,
     versions = BatchLog(spark, f"{output}/versions", VERSION_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        versions.write(newest_versions(_accepted(batch)), batch_id)
+        versions.write(newest_accepted(checked_messages(batch)), batch_id)
 
     run_available(_feed(spark, source, max_files), process, f"{output}/checkpoint", "review_feed_upsert")
     return current_reviews(versions)
@@ -170,7 +170,7 @@ def run_review_feed_score_stream(spark: SparkSession, folder: str, source: str,
     scores = BatchLog(spark, f"{output}/scores", SCORE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        latest = newest_versions(_accepted(batch))
+        latest = newest_accepted(checked_messages(batch))
         docs = corpus.documents(latest, keep=("seq",), labels=None, key="review_id")
         preds = bayes.predict_log(docs, model)
         scores.write(preds.select(F.col("id").alias("review_id"), "seq", "label", "prediction"), batch_id)
