@@ -36,6 +36,10 @@ STORING_JOBS = {
     "sentiment_phase_log": reporting.run_sentiment_phase_log,
     "tpch_sweep_log": reporting.run_tpch_sweep_log,
     "sentiment_benchmark": benchmarks.run_sentiment_benchmark,
+    "tpch_benchmark_sweep": lambda s, t, o: benchmarks.run_tpch_sweep(s, {benchmarks.scale_name(t): t}, o),
+    "model_csv_roundtrip": lambda s, t, o: classifier.run_model_csv_roundtrip(s, t, f"{o}/model_csv"),
+    "materialize_table": lambda s, t, o: corpus_queries.run_materialize_table(s, t, location=o),
+    "timing_log_roundtrip": reporting.run_timing_log_roundtrip,
     "tpch_q1": tpch.run_tpch_q1,
     "tpch_q5": tpch.run_tpch_q5,
     "tpch_q18": tpch.run_tpch_q18,
