@@ -75,8 +75,8 @@ def test_feed_stream_resumes_to_whole_table_answer(spark, folder, name, job, sql
     assert same_bag(_rows(got), want)
 
 
-def test_score_stream_resumes_to_whole_table_answer(spark):
-    folder = sf_dir("0.01")
+@pytest.mark.parametrize("folder", [sf_dir("0.01"), odd_dir()], ids=["sf0.01", "odd"])
+def test_score_stream_resumes_to_whole_table_answer(spark, folder):
 
     def run(src, out):
         return fs.run_review_feed_score_stream(spark, folder, src, out, max_files=2)
