@@ -154,3 +154,10 @@ def test_variant_rows_read_back(spark, tmp_path):
     spark.createDataFrame(rows, REVIEW_SCHEMA).write.parquet(path)
     back = extract_fields(read_variant(spark, path), REVIEW_FIELDS)
     assert sorted((tuple(r) for r in back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_length_buckets_are_exact_powers_of_two(spark):
+    values = [0, 1, 2, 3, 4, 1023, 1024, 1025, 7000, 2 ** 29, 2 ** 29 - 1]
+    df = spark.createDataFrame([(v,) for v in values], "n int")
+    got = {r.n: r.b for r in df.select("n", bayes.length_bucket(F.col("n")).alias("b")).collect()}
+    assert got == {v: (0 if v == 0 else 1 << (v.bit_length() - 1)) for v in values}
