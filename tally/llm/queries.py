@@ -7,8 +7,10 @@ positions and checksums.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.llm.similar import similar_documents
+from tally.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +20,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return similar_documents(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document by a model fitted on the labels that
+    are not held out."""
+    docs = _table(spark, folder, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, _table(spark, folder, "labels")))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
