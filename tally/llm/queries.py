@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.contamination import benchmark_matches
 from tally.llm.similar import similar_documents
 from tally.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
@@ -28,3 +29,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scores = score_toxicity(docs, fit_toxicity(docs, _table(spark, folder, "labels")))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds."""
+    return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
