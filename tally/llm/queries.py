@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.contamination import benchmark_matches
+from tally.llm.packing import default_tokenizer, pack_documents
+from tally.llm.secrets import find_secrets
 from tally.llm.similar import similar_documents
 from tally.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
@@ -34,3 +36,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds."""
     return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def secret_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the plain kinds, a checksum of
+    their positions, and the positions of all."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    spans = F.col("spans")
+    plain = F.filter(spans, lambda s: s["kind"] != "guess")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents in training sequences."""
+    return pack_documents(_table(spark, folder, "documents"), default_tokenizer())
