@@ -153,3 +153,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         _window_rows("doc_id", sizes, bits), f"doc_id {kind}, size int, window long, pattern long")
     return (found.join(items, ["size", "window", "pattern"]).groupBy("doc_id", "item_id")
             .agg(F.count_distinct("window").alias("n_windows")))
+
+
+def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold benchmark passages, with all
+    columns. Rows without doc_id stay."""
+    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -11,6 +11,7 @@ close to the optimum as one packing of everything would.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -26,11 +27,12 @@ from tally.llm.storage import stored
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 250_000
 #: Words whose token ids a worker remembers, at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordTokenizer:
-    """Token ids of texts for a vocabulary whose tokens never hold a space.
+    """Token ids of texts for a lower-case vocabulary whose tokens never hold
+    a space.
 
     Such a tokenizer gives a text the ids of its space-separated words one
     after the other, so each distinct word is encoded once.
@@ -48,14 +50,27 @@ class WordTokenizer:
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known.clear()
             new = set().union(*words)
-        new = list(new)
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
+        for word in new:
+            self._known[word] = self._encode_word(word)
         known = self._known
         return [b"".join([known[w] for w in row]) for row in words]
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of one word. Case doesn't matter to the vocabulary, and final
+        punctuation after a letter gets tokens of its own, so words that
+        differ only there share the work."""
+        stem = word.rstrip(".,!?")
+        if not stem[-1:].isalpha() or max(stem) > "\u017f":
+            return self._encode_new(word)
+        lower, ending = stem.lower(), word[len(stem):]
+        for part in (lower, ending):
+            if part not in self._known:
+                self._known[part] = self._encode_new(part)
+        return self._known[lower] + self._known[ending]
+
+    def _encode_new(self, part: str) -> bytes:
+        return array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:

@@ -230,3 +230,10 @@ def _links_of_strays(members: DataFrame, links: DataFrame) -> DataFrame:
     meeting = strays.select("grp", each_chunk.alias("chunk"), "deal", "text").union(
         members.join(deals, "grp").select("grp", "chunk", each_deal.alias("deal"), "text"))
     return _links(meeting, "grp", "chunk", "deal")
+
+
+def remove_similar(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that have a near duplicate of smaller
+    doc_id in their group, with all columns. Rows without doc_id stay."""
+    others = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)

@@ -231,3 +231,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                                              ["doc_id", "score"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, score double")
+
+
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all columns."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch.column("text")) < threshold))
+    return docs.mapInArrow(kept, docs.schema)
