@@ -14,6 +14,8 @@ from tally.llm.packing import default_tokenizer, pack_documents
 from tally.llm.secrets import find_secrets
 from tally.llm.similar import similar_documents
 from tally.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from tally.llm.warc import read_archives, write_archives
+from tally.session import fresh_location
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +57,10 @@ def secret_digests(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents in training sequences."""
     return pack_documents(_table(spark, folder, "documents"), default_tokenizer())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to archives and read back."""
+    path = fresh_location(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
