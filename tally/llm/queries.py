@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.contamination import benchmark_matches
 from tally.llm.packing import default_tokenizer, pack_documents
+from tally.llm.repeats import remove_repeats
 from tally.llm.secrets import find_secrets
 from tally.llm.similar import similar_documents
 from tally.llm.toxicity import fit_toxicity, held_out, score_toxicity
@@ -64,3 +65,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_location(spark, "archives")
     write_archives(_table(spark, folder, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without strings that earlier text holds."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
