@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.chunks import remove_repeated_chunks
 from tally.llm.contamination import benchmark_matches
 from tally.llm.packing import default_tokenizer, pack_documents
 from tally.llm.repeats import remove_repeats
 from tally.llm.secrets import find_secrets
 from tally.llm.similar import similar_documents
+from tally.llm.tokens import count_tokens, default_vocabulary
+from tally.llm.topk import top_vectors
 from tally.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from tally.llm.warc import read_archives, write_archives
 from tally.session import fresh_location
@@ -73,3 +76,19 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_chunks_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the chunks that earlier text holds."""
+    return remove_repeated_chunks(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of words and unigram tokens of every document."""
+    return count_tokens(_table(spark, folder, "documents"), default_vocabulary())

@@ -299,20 +299,13 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     return copies.union(indexed).union(edges)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Documents without the bytes that earlier text holds in strings of 100
-    bytes or more.
+def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Cut byte runs (doc_id, start, length) out of docs (doc_id, text).
 
-    Takes (doc_id, text) and ignores other columns. Overlaps count, and all
-    strings are judged on the input. Returns a row per input row: doc_id,
-    n_bytes, spans (array of removed runs: start, length in bytes), and kept,
-    the remaining bytes (which may cut a character of several bytes). A null
-    text is empty. A row without doc_id keeps its text and removes none of
-    others. Rows that repeat a doc_id must repeat its text; they count as one.
-    """
-    docs = docs.select("doc_id", "text")
+    Runs may overlap and touch. Returns a row per input row: doc_id, n_bytes,
+    spans (array of the merged runs) and kept, the remaining bytes."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = repeated_starts(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("runs"))
+    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
     spans = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,7 +315,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 sizes, removed, kept = [], [], []
                 for text, found in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
                     data, merged = (text or "").encode(), []
-                    for start, end in sorted((r["start"], r["start"] + r["starts"] + LEAST_BYTES - 1) for r in found or ()):
+                    for start, end in sorted((r["start"], r["start"] + r["length"]) for r in found or ()):
                         if merged and start <= merged[-1][1]:
                             merged[-1][1] = max(merged[-1][1], end)
                         else:
@@ -333,5 +326,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, spans),
                                                   pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
-    return docs.join(runs, "doc_id", "left").mapInArrow(
+    return docs.select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,length:long>>, kept binary")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Documents without the bytes that earlier text holds in strings of 100
+    bytes or more.
+
+    Takes (doc_id, text) and ignores other columns. Overlaps count, and all
+    strings are judged on the input. Returns a row per input row: doc_id,
+    n_bytes, spans (array of removed runs: start, length in bytes), and kept,
+    the remaining bytes (which may cut a character of several bytes). A null
+    text is empty. A row without doc_id keeps its text and removes none of
+    others. Rows that repeat a doc_id must repeat its text; they count as one.
+    """
+    return without_runs(docs, repeated_starts(docs).select(
+        "doc_id", "start", (F.col("starts") + LEAST_BYTES - 1).alias("length")))
