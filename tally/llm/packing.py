@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tally.llm.storage import stored
 
 SEQUENCE_TOKENS = 2048
-PIECES_PER_GROUP = 250_000
+PIECES_PER_GROUP = 50_000
 #: Words whose token ids a worker remembers, at most.
 REMEMBERED_WORDS = 800_000
 

@@ -117,7 +117,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     for i in range(8):
         key = (key << np.uint64(8)) | np.where(alive, padded[i:i + n], np.uint64(0))
         alive &= padded[i:i + n] > 0
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.ones(n, bool)
     new[1:] = key[order[1:]] != key[order[:-1]]
     rank = np.empty(n + 1, np.int64)
@@ -127,22 +127,22 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     stop = np.append(zeros, n)[np.searchsorted(zeros, np.arange(n))]  # the end of each suffix
     depth = 8
     while True:
-        single = new & np.append(new[1:], True)
-        rows = np.flatnonzero(~single)
-        at = order[rows]
-        going = at + depth <= stop[at]
+        # all suffixes of a group end together, so a group goes on or is equal throughout
+        rows = np.flatnonzero(~(new & np.append(new[1:], True)))
+        going = order[rows] + depth <= stop[order[rows]]
         if not going.any():
-            return order
-        follow = np.where(going, rank[np.minimum(at + depth, n)] + 1, 0)
-        sort = np.lexsort((at, follow, rank[at]))
-        at, follow = at[sort], follow[sort]
-        group = rank[at]
-        order[rows] = at
-        changed = np.ones(len(rows), bool)
-        changed[1:] = (group[1:] != group[:-1]) | (follow[1:] != follow[:-1])
-        new[rows] = changed
+            break
+        rows = rows[going]
+        at = order[rows]
+        key = (rank[at].astype(np.uint64) << np.uint64(32)) | rank[at + depth].astype(np.uint64)
+        sort = np.argsort(key)
+        order[rows] = at = at[sort]
+        new[rows] = changed = np.append(True, key[sort[1:]] != key[sort[:-1]])
         rank[at] = np.maximum.accumulate(np.where(changed, rows, 0))
         depth *= 2
+    at = order[rows]
+    order[rows] = at[np.argsort((rank[at] << 32) | at)]
+    return order
 
 
 def repeated_neighbours(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
@@ -173,7 +173,8 @@ def repeated_neighbours(text: np.ndarray, order: np.ndarray, least: int) -> np.n
         inner = level[previous[level] == level - 1]
         low, high = np.searchsorted(level, previous[jumps], "right"), np.searchsorted(level, jumps, "right")
         found = np.concatenate([target[inner], target[jumps[high > low]]])
-        found = np.unique(found[~settled[found]])
+        found = np.sort(found[~settled[found]])
+        found = found[np.diff(found, prepend=-1) > 0]
         settled[found] = True
         jumps = jumps[~settled[target[jumps]]]
         level = found

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATES_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 4_096
+CANDIDATES_PER_BLOCK = 4_096
+QUERIES_PER_BLOCK = 2_048
 _EXACT = 1 << 53  # sums of products below this are exact in doubles
 
 
