@@ -33,8 +33,11 @@ LEAST_BYTES = 100
 ANCHOR_BYTES = 32
 FILTER_BITS = 1 << 25
 INDEX_BYTES = 4 << 20
-#: Different spans of one anchor that one task compares, at most.
+#: Different spans of one anchor that one task compares, unless there are more
+#: than COMMON_ANCHORS times as many spans in all.
 SPANS_PER_ANCHOR = 10_000
+#: Anchors that are resolved by hashes of single strings, at most.
+COMMON_ANCHORS = 1_000_000
 
 _VALUES = constants(256, 41)
 _SEGMENT = 1 << 22  # starts handled at once; their positions fit in 24 bits
@@ -214,7 +217,11 @@ def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     waiting: list[pa.RecordBatch] = []
 
     def resolve(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if table.num_rows < 2:
+        anchor = table["anchor"].to_numpy()
+        alone = np.diff(anchor, prepend=anchor[:1] - 1) != 0
+        alone &= np.append(alone[1:], True)
+        table = table.filter(pa.array(~alone))  # an anchor with one span only has copies of it
+        if not table.num_rows:
             return
         ids = table["doc_id"].combine_chunks()
         doc = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1].astype(np.int64)
@@ -287,11 +294,11 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     first = spans.select("anchor", "content", F.struct("doc_id", "start").alias("first"))
     copies = places.join(first, ["anchor", "content"]).where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "starts")
 
-    per_anchor = spans.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    common = per_anchor.where(F.col("n") > SPANS_PER_ANCHOR).select("anchor")
-    few = per_anchor.where(F.col("n") <= SPANS_PER_ANCHOR).select("anchor")
+    # at most COMMON_ANCHORS anchors can have more spans than this
+    many = max(SPANS_PER_ANCHOR, spans.count() // COMMON_ANCHORS)
+    common = F.broadcast(spans.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > many).select("anchor"))
     found = f"doc_id {kind}, start long, starts long"
-    indexed = (spans.join(few, "anchor", "left_semi").select("anchor", "doc_id", "start", "starts", "bytes")
+    indexed = (spans.join(common, "anchor", "left_anti").select("anchor", "doc_id", "start", "starts", "bytes")
                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index_blocks, found))
     single = spans.join(common, "anchor", "left_semi").mapInArrow(_single_strings, f"doc_id {kind}, start long, one long, two long")
     earliest = single.groupBy("one", "two").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
