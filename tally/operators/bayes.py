@@ -36,7 +36,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.corpus import NEGATIVE, POSITIVE, class_frequencies, documents, token_stream
-from tally.session import cut_lineage
+from tally.session import fresh_location
+from tally.sources.store import TableStore
 
 PROBABILITY_FLOOR = 1e-322
 RULES = ("linear", "swapped", "log")
@@ -115,10 +116,17 @@ def model_from_counts(counts: DataFrame, tokenizer: str = "word") -> NaiveBayesM
 
 
 def fit(reviews: DataFrame, tokenizer: str = "word") -> NaiveBayesModel:
-    """Train on the kept (label 0 or 4) rows of ``reviews``; the per-word
-    counts are stored in the checkpoint folder before the model is used."""
-    counts = cut_lineage(class_frequencies(documents(reviews, tokenizer)))
-    return model_from_counts(counts, tokenizer)
+    """Train on the kept (label 0 or 4) rows of ``reviews``. The per-word
+    counts are stored before the model is used."""
+    return model_from_counts(store_counts(class_frequencies(documents(reviews, tokenizer))), tokenizer)
+
+
+def store_counts(counts: DataFrame) -> DataFrame:
+    """Write per-word counts to the shared folder and return the stored rows.
+    Totals and likelihoods then read files instead of counting again, and
+    joins are planned by the files' size."""
+    spark = counts.sparkSession
+    return TableStore(spark, fresh_location(spark, "model")).write(counts, "word_counts")
 
 
 def model_from_table(table: DataFrame, tokenizer: str = "word") -> NaiveBayesModel:
@@ -273,6 +281,13 @@ def _known_in_order() -> Column:
     return F.array_sort(F.collect_list(known)).alias("_known")
 
 
+def known_likelihoods(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """``doc_key, id, label, known`` for every document: its known tokens'
+    likelihoods in text order. The list is bounded by the document."""
+    rows = all_token_likelihoods(docs, model, with_position=True)
+    return _per_document(rows, [], _known_in_order()).withColumnRenamed("_known", "known")
+
+
 def predict_swapped(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """``doc_key, id, label, prediction`` under the table-function rule.
 
@@ -402,9 +417,11 @@ def kfold_accuracy(reviews: DataFrame, folds: int = 5, tokenizer: str = "word")
                               F.when(s_neg > s_pos, F.lit(NEGATIVE))
                               .when(s_neg.isNull() | s_pos.isNull(), F.lit(None).cast("int"))
                               .otherwise(F.lit(POSITIVE)).alias("prediction"))
-    return (predicted.groupBy("fold")
+    hits = (predicted.groupBy("fold")
             .agg(F.count(F.lit(1)).alias("total_predictions"),
-                 F.count_if(F.col("prediction") == F.col("label")).alias("correct_predictions"))
+                 F.count_if(F.col("prediction") == F.col("label")).alias("correct_predictions")))
+    every_fold = docs.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
+    return (every_fold.join(hits, "fold", "left").na.fill(0)
             .select("fold", "total_predictions", "correct_predictions",
                     F.try_divide(F.col("correct_predictions") * 100.0, F.col("total_predictions"))
                     .alias("accuracy_percentage")))

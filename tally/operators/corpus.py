@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tally.functions.text import tokens
-from tally.session import cut_lineage, input_parallelism
+from tally.session import cut_lineage, spread_input
 
 POLAR_LABELS = (0, 4)
 NEGATIVE, POSITIVE = POLAR_LABELS
@@ -49,7 +49,7 @@ def documents(reviews: DataFrame, tokenizer: str = "word", id_col: str = "review
     chosen = reviews if labels is None else keep_labels(reviews, labels)
     picked = chosen.select(id_col, "label", "text", *extra, *([F.col(key).alias("doc_key")] if key else []))
     kept = picked if key else with_doc_key(picked)
-    kept = input_parallelism(kept)
+    kept = spread_input(kept)
     text = ["text"] if "text" in keep else []
     return kept.select("doc_key", F.col(id_col).alias("id"), "label",
                        tokens("text", tokenizer).alias("tokens"), *extra, *text)

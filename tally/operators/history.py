@@ -126,15 +126,14 @@ def scaling_series(means: DataFrame) -> DataFrame:
     mean milliseconds per scale schema in scale order (absent cells and
     other schemas skipped, null where the mean is 0), and
     ``max_ln_mean_milli`` over all rows. Each group holds at most one entry
-    per scale schema."""
+    per scale schema; one measured on other schemas only has an empty series."""
     order = F.array(*[F.lit(s) for s in SCALE_SCHEMAS])
     known = (means.withColumn("_rank", F.array_position(order, F.col("schema_name")))
-             .where(F.col("_rank") > 0)
              .withColumn("ln_mean_milli",
-                         F.when(F.col("mean_milli") > 0, F.log(F.col("mean_milli")))))
+                         F.when((F.col("_rank") > 0) & (F.col("mean_milli") > 0), F.log(F.col("mean_milli")))))
     top = known.agg(F.max("ln_mean_milli")).scalar()
     series = (known.groupBy("query_number", "warehouse_size")
-              .agg(F.array_sort(F.collect_list(F.struct("_rank", "schema_name", "ln_mean_milli"))).alias("_s")))
+              .agg(F.array_sort(F.collect_list(F.when(F.col("_rank") > 0, F.struct("_rank", "schema_name", "ln_mean_milli")))).alias("_s")))
     return series.select(
         "query_number", "warehouse_size",
         F.transform("_s", lambda e: F.struct(e["schema_name"].alias("schema_name"),
@@ -196,14 +195,16 @@ def size_speedup(means: DataFrame) -> DataFrame:
     """Per TPC-H query, scale schema and compute size: the mean time, the
     smallest size with a mean for that query and scale (``baseline_size``)
     and ``speedup`` = the baseline's mean / this size's mean (null when the
-    mean is 0). Sizes outside the four known ones are left out."""
+    mean is 0). Other and unknown sizes are kept, with a null speedup."""
     order = F.array(*[F.lit(s) for s in SIZE_ORDER])
-    known = (means.withColumn("_rank", F.array_position(order, F.col("warehouse_size")))
-             .where(F.col("_rank") > 0))
-    base = (known.groupBy("query_number", "schema_name")
+    known = means.withColumn("_rank", F.array_position(order, F.col("warehouse_size")))
+    base = (known.where(F.col("_rank") > 0).groupBy("query_number", "schema_name")
             .agg(F.min_by(F.struct("warehouse_size", "mean_milli"), F.col("_rank")).alias("_b")))
-    joined = known.join(base, ["query_number", "schema_name"])
+    base = base.select(F.col("query_number").alias("_q"), F.col("schema_name").alias("_n"), "_b")
+    same = F.col("query_number").eqNullSafe(F.col("_q")) & F.col("schema_name").eqNullSafe(F.col("_n"))
+    joined = known.join(base, same, "left")
     return joined.select("query_number", "schema_name", "warehouse_size", "mean_milli",
                          F.col("_b.warehouse_size").alias("baseline_size"),
-                         F.try_divide(F.col("_b.mean_milli"), F.when(F.col("mean_milli") != 0, F.col("mean_milli")))
+                         F.try_divide(F.col("_b.mean_milli"),
+                                      F.when((F.col("_rank") > 0) & (F.col("mean_milli") != 0), F.col("mean_milli")))
                          .alias("speedup"))

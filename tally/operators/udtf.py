@@ -8,11 +8,10 @@ the end of the partition; a ``GROUP BY word`` in SQL merges the partials.
 The result therefore does not depend on how rows are split among tasks, and
 no instance ever has to see the whole table.
 
-``nb_predict(TABLE(t), model_name)`` loads a model file shipped to every
-worker with ``SparkContext.addFile`` and scores each row with the
-table-function rule (running products in token order, priors applied
-crosswise). Each worker holds the whole model, so callers check its size
-first and fall back to the equivalent DataFrame rule for larger models.
+``nb_predict(TABLE(t))`` scores one document per row with the table-function
+rule (running products in token order, priors applied crosswise). The rows
+carry the likelihoods of their own tokens, joined beforehand, so no worker
+holds the model and its size doesn't matter.
 
 This module imports only the standard library and PySpark and is pickled by
 value, so workers do not need the package installed.
@@ -20,12 +19,8 @@ value, so workers do not need the package installed.
 
 from __future__ import annotations
 
-import csv
-import glob
-import os
 import re
 
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import udtf
 
@@ -74,65 +69,21 @@ class TrainPartial:
         yield from self._flush()
 
 
-# Models already parsed by this Python worker, by shipped file name. File
-# names are unique per export, so an entry never goes stale, and a worker
-# that runs many tasks parses each model once.
-_MODELS: dict[str, tuple] = {}
-
-
-def _load_model(name: str):
-    """The shipped model ``name``, parsed once per worker process."""
-    model = _MODELS.get(name)
-    if model is None:
-        model = _MODELS[name] = _parse_model(name)
-    return model
-
-
-def _parse_model(name: str):
-    """Read every part file of a shipped model folder: word -> (p_neg, p_pos)
-    plus the totals repeated on each row."""
-    root = SparkFiles.get(name)
-    parts = sorted(glob.glob(os.path.join(root, "part-*"))) if os.path.isdir(root) else [root]
-    words: dict[str, tuple[float, float]] = {}
-    totals = None
-    for part in parts:
-        with open(part, newline="", encoding="utf-8") as fh:
-            for rec in csv.reader(fh, delimiter=";", quotechar='"', doublequote=True):
-                if not rec:
-                    continue
-                words[rec[0]] = (float(rec[1]), float(rec[2]))
-                if totals is None:
-                    totals = (int(rec[3]), int(rec[4]), int(rec[5]))
-    return words, totals
-
-
 @udtf(returnType="text: string, label: int, predicted_label: int")
 class Predict:
-    """Score each kept row with a shipped model file."""
+    """Score documents whose known tokens' likelihoods are in text order."""
 
-    def __init__(self):
-        self.model = None
-
-    def eval(self, row, model_name: str):
-        label = row["label"]
-        if label not in POLAR_LABELS:
-            return
-        if self.model is None:
-            self.model = _load_model(model_name)
-        words, totals = self.model
-        if totals is None or totals[2] == 0:
-            predicted = None
-        else:
-            prior_neg, prior_pos = totals[0] / totals[2], totals[1] / totals[2]
+    def eval(self, row):
+        prior_neg, prior_pos = row["prior_negative"], row["prior_positive"]
+        predicted = None
+        if prior_neg is not None and prior_pos is not None:
             l_neg = l_pos = 1.0
-            for tok in alpha_tokens(row["text"]):
-                probs = words.get(tok)
-                if probs is not None:
-                    l_neg *= probs[0]
-                    l_pos *= probs[1]
+            for p_neg, p_pos in zip(row["negative"], row["positive"]):
+                l_neg *= p_neg
+                l_pos *= p_pos
             predicted = POLAR_LABELS[0] if prior_neg * l_pos < prior_pos * l_neg else POLAR_LABELS[1]
         text = row["text"]
-        yield (text.lower() if text is not None else None), label, predicted
+        yield (text.lower() if text is not None else None), row["label"], predicted
 
 
 def register_functions(spark: SparkSession, train_name: str = "nb_train_partial",

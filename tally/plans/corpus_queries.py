@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tally.functions.text import alpha_tokens, register_clean_string, word_tokens
 from tally.operators import corpus
-from tally.session import fresh_location, input_parallelism
+from tally.session import fresh_location, spread_input
 from tally.sources.store import TableStore, materialize
 from tally.sources.tables import read_reviews
 from tally.sources.variant import REVIEW_FIELDS, extract_fields, to_variant_rows
@@ -73,7 +73,7 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tokens_both_rules(reviews: DataFrame) -> DataFrame:
     """Distinct tokens with a flag per tokenizer that produced them."""
-    kept = input_parallelism(corpus.keep_labels(reviews).select("text"))
+    kept = spread_input(corpus.keep_labels(reviews).select("text"))
     words = kept.select(F.explode(word_tokens("text")).alias("token"), F.lit(1).alias("w"), F.lit(0).alias("a"))
     alphas = kept.select(F.explode(alpha_tokens("text")).alias("token"), F.lit(0).alias("w"), F.lit(1).alias("a"))
     return (words.unionByName(alphas).groupBy("token")
@@ -116,7 +116,7 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFram
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per label (null included): rows, distinct ids, word tokens, the
     largest token count of a row and rows without tokens."""
-    reviews = input_parallelism(read_reviews(spark, folder))
+    reviews = spread_input(read_reviews(spark, folder))
     sized = reviews.select("label", "review_id", F.size(word_tokens("text")).alias("n"))
     return (sized.groupBy("label")
             .agg(F.count(F.lit(1)).alias("row_count"),

@@ -221,10 +221,10 @@ ELAPSED_PERCENTILES_SQL = (f"WITH {TAGGED_CTE}, {_TPCH} SELECT query_number, sch
                            "quantile_cont(elapsed_milli, 0.95) AS p95_milli FROM tr GROUP BY ALL")
 _SERIES = (
     "mk AS (SELECT *, CASE schema_name WHEN 'TPCH_SF1' THEN 1 WHEN 'TPCH_SF10' THEN 2 WHEN 'TPCH_SF100' THEN 3 "
-    "WHEN 'TPCH_SF1000' THEN 4 END AS rk, CASE WHEN mean_milli > 0 THEN ln(mean_milli) END AS lnm FROM mq), "
-    "k AS (SELECT * FROM mk WHERE rk IS NOT NULL) SELECT query_number, warehouse_size, "
-    "list({'schema_name': schema_name, 'ln_mean_milli': lnm} ORDER BY rk) AS series, "
-    "(SELECT max(lnm) FROM k) AS max_ln_mean_milli FROM k GROUP BY ALL")
+    "WHEN 'TPCH_SF1000' THEN 4 END AS rk, CASE WHEN mean_milli > 0 THEN ln(mean_milli) END AS lnm FROM mq) "
+    "SELECT query_number, warehouse_size, coalesce(list({'schema_name': schema_name, 'ln_mean_milli': lnm} ORDER BY rk) "
+    "FILTER (WHERE rk IS NOT NULL), []) AS series, (SELECT max(lnm) FROM mk WHERE rk IS NOT NULL) AS max_ln_mean_milli "
+    "FROM mk GROUP BY ALL")
 TPCH_SCALING_SERIES_SQL = (f"WITH {TAGGED_CTE}, {_TPCH}, mq AS (SELECT query_number, schema_name, warehouse_size, "
                            f"avg(elapsed_milli) AS mean_milli FROM tr GROUP BY ALL), {_SERIES}")
 SENTIMENT_PHASE_LOG_SQL = (f"WITH {TAGGED_CTE} SELECT repetition, query_type, sum(elapsed_milli) / 1000.0 AS "
@@ -273,6 +273,7 @@ TPCH_SIZE_SPEEDUP_SQL = (
     f"WITH {TAGGED_CTE}, {_TPCH}, mq AS (SELECT query_number, schema_name, warehouse_size, avg(elapsed_milli) AS "
     "mean_milli FROM tr GROUP BY ALL), k AS (SELECT *, CASE warehouse_size WHEN 'X-Small' THEN 1 WHEN 'Small' THEN 2 "
     "WHEN 'Medium' THEN 3 WHEN 'Large' THEN 4 END AS rk FROM mq), kk AS (SELECT * FROM k WHERE rk IS NOT NULL), "
-    "b AS (SELECT query_number, schema_name, arg_min(warehouse_size, rk) AS baseline_size, arg_min(mean_milli, rk) "
-    "AS base_milli FROM kk GROUP BY ALL) SELECT query_number, schema_name, warehouse_size, mean_milli, "
-    "baseline_size, base_milli / nullif(mean_milli, 0) AS speedup FROM kk JOIN b USING (query_number, schema_name)")
+    "b AS (SELECT query_number AS q, schema_name AS n, arg_min(warehouse_size, rk) AS baseline_size, arg_min(mean_milli, rk) "
+    "AS base_milli FROM kk GROUP BY ALL) SELECT query_number, schema_name, warehouse_size, mean_milli, baseline_size, "
+    "CASE WHEN rk IS NOT NULL THEN base_milli / nullif(mean_milli, 0) END AS speedup "
+    "FROM k LEFT JOIN b ON query_number IS NOT DISTINCT FROM q AND schema_name IS NOT DISTINCT FROM n")

@@ -27,16 +27,11 @@ from tally.operators import bayes, corpus
 from tally.plans import classifier as _c
 from tally.plans.corpus_queries import alpha_tokens_sql, word_tokens_sql
 from tally.operators.udtf import register_functions
-from tally.session import fresh_location, input_parallelism
+from tally.session import fresh_location, spread_input
 from tally.sources.model_csv import read_model_csv, write_model_csv
 from tally.sources.store import TableStore
 from tally.sources.tables import read_reviews
 
-# Largest model (in words) the table-function scorer loads into each
-# worker; larger models are scored by the equivalent DataFrame rule.
-MAX_SHIPPED_MODEL_WORDS = 1_000_000
-
-
 def _view(df: DataFrame, prefix: str) -> str:
     name = f"{prefix}_{uuid.uuid4().hex[:10]}"
     df.createOrReplaceTempView(name)
@@ -111,11 +106,11 @@ def train_with_table_function(spark: SparkSession, reviews: DataFrame) -> DataFr
     ``nb_train_partial``; its per-partition partial counts are merged with a
     SQL ``GROUP BY``. Returns the six-column model, clamped at 1e-322."""
     register_functions(spark)
-    view = _view(input_parallelism(reviews.select("label", "text")), "train_rows")
+    view = _view(spread_input(reviews.select("label", "text")), "train_rows")
     counts = spark.sql(
         "SELECT word, SUM(used_negative) AS used_negative, SUM(used_positive) AS used_positive "
         f"FROM nb_train_partial(TABLE({view})) GROUP BY word")
-    return bayes.model_from_counts(counts, "alpha").table(floor=bayes.PROBABILITY_FLOOR)
+    return bayes.model_from_counts(bayes.store_counts(counts), "alpha").table(floor=bayes.PROBABILITY_FLOOR)
 
 
 def run_udtf_sentiment_train(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, str]:
@@ -133,44 +128,31 @@ def udtf_sentiment_train(spark: SparkSession, folder: str) -> DataFrame:
     return run_udtf_sentiment_train(spark, folder, fresh_location(spark, "udtf_sentiment_train"))[0]
 
 
-def ship_model(spark: SparkSession, model_path: str) -> str:
-    """Make an exported model readable on every worker; returns the name
-    under which the table function finds it. Exports carry unique names,
-    so shipping a new model never shadows an earlier one."""
-    spark.sparkContext.addFile(model_path, recursive=True)
-    return model_path.rstrip("/").rsplit("/", 1)[-1]
-
-
-def predict_with_table_function(spark: SparkSession, reviews: DataFrame, model_path: str,
-                                max_words: int = MAX_SHIPPED_MODEL_WORDS) -> DataFrame:
+def predict_with_table_function(spark: SparkSession, reviews: DataFrame, model_path: str) -> DataFrame:
     """Score kept rows of ``reviews`` with the exported model at
     ``model_path``: ``text`` (lowercased), ``label``, ``predicted_label``.
 
-    When the model has at most ``max_words`` words, its file is shipped to
-    every worker and the SQL table function ``nb_predict`` scores each row;
-    a larger model is scored by the DataFrame form of the same rule, which
-    joins instead of holding the model in memory."""
-    model_rows = read_model_csv(spark, model_path)
-    words = model_rows.count()
-    if words <= max_words:
-        register_functions(spark)
-        name = ship_model(spark, model_path)
-        view = _view(input_parallelism(reviews.select("label", "text")), "score_rows")
-        return spark.sql(f"SELECT text, label, predicted_label FROM nb_predict(TABLE({view}), '{name}')")
-    model = bayes.model_from_table(model_rows, "alpha")
-    docs = corpus.documents(reviews, "alpha", keep=("text",))
-    preds = bayes.predict_swapped(docs, model)
-    return preds.select(F.lower("text").alias("text"), "label", F.col("prediction").alias("predicted_label"))
+    Only keys, positions and words meet the model. Each document's
+    likelihoods are gathered in text order, its text is attached once, and
+    the SQL table function ``nb_predict`` applies the rule."""
+    model = bayes.model_from_table(read_model_csv(spark, model_path), "alpha")
+    known = bayes.known_likelihoods(corpus.documents(reviews, "alpha", keep=()), model)
+    texts = corpus.documents(reviews, "alpha", keep=("text",)).select("doc_key", "text")
+    prior_negative, prior_positive = model.prior_columns()
+    rows = known.join(texts, "doc_key").select(
+        "text", "label", F.col("known.prob_negative").alias("negative"), F.col("known.prob_positive").alias("positive"),
+        prior_negative.alias("prior_negative"), prior_positive.alias("prior_positive"))
+    register_functions(spark)
+    return spark.sql(f"SELECT text, label, predicted_label FROM nb_predict(TABLE({_view(rows, 'score_rows')}))")
 
 
 def run_udtf_sentiment_predict(spark: SparkSession, folder: str, output: str,
-                               max_words: int = MAX_SHIPPED_MODEL_WORDS,
                                model_path: str | None = None) -> DataFrame:
     """Score every kept held-out review from the exported model file at
     ``model_path`` and store the predictions; without a file, train and
     export first (under ``output/train``)."""
     path = model_path or run_udtf_sentiment_train(spark, folder, f"{output}/train")[1]
-    preds = predict_with_table_function(spark, read_reviews(spark, folder, "review_test"), path, max_words)
+    preds = predict_with_table_function(spark, read_reviews(spark, folder, "review_test"), path)
     return TableStore(spark, output).write(preds, "predictions")
 
 

@@ -100,7 +100,8 @@ def local_supplier_volume(customer: DataFrame, orders: DataFrame, lineitem: Data
     tables, and the date filter reaches the orders scan.
     """
     begin = _start_of(start)
-    end = begin.replace(year=begin.year + 1)
+    leap_day = (begin.month, begin.day) == (2, 29)
+    end = begin.replace(year=begin.year + 1, day=28 if leap_day else begin.day)
     nations = (nation.join(region.where(F.col("r_name") == region_name),
                            F.col("n_regionkey") == F.col("r_regionkey"))
                .select("n_nationkey", "n_name"))

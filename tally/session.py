@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tally", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, input_partitions: int | None = None,
+                  shared_folder: str | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs assume.
 
     - AQE stays on so shuffle partitions coalesce towards 128 MB, skewed
@@ -19,6 +20,10 @@ def build_session(app_name: str = "tally", master: str | None = None,
     - Streaming state (seen message ids, each key's current version) lives in
       the RocksDB state store, which keeps it on local disk instead of the
       executor heap and checkpoints it incrementally.
+    - ``shared_folder`` is where jobs keep intermediate tables; a cluster needs
+      one on storage that all its machines share.
+    - ``input_partitions`` spreads small tables over cores, see
+      :func:`spread_input`.
     - Times are UTC wall-clock values, so the session time zone is UTC.
     """
     builder = (SparkSession.builder.appName(app_name)
@@ -34,6 +39,10 @@ def build_session(app_name: str = "tally", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
+    if input_partitions:
+        builder = builder.config("spark.tally.inputPartitions", str(input_partitions))
+    if shared_folder:
+        builder = builder.config("spark.checkpoint.dir", shared_folder)
     return builder.getOrCreate()
 
 
@@ -41,14 +50,22 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate and output data.
 
     This is ``spark.checkpoint.dir`` when the cluster names one; otherwise the
-    SQL warehouse folder, which a cluster keeps on shared storage as well.
+    SQL warehouse folder. On a cluster, a warehouse folder on local disks is
+    refused: every machine would write its own and readers would miss rows.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        require_shared(root, spark.sparkContext.master)
     return root.rstrip("/")
 
 
+def require_shared(root: str, master: str) -> None:
+    """Fail when ``root`` is a local path although ``master`` is a cluster."""
+    if not master.startswith("local") and root.startswith(("file:", "/")):
+        raise ValueError(f"{root} is local to each machine of {master}: set spark.checkpoint.dir to a folder on shared storage")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.checkpoint`` at the shared root when it is unset."""
     sc = spark.sparkContext
@@ -72,15 +89,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def input_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+def spread_input(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows over ``spark.tally.inputPartitions`` tasks.
 
-    Large inputs arrive as many file splits and pass through untouched; a
-    small table stored as one row group would otherwise run its heavy
-    per-row work (tokenizing long texts) in a single task.
-    """
-    spark = df.sparkSession
-    target = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    Unset, the scan is left alone: large tables have many file splits. Set it
+    for tables stored as a single row group, whose heavy per-row work
+    (tokenizing long texts) would run in one task."""
+    partitions = df.sparkSession.conf.get("spark.tally.inputPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -30,7 +30,9 @@ PARSED_COLUMNS = ("file_name", "line_no", "query_id", "repetition", "query_type"
 
 
 def _as_double(s: Column) -> Column:
-    return s.try_cast("double")
+    """Decimal text with an optional exponent; ``NaN`` and type suffixes,
+    which a cast accepts, are no numbers here."""
+    return F.when(s.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), s.try_cast("double"))
 
 
 def _as_integer(s: Column, dtype: str) -> Column:

@@ -80,7 +80,8 @@ def _accepted(batch: DataFrame) -> DataFrame:
 def hour_of(ts: str | Column) -> Column:
     """The timestamp truncated to its hour, as a wall-clock timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    within = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), c))
+    return c - within
 
 
 def event_time(ts: str) -> Column:

@@ -4,8 +4,9 @@ the properties the jobs promise (stored tables, exported model file)."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tally.operators import bayes
+from tally.operators import bayes, corpus
 from tally.plans import classifier, sentiment_jobs as sj
 from tally.sources.model_csv import read_model_csv, write_model_csv
 from tally.sources.tables import read_reviews
@@ -53,9 +54,11 @@ def test_table_function_scores_equal_dataframe_rule(spark, scratch_dir):
     path = os.path.join(scratch_dir, "shipped-model.csv")
     write_model_csv(model, path)
     test = read_reviews(spark, folder, "review_test")
-    shipped = sj.predict_with_table_function(spark, test, path)
-    joined = sj.predict_with_table_function(spark, test, path, max_words=0)
-    assert shipped.exceptAll(joined).count() == 0 and joined.exceptAll(shipped).count() == 0
+    scored = sj.predict_with_table_function(spark, test, path)
+    docs = corpus.documents(test, "alpha", keep=("text",))
+    rule = bayes.predict_swapped(docs, bayes.fit(read_reviews(spark, folder), "alpha")).select(
+        F.lower("text").alias("text"), "label", "prediction")
+    assert scored.exceptAll(rule).count() == 0 and rule.exceptAll(scored).count() == 0
 
 
 def test_model_csv_roundtrip_is_exact(spark, scratch_dir):
