@@ -1,6 +1,6 @@
 """Texts of an Arrow batch as NumPy arrays: bytes, words and hashes.
 
-Tasks work on blocks of whole texts of about a megabyte, so memory stays
+Tasks work on blocks of whole texts of about half a megabyte, so memory stays
 bounded by the longest text and the arrays stay in the CPU's cache.
 """
 
@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 

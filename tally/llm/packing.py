@@ -27,7 +27,7 @@ from tally.llm.storage import stored
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 50_000
 #: Words whose token ids a worker remembers, at most.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 
 
 class WordTokenizer:
@@ -42,16 +42,15 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}  # words that are forgotten next unless they return
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words).difference(self._known)
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-            new = set().union(*words)
-        for word in new:
-            self._known[word] = self._encode_word(word)
+        if 2 * len(self._known) > REMEMBERED_WORDS:
+            self._known, self._before = {}, self._known
+        for word in set().union(*words).difference(self._known):
+            self._known[word] = self._before.get(word) or self._encode_word(word)
         known = self._known
         return [b"".join([known[w] for w in row]) for row in words]
 
@@ -65,7 +64,7 @@ class WordTokenizer:
         lower, ending = stem.lower(), word[len(stem):]
         for part in (lower, ending):
             if part not in self._known:
-                self._known[part] = self._encode_new(part)
+                self._known[part] = self._before.get(part) or self._encode_new(part)
         return self._known[lower] + self._known[ending]
 
     def _encode_new(self, part: str) -> bytes:
