@@ -99,10 +99,10 @@ def approx_elapsed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def run_sentiment_phase_log(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Total successful tagged classifier statements per repetition and
     phase and write them as the four-field ``;`` phase log under
-    ``output``; returns the rows written."""
+    ``output``; returns the log read back."""
     rows = h.phase_totals(_tagged(spark, folder)).select(*runlog.PHASE_FIELDS)
     runlog.write_log(rows, output, runlog.PHASE_FIELDS)
-    return rows
+    return runlog.read_log(spark, output, "phase").select(*runlog.PHASE_FIELDS)
 
 
 def sentiment_phase_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,8 +136,7 @@ def timing_log_read(spark: SparkSession, folder: str) -> DataFrame:
 def run_timing_log_roundtrip(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write the phase log under ``output`` and read it back with the
     four-field rule."""
-    run_sentiment_phase_log(spark, folder, output)
-    return runlog.read_log(spark, output, "phase").select(*runlog.PHASE_FIELDS)
+    return run_sentiment_phase_log(spark, folder, output)
 
 
 def timing_log_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
