@@ -1,7 +1,8 @@
 """Python table functions callable from SQL: training and scoring with the
 alpha tokenizer, row by row, as a SQL user would call them.
 
-``nb_train_partial(TABLE(t))`` runs once per input partition. It keeps a
+``nb_train_partial(TABLE(t))`` takes rows with ``label`` and ``text``, or with
+one variant column whose objects hold both. It runs once per input partition. It keeps a
 word -> (negative, positive) count dictionary for the rows it has seen,
 emits it as partial counts when it grows past ``FLUSH_WORDS`` entries and at
 the end of the partition; a ``GROUP BY word`` in SQL merges the partials.
@@ -23,6 +24,7 @@ import re
 
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import udtf
+from pyspark.sql.types import VariantVal
 
 FLUSH_WORDS = 200_000
 POLAR_LABELS = (0, 4)
@@ -53,6 +55,8 @@ class TrainPartial:
         self.counts = {}
 
     def eval(self, row):
+        if len(row) == 1 and isinstance(row[0], VariantVal):
+            row = {"label": None, "text": None} | row[0].toPython()
         label = row["label"]
         if label not in POLAR_LABELS:
             return

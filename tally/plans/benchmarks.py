@@ -3,9 +3,9 @@ sizes, and time both classifier implementations' training and prediction
 phases; store the timings in the semicolon log layouts the reporting jobs
 read.
 
-A "compute size" here is the number of shuffle partitions a run may use,
-the knob a Spark session has over how widely a query spreads; scales are
-folders of tables. Caching is off in the sense that matters: no cached
+A run's compute size is the number of cores that its session has, so a
+comparison of sizes takes one sweep per session and the logs together; scales
+are folders of tables. Caching is off in the sense that matters: no cached
 table or result survives from one run to the next (the session's cache is
 cleared before every run, and Spark keeps no result cache of its own).
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,11 +31,9 @@ from tally.plans import tpch
 from tally.session import fresh_location
 from tally.sources import runlog
 
-# Compute sizes: name -> shuffle partitions.
-SIZES = {"X-Small": 4, "Small": 8, "Medium": 16, "Large": 32}
 REPETITIONS = 3
 TPCH_QUERIES: dict[int, Callable[[SparkSession, str], DataFrame]] = {
-    0: tpch.tpch_q1, 1: tpch.tpch_q5, 2: tpch.tpch_q18}
+    0: tpch.tpch_q1, 1: partial(tpch.tpch_q5, start="1996-01-01"), 2: tpch.tpch_q18}
 
 SWEEP_SCHEMA = T.StructType([
     T.StructField("query_id", T.StringType()), T.StructField("query_index", T.IntegerType()),
@@ -55,30 +54,17 @@ def _timed(spark: SparkSession, work: Callable[[], object]) -> int:
     return int(round((time.perf_counter() - start) * 1000))
 
 
-def _with_partitions(spark: SparkSession, partitions: int, work: Callable[[], object]) -> int:
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return _timed(spark, work)
-    finally:
-        spark.conf.set(key, before)
-
-
 def run_tpch_sweep(spark: SparkSession, scales: Mapping[str, str], output: str,
-                   sizes: Mapping[str, int] = SIZES, repetitions: int = REPETITIONS) -> DataFrame:
+                   repetitions: int = REPETITIONS) -> DataFrame:
     """Run each query ``repetitions`` times on every scale (name -> folder of
-    tables) and size, store the timings under ``output`` as the six-field
-    sweep log and return them read back."""
-    rows = []
+    tables), store the timings under ``output`` as the six-field sweep log and
+    return them read back. The size field holds the session's cores."""
+    size, rows = str(spark.sparkContext.defaultParallelism), []
     for repetition in range(repetitions):
         for schema_name, folder in scales.items():
-            for size, partitions in sizes.items():
-                for index, query in TPCH_QUERIES.items():
-                    def work(q=query, f=folder):
-                        q(spark, f).write.format("noop").mode("overwrite").save()
-                    ms = _with_partitions(spark, partitions, work)
-                    rows.append((str(uuid.uuid4()), index, schema_name, size, ms / 1000.0, ms))
+            for index, query in TPCH_QUERIES.items():
+                ms = _timed(spark, lambda: query(spark, folder).write.format("noop").mode("overwrite").save())
+                rows.append((str(uuid.uuid4()), index, schema_name, size, ms / 1000.0, ms))
     timings = spark.createDataFrame(rows, SWEEP_SCHEMA)
     runlog.write_log(timings, output, runlog.SWEEP_FIELDS)
     return runlog.read_log(spark, output, "sweep").select(*runlog.SWEEP_FIELDS)

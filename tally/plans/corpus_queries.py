@@ -103,14 +103,18 @@ def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.005)
             .agg(F.approx_count_distinct("word", rsd).cast("long").alias("vocabulary")))
 
 
+#: Words that a sketch of frequent words tracks, at most.
+SKETCH_WORDS = 20_000
+
+
 def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent word tokens of kept training rows with their
-    counts. Counting is exact (map-side combined, so hot words cost one row
-    per task) and the top-k is taken per partition before a final merge, so
-    the estimates carry no error at all."""
+    """Estimated ``k`` most frequent word tokens of kept training rows with
+    their counts. Each task keeps one sketch of at most ``SKETCH_WORDS``
+    words and only sketches are merged, so the vocabulary is never shuffled.
+    A count is off by less than a thousandth of all tokens."""
     docs = corpus.documents(read_reviews(spark, folder))
-    counts = corpus.token_stream(docs).groupBy("word").agg(F.count(F.lit(1)).alias("approx_count"))
-    return counts.orderBy(F.col("approx_count").desc(), F.col("word")).limit(k)
+    top = corpus.token_stream(docs).agg(F.expr(f"approx_top_k(word, {int(k)}, {SKETCH_WORDS})").alias("top"))
+    return top.select(F.inline("top").alias("word", "approx_count"))
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,10 +164,14 @@ def review_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Texts (exact bytes, null left out) held by two or more review ids,
-    with the number of ids and of distinct non-null labels. Repeated rows
-    collapse map-side before the shuffle on text."""
-    reviews = read_reviews(spark, folder).where(F.col("text").isNotNull())
-    per_text = (reviews.groupBy("text")
+    with the number of ids and of distinct non-null labels.
+
+    Hashes that two ids share are found first, from small rows reduced in
+    each task. Only texts of such a hash are then grouped and compared."""
+    reviews = read_reviews(spark, folder).where(F.col("text").isNotNull()).withColumn("hash", F.xxhash64("text"))
+    shared = (reviews.groupBy("hash").agg(F.min("review_id").alias("low"), F.max("review_id").alias("high"))
+              .where("low < high").select("hash"))
+    per_text = (reviews.join(shared, "hash", "left_semi").groupBy("text")
                 .agg(F.count_distinct("review_id").alias("review_ids"),
                      F.count_distinct("label").alias("labels")))
     return per_text.where(F.col("review_ids") >= 2)

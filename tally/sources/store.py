@@ -48,6 +48,11 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether table ``name`` was stored completely."""
+        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        return done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
 
 def materialize(df: DataFrame, name: str, schema: T.StructType | None = None,
                 location: str | None = None) -> DataFrame:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally.functions.feed import parse_feed
-from tally.functions.text import word_tokens
 from tally.operators import bayes, corpus
 from tally.plans.feed_jobs import checked_messages, newest_accepted, newest_versions
 from tally.session import fresh_location
@@ -33,7 +32,6 @@ from tally.sources.batch_log import BatchLog
 from tally.sources.store import TableStore
 from tally.sources.tables import FEED_SCHEMA, read_reviews, stream_path
 from tally.streaming.runner import file_stream, run_available
-from tally.streaming.versions import SIGN, version_changes
 
 ACCEPTED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType()),
@@ -55,10 +53,6 @@ SCORE_SCHEMA = T.StructType([
     T.StructField("review_id", T.LongType()), T.StructField("seq", T.LongType()),
     T.StructField("label", T.IntegerType()), T.StructField("prediction", T.IntegerType()),
 ])
-WORD_DELTA_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType()), T.StructField("used_negative", T.LongType()),
-    T.StructField("used_positive", T.LongType()),
-])
 ARRIVALS_SCHEMA = T.StructType([
     T.StructField("hour", T.TimestampNTZType()), T.StructField("messages", T.LongType()),
     T.StructField("invalid", T.LongType()), T.StructField("late", T.LongType()),
@@ -73,10 +67,6 @@ def _feed(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     return file_stream(spark, source, FEED_SCHEMA, max_files)
 
 
-def _accepted(batch: DataFrame) -> DataFrame:
-    return checked_messages(batch).where(F.col("status") == "accepted")
-
-
 def hour_of(ts: str | Column) -> Column:
     """The timestamp truncated to its hour, as a wall-clock timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -160,14 +150,16 @@ def review_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_review_feed_score_stream(spark: SparkSession, folder: str, source: str, output: str,
                                  max_files: int | None = None) -> DataFrame:
-    """Train the log-rule classifier once on ``review_train`` of ``folder``
-    (stored under ``output/model``), then score each batch's newest accepted
-    version per review. Returns one row per review: its newest scored
-    version ``review_id, seq, label, prediction``."""
+    """Score each batch's newest accepted version per review with the
+    log-rule classifier. The model is trained on ``review_train`` of
+    ``folder`` by the first run and stored under ``output/model``; later runs
+    load it, so all scores come from one model. Returns one row per review:
+    its newest scored version ``review_id, seq, label, prediction``."""
     store = TableStore(spark, f"{output}/model")
-    trained = bayes.fit(read_reviews(spark, folder, "review_train"))
-    counts = store.write(trained.counts, "word_counts")
-    model = bayes.NaiveBayesModel(counts, store.write(bayes.totals_of(counts), "totals"))
+    if not store.has("totals"):  # stored last
+        trained = bayes.fit(read_reviews(spark, folder, "review_train"))
+        store.write(bayes.totals_of(store.write(trained.counts, "word_counts")), "totals")
+    model = bayes.NaiveBayesModel(store.read("word_counts"), store.read("totals"))
     scores = BatchLog(spark, f"{output}/scores", SCORE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -190,38 +182,16 @@ def review_feed_score_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- word counts
 
 
-def _label_sum(label: int, sign: Column) -> Column:
-    return F.sum(F.when(F.col("label") == label, sign).otherwise(0)).cast("long")
-
-
 def run_review_feed_word_counts(spark: SparkSession, source: str, output: str,
                                 max_files: int | None = None) -> DataFrame:
     """Per-word class counts over each review's newest accepted version.
 
-    Each review's current version is kept in the stream's state store;
-    when a batch brings a newer one, the replaced version's words are
-    subtracted and the new version's words added (see
-    :func:`tally.streaming.versions.version_changes`). The per-word changes
-    are aggregated map-side and stored per batch; the counts are the sums
-    of all changes."""
-    changes = BatchLog(spark, f"{output}/word_changes", WORD_DELTA_SCHEMA)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sign = F.col(SIGN)
-        delta = (batch.where(F.col("label").isin(*corpus.POLAR_LABELS))
-                 .select("label", SIGN, F.explode(word_tokens("text")).alias("word"))
-                 .groupBy("word")
-                 .agg(_label_sum(corpus.NEGATIVE, sign).alias("used_negative"),
-                      _label_sum(corpus.POSITIVE, sign).alias("used_positive")))
-        changes.write(delta, batch_id)
-
-    accepted = _accepted(_feed(spark, source, max_files))
-    signed = version_changes(accepted, "review_id", ["seq"], ["label", "text"])
-    run_available(signed, process, f"{output}/checkpoint", "review_feed_word_counts")
-    totals = (changes.read().groupBy("word")
-              .agg(F.sum("used_negative").cast("long").alias("used_negative"),
-                   F.sum("used_positive").cast("long").alias("used_positive")))
-    return totals.where((F.col("used_negative") != 0) | (F.col("used_positive") != 0))
+    The stream keeps the current review table as
+    :func:`run_review_feed_upsert` does, and the words of that table are
+    counted when the result is read, so a replaced version's words no longer
+    count. :func:`compact_reviews` keeps that read short."""
+    current = run_review_feed_upsert(spark, source, output, max_files)
+    return corpus.class_frequencies(corpus.documents(current, keep=()))
 
 
 def review_feed_word_counts(spark: SparkSession, folder: str) -> DataFrame:

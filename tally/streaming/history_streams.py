@@ -27,13 +27,7 @@ from tally.sources.batch_log import BatchLog
 from tally.sources.tables import HISTORY_SCHEMA, stream_path
 from tally.streaming.feed_streams import event_time, hour_of
 from tally.streaming.runner import file_stream, run_available
-from tally.streaming.versions import SIGN, version_changes
 
-HOURLY_DELTA_SCHEMA = T.StructType([
-    T.StructField("hour", T.TimestampNTZType()), T.StructField("warehouse_size", T.StringType()),
-    T.StructField("queries", T.LongType()), T.StructField("failed", T.LongType()),
-    T.StructField("elapsed_milli", T.LongType()),
-])
 WINDOW_SCHEMA = T.StructType([
     T.StructField("hour", T.TimestampNTZType()), T.StructField("queries", T.LongType()),
     T.StructField("failed", T.LongType()), T.StructField("mean_milli", T.DoubleType()),
@@ -51,6 +45,18 @@ def _failed(status: Column) -> Column:
 # ---------------------------------------------------------------- upsert
 
 
+def _upsert(spark: SparkSession, source: str, output: str, max_files: int | None, name: str) -> BatchLog:
+    """Store each batch's newest snapshot per query under
+    ``output/snapshots``."""
+    snapshots = BatchLog(spark, f"{output}/snapshots", HISTORY_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        snapshots.write(latest_snapshots(batch), batch_id)
+
+    run_available(_history(spark, source, max_files), process, f"{output}/checkpoint", name)
+    return snapshots
+
+
 def run_query_history_latest(spark: SparkSession, source: str, output: str,
                              max_files: int | None = None) -> DataFrame:
     """Upsert each fetched batch into the current history table under
@@ -58,13 +64,7 @@ def run_query_history_latest(spark: SparkSession, source: str, output: str,
     the table is the newest stored snapshot per query (greatest
     ``fetched_at``, a final status beating ``RUNNING`` on a tie). Returns
     the table, all columns."""
-    snapshots = BatchLog(spark, f"{output}/snapshots", HISTORY_SCHEMA)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write(latest_snapshots(batch), batch_id)
-
-    run_available(_history(spark, source, max_files), process, f"{output}/checkpoint", "query_history_latest")
-    return snapshots.read_compacted(_current).select(*HISTORY_SCHEMA.fieldNames())
+    return _upsert(spark, source, output, max_files, "query_history_latest").read_compacted(_current)
 
 
 def _current(rows: DataFrame) -> DataFrame:
@@ -91,35 +91,19 @@ def run_history_hourly_stream(spark: SparkSession, source: str, output: str,
     when it is not ``RUNNING``: ``hour, warehouse_size, queries, failed,
     mean_milli``.
 
-    Each query's current snapshot is kept in the stream's state store;
-    when a batch brings a newer one (later fetch, or a final status on the
-    same fetch), the replaced snapshot's contribution is subtracted and the
-    new one's added (see :func:`tally.streaming.versions.version_changes`).
-    The signed changes are aggregated per (hour, size) and stored per
-    batch, so a row arriving days late still moves the right hour, and a
-    replay changes nothing."""
-    changes = BatchLog(spark, f"{output}/hourly_changes", HOURLY_DELTA_SCHEMA)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sign = F.col(SIGN)
-        finished = batch.where(F.col("execution_status") != "RUNNING")
-        delta = (finished.groupBy(hour_of("start_time").alias("hour"), "warehouse_size")
-                 .agg(F.sum(sign).cast("long").alias("queries"),
-                      F.sum(F.when(_failed(F.col("execution_status")), sign).otherwise(0)).cast("long")
-                      .alias("failed"),
-                      F.sum(sign * F.col("total_elapsed_time")).cast("long").alias("elapsed_milli")))
-        changes.write(delta, batch_id)
-
-    snapshots = (_history(spark, source, max_files)
-                 .withColumn("final", F.col("execution_status") != "RUNNING"))
-    signed = version_changes(snapshots, "query_id", ["fetched_at", "final"],
-                             ["execution_status", "start_time", "warehouse_size", "total_elapsed_time"])
-    run_available(signed, process, f"{output}/checkpoint", "history_hourly_stream")
-    totals = (changes.read().groupBy("hour", "warehouse_size")
-              .agg(*[F.sum(c).cast("long").alias(c) for c in ("queries", "failed", "elapsed_milli")]))
-    return (totals.where(F.col("queries") > 0)
-            .select("hour", "warehouse_size", "queries", "failed",
-                    (F.col("elapsed_milli") / F.col("queries")).alias("mean_milli")))
+    The stream keeps the current history table as
+    :func:`run_query_history_latest` does, and its rows are summarized when
+    the result is read. A newer snapshot therefore replaces what the earlier
+    one contributed, a row arriving days late still moves the right hour, and
+    a replay changes nothing. :func:`compact_history` keeps that read short."""
+    wanted = ["execution_status", "start_time", "warehouse_size", "total_elapsed_time", "fetched_at"]
+    latest = (_upsert(spark, source, output, max_files, "history_hourly_stream")
+              .read_compacted(lambda rows: latest_snapshots(rows, wanted)))
+    return (latest.where(F.col("execution_status") != "RUNNING")
+            .groupBy(hour_of("start_time").alias("hour"), "warehouse_size")
+            .agg(F.count(F.lit(1)).alias("queries"),
+                 F.count_if(_failed(F.col("execution_status"))).alias("failed"),
+                 F.avg("total_elapsed_time").alias("mean_milli")))
 
 
 def history_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:

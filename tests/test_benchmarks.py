@@ -8,14 +8,22 @@ from tally.sources import runlog
 from conftest import sf_dir
 
 
-def test_tpch_sweep_times_every_query_scale_and_size(spark, scratch_dir):
+def test_tpch_sweep_times_every_query_and_scale(spark, scratch_dir):
     out = os.path.join(scratch_dir, "sweep")
-    sizes = {"X-Small": 2, "Small": 4}
-    rows = benchmarks.run_tpch_sweep(spark, {"sf0.001": sf_dir("0.001")}, out, sizes=sizes, repetitions=2)
+    scales = {"small": sf_dir("0.001"), "larger": sf_dir("0.01")}
+    rows = benchmarks.run_tpch_sweep(spark, scales, out, repetitions=2)
     got = rows.collect()
-    assert len(got) == 3 * len(sizes) * 2
-    assert {(r.query_index, r.warehouse_size) for r in got} == {(q, s) for q in (0, 1, 2) for s in sizes}
-    assert all(r.schema_name == "sf0.001" and r.elapsed_milli >= 0 for r in got)
+    assert sorted((r.query_index, r.schema_name) for r in got) == sorted(2 * [(q, s) for q in (0, 1, 2) for s in scales])
+    assert all(r.warehouse_size == "8" and r.elapsed_milli >= 0 for r in got)  # the test session's cores
+
+
+def test_timed_region_query_finds_orders(spark):
+    assert benchmarks.TPCH_QUERIES[1](spark, sf_dir("0.01")).count() > 0
+
+
+def test_sweep_log_reads_back(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "sweep-back")
+    got = benchmarks.run_tpch_sweep(spark, {"small": sf_dir("0.001")}, out, repetitions=1).collect()
     assert all(abs(r.elapsed_seconds * 1000 - r.elapsed_milli) < 1e-6 for r in got)
     back = runlog.read_log(spark, out, "sweep").select(*runlog.SWEEP_FIELDS)
     assert sorted(back.collect()) == sorted(got)

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.operators import bayes, corpus
-from tally.plans import classifier, sentiment_jobs as sj
+from tally.operators.udtf import register_functions
+from tally.plans import classifier, corpus_queries, sentiment_jobs as sj
 from tally.sources.model_csv import read_model_csv, write_model_csv
 from tally.sources.tables import read_reviews
+from tally.sources.variant import to_variant_rows
 from conftest import duck, odd_dir, same_bag, sf_dir, sig_rows
 
 CASES = [
@@ -88,3 +90,19 @@ def test_materialize_twice_leaves_one_copy(spark, scratch_dir):
     again = cq.run_materialize_table(spark, folder, "corpus_once", os.path.join(scratch_dir, "m2"))
     assert again.count() == first == spark.table("corpus_once").count()
     assert [f.dataType.simpleString() for f in again.schema.fields] == ["bigint", "int", "array<string>"]
+
+
+def test_table_function_trains_on_variant_rows(spark):
+    rows = spark.createDataFrame([(0, "Bad bad"), (4, "good"), (2, "fine"), (None, "x"), (4, None)], "label int, text string")
+    to_variant_rows(rows).createOrReplaceTempView("variant_rows")
+    register_functions(spark)
+    got = spark.sql("SELECT word, SUM(used_negative) AS n, SUM(used_positive) AS p "
+                    "FROM nb_train_partial(TABLE(variant_rows)) GROUP BY word")
+    assert sorted(map(tuple, got.collect())) == [("bad", 2, 0), ("good", 0, 1)]
+
+
+def test_duplicate_texts_of_made_up_rows(spark, scratch_dir):
+    rows = [(1, 1, 0, "a"), (2, 1, 4, "a"), (3, 1, None, "b"), (3, 1, 4, "b"), (4, 1, None, ""), (5, 1, None, ""), (6, 1, 0, None), (7, 1, 0, None)]
+    folder = f"{scratch_dir}/duplicates"
+    spark.createDataFrame(rows, "review_id long, business_id long, label int, text string").write.parquet(f"{folder}/review_train.parquet")
+    assert sorted(map(tuple, corpus_queries.duplicate_texts(spark, folder).collect())) == [("", 2, 0), ("a", 2, 2)]

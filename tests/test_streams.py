@@ -85,6 +85,15 @@ def test_score_stream_resumes_to_whole_table_answer(spark, folder):
     assert same_bag(_rows(got), want)
 
 
+def test_score_stream_keeps_its_model_on_restart(spark):
+    def run(src, out):
+        fs.run_review_feed_score_stream(spark, sf_dir("0.001"), src, out)
+        return sorted(os.listdir(os.path.join(out, "model", "word_counts")))
+    output = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    source = os.path.join(sf_dir("0.001"), "review_feed.parquet*")
+    assert run(source, output) == run(source, output)
+
+
 HISTORY_CASES = [
     ("latest", lambda spark: lambda src, out: hs.run_query_history_latest(spark, src, out, max_files=1),
      r.QUERY_HISTORY_LATEST_SQL),
