@@ -120,7 +120,9 @@ def _near_pairs(sets: DataFrame) -> DataFrame:
 
 
 def _open_groups(table: pa.Table) -> pa.Table:
-    """Exact links among the texts of one chunk of a group.
+    """Groups of sets tied by exact links within one chunk: a row for each
+    set and the smallest of its group. Such stars join up in few passes,
+    where the links themselves can form long chains.
 
     ``union`` is the token-group matrix: a row for each subgroup of linked
     sets, a column for each shingle of the chunk.
@@ -131,12 +133,11 @@ def _open_groups(table: pa.Table) -> pa.Table:
             if len(s):
                 sets.setdefault(_digest(s), s)
     names = sorted(sets, key=lambda k: (len(sets[k]), k))
-    links: list[tuple[bytes, bytes]] = []
+    members: list[list[int]] = []
     if len(names) > 1:
         columns = np.unique(np.concatenate([sets[k] for k in names]))
         places = [np.searchsorted(columns, sets[k]) for k in names]
         union = np.zeros((4, len(columns)), bool)
-        members: list[list[int]] = []
         mark = np.zeros(len(columns), bool)
         for i, place in enumerate(places):
             bound = union[:len(members), place].sum(axis=1)
@@ -146,7 +147,6 @@ def _open_groups(table: pa.Table) -> pa.Table:
                 for other in reversed(members[g]):
                     shared = int(np.count_nonzero(mark[places[other]]))
                     if 100 * shared >= SIMILAR_PERCENT * (len(place) + len(places[other]) - shared):
-                        links.append((names[i], names[other]))
                         joined.append(int(g))
                         break
             mark[place] = False
@@ -163,6 +163,10 @@ def _open_groups(table: pa.Table) -> pa.Table:
                     union = np.vstack([union, np.zeros_like(union)])
             members[home].append(i)
             union[home, place] = True
+    links = []
+    for group in filter(None, members):
+        low, *others = sorted(names[i] for i in group)
+        links += [(other, low) for other in others]
     return pa.table({"a": pa.array([a for a, _ in links], pa.binary()),
                      "b": pa.array([b for _, b in links], pa.binary())})
 
