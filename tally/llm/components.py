@@ -19,6 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a is not null and a != b").distinct(), "links")
+    known = _content(links)
     while True:
         # larger neighbours of each node move to its smallest neighbour
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -30,17 +31,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(low, "a")
         moved = small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         after = stored(moved.union(low.select("a", F.col("low").alias("b"))).distinct(), "links")
-        if _same(links, after):
+        if known == (known := _content(after)):
             break
         links = after
     return after.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def _same(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two sets of links are equal, by count and summed hashes."""
-    def sums(df: DataFrame) -> tuple:
-        word = F.xxhash64("a", "b")
-        return tuple(df.agg(F.count("*"), F.sum(word.bitwiseAND(0xFFFFFFFF)),
-                            F.sum(F.shiftrightunsigned(word, 32))).first())
-    return sums(left) == sums(right)
+def _content(links: DataFrame) -> tuple:
+    """Count and summed hashes, equal for equal sets of links."""
+    word = F.xxhash64("a", "b")
+    return tuple(links.agg(F.count("*"), F.sum(word.bitwiseAND(0xFFFFFFFF)),
+                           F.sum(F.shiftrightunsigned(word, 32))).first())

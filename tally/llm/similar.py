@@ -9,7 +9,8 @@ The steps:
 2. Sets that share a key with a set of a similar sketch fall into one group
    of similar documents. Two sets at the threshold miss each other with a
    probability below 1e-8 (``KEYS`` and ``KEY_ROWS``), more similar ones
-   with far less.
+   with far less. Where a passage that many documents share fills over half
+   of both, fewer keys tell them apart and the probability is higher.
 3. Groups are dealt out in chunks of bounded size. In a chunk, a matrix keeps
    the union of each subgroup's shingles. A document's overlap with a union
    bounds its overlap with every member, so only subgroups that can hold a
@@ -102,8 +103,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _near_pairs(sets: DataFrame) -> DataFrame:
     """Links (a, b) from each set to a set of similar sketch that shares a
-    key. Every key has a leader; sets unlike it get another leader in the
-    next round, until each set was near its leader or alone."""
+    key. Every key has a leader; sets unlike it get another leader in a
+    second round. Sets unlike both are left to their other keys."""
     difference = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead.sketch")[i]))
                       for i in range(_SKETCH_LONGS)), F.lit(0))
     left = sets.select("set_id", "sketch", F.explode("keys").alias("key"))
