@@ -15,8 +15,8 @@ The steps:
    the union of each subgroup's shingles. A document's overlap with a union
    bounds its overlap with every member, so only subgroups that can hold a
    partner are opened and compared exactly. A few documents of a large group
-   visit all its chunks and so tie them together; documents tied to none of
-   these visit every chunk of the group in a second pass.
+   visit all its chunks and so tie most of it together; in a second pass, all
+   documents outside the largest part tied so far visit every chunk.
 4. Connected components of the exact links are the result.
 
 Only small rows are shuffled for all documents; texts travel only for those
@@ -203,7 +203,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
     visitors = members.where("visits").select("grp", everywhere.alias("chunk"), "text")
     links = stored(_links(members.select("grp", "chunk", "text").union(visitors), "grp", "chunk"), "links-in-chunks")
-    links = links.union(_links_of_strays(members, links))
+    links = links.union(_links_between_parts(members, links))
 
     whole = connected_components(links).join(sets.select(F.col("set_id").alias("node"), "first_id"), "node")
     lowest = whole.groupBy("component").agg(F.min("first_id").alias("lowest"))
@@ -218,15 +218,17 @@ def _links(texts: DataFrame, *chunk: str) -> DataFrame:
     return texts.groupBy(*chunk).applyInArrow(_open_groups, "a binary, b binary").distinct()
 
 
-def _links_of_strays(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Links across the chunks of a group for sets that no visitor ties to
-    the other chunks. Each of them meets every chunk of its group."""
-    split = members.where("chunks > 1").select("set_id", "grp", "visits")
+def _links_between_parts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Links across the chunks of a group between parts that no link ties
+    together yet. All sets but those of the group's largest part meet every
+    chunk, so any two sets of different parts are compared."""
+    split = members.where("chunks > 1").select("set_id", "grp")
     parts = connected_components(links)
     split = split.join(parts, split.set_id == parts.node, "left").select(
-        "set_id", "grp", "visits", F.coalesce("component", "set_id").alias("part"))
-    tied = split.where("visits").select("grp", "part").distinct()
-    strays = split.join(tied, ["grp", "part"], "left_anti").select("set_id", "grp")
+        "set_id", "grp", F.coalesce("component", "set_id").alias("part"))
+    largest = (split.groupBy("grp", "part").agg(F.count("*").alias("n"))
+               .groupBy("grp").agg(F.max(F.struct("n", "part")).alias("largest")))
+    strays = split.join(largest, "grp").where("part != largest.part").select("set_id", "grp")
     strays = members.join(strays, ["set_id", "grp"], "left_semi")
     deals = strays.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).alias("deals"))
     strays = strays.join(deals, "grp").withColumn("deal", F.pmod(F.xxhash64("set_id", F.lit(2)), "deals"))

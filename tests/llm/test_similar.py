@@ -74,6 +74,17 @@ def test_boundary_similarity_links(spark):
     assert got == {1: 1, 2: 1, 3: 3, 4: 4}
 
 
+def test_one_pair_joins_two_large_families(spark, monkeypatch):
+    """Texts are stretches of one row of invented words. Those that start up
+    to 111 words apart are similar, so of the two families in a row only the
+    last of one and the first of the other are."""
+    monkeypatch.setattr(similar, "CHUNK_SHINGLES", 5000)
+    starts = [*range(31), *range(141, 172)]
+    rows = [(1000 * k + i, " ".join(f"{k}w{j}" for j in range(i, i + 1004))) for k in range(4) for i in starts]
+    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i // 1000 * 1000) for i, _ in rows}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar.similar_documents(empty).collect() == []
