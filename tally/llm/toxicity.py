@@ -4,8 +4,9 @@ Two words are similar when they share subsequences of three letters, with
 gaps allowed and discounted, so an insult with inserted characters stays
 close to its plain spelling. A text is described by how close its nearest
 word comes to each of a few dozen landmark words (a Nystroem projection of
-the kernel), and a linear support vector machine separates these
-descriptions. The model is fitted on a bounded number of labelled texts;
+the kernel) and by how many of its words begin like words that toxic texts
+use more often, which tells where no single word does. A linear support
+vector machine separates these descriptions. The model is fitted on a bounded number of labelled texts;
 scoring reads whole texts and needs no shuffle.
 """
 
@@ -26,6 +27,11 @@ from tally.llm.arrays import WHITE_SPACE, Words, constants, span_hashes, text_bl
 #: Labelled texts that a model is fitted on, at most.
 TRAINING_TEXTS = 6000
 LANDMARKS = 64
+#: Word beginnings whose share of a text's words counts, at most.
+BEGINNINGS = 64
+BEGINNING_BYTES = range(2, 8)
+#: Training texts that hold a beginning, at least.
+LEAST_TEXTS = 20
 #: A subsequence spans at most this many characters beyond its first one.
 REACH = 5
 GAP_WEIGHT = 0.8
@@ -36,6 +42,9 @@ LEAST_SIMILARITY = 0.5
 _CODE = np.zeros(256, np.int64)
 _CODE[65:91] = _CODE[97:123] = np.arange(1, 27)
 _CODE[128:] = 27 + np.arange(128) % 4
+_NO_LETTER = _CODE == 0
+_LOWER = np.arange(256)
+_LOWER[65:91] += 32
 _PAIRS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 
 
@@ -127,18 +136,76 @@ def _text_similarities(texts: pa.ChunkedArray | pa.Array, landmarks: tuple[str,
     return out
 
 
+def _beginnings(texts: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text, beginning, words of that text) of each word and length, by
+    block. A beginning is its bytes in lower case as one number."""
+    for row, data, offsets in text_blocks(texts):
+        words = Words(data, offsets, _NO_LETTER)
+        count = np.diff(words.first)
+        start, left, text = words.start, words.end - words.start, words.text
+        key = np.zeros(len(start), np.int64)
+        for i in range(BEGINNING_BYTES.stop - 1):
+            long = left > i
+            start, left, text, key = start[long], left[long], text[long], key[long]
+            key = key << 8 | _LOWER[data[start + i]]
+            if i + 1 in BEGINNING_BYTES:
+                yield row + text, key, count[text]
+
+
+def _beginning_shares(texts: pa.ChunkedArray | pa.Array, chosen: tuple[int, ...]) -> np.ndarray:
+    """Root of the share of each text's words that have each beginning."""
+    out = np.zeros((len(texts), len(chosen)))
+    order = np.argsort(chosen)
+    known = np.array(chosen, np.int64)[order]
+    for text, key, count in _beginnings(texts):
+        at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+        hit = known[at] == key
+        np.add.at(out, (text[hit], order[at[hit]]), 1 / count[hit])
+    return 5 * np.sqrt(out)
+
+
+def _choose_beginnings(texts: pa.Array, label: np.ndarray, landmarks: tuple[str, ...]) -> tuple[int, ...]:
+    """Beginnings whose shares are higher in toxic texts, by how far the mean
+    roots of both classes are apart in standard errors. Those of a single
+    landmark are left out: they stand for that word, which the kernel finds."""
+    n1, n0 = max(label.sum(), 1), max(len(label) - label.sum(), 1)
+    found = []
+    for text, key, count in _beginnings(texts):
+        order = np.lexsort((key, text))
+        text, key, count = text[order], key[order], count[order]
+        first = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(key) != 0))[:len(key)])
+        share = np.diff(np.append(first, len(key))) / count[first]
+        found.append((key[first], share, label[text[first]]))
+    if not found:
+        return ()
+    key, share, toxic = map(np.concatenate, zip(*found))
+    names, number = np.unique(key, return_inverse=True)
+    total = lambda values: np.bincount(number, values, len(names))
+    a, b = total(np.sqrt(share) * toxic) / n1, total(np.sqrt(share) * (1 - toxic)) / n0
+    error = (total(share * toxic) / n1 - a * a) / n1 + (total(share * (1 - toxic)) / n0 - b * b) / n0
+    apart = np.where(total(np.ones(len(key))) >= LEAST_TEXTS, (a - b) / np.sqrt(np.maximum(error, 1e-9)), 0)
+    own, uses = np.unique(np.concatenate([key for _, key, _ in _beginnings(pa.array(landmarks))]), return_counts=True)
+    apart[np.isin(names, own[uses == 1])] = 0
+    best = np.argsort(-apart, kind="stable")[:BEGINNINGS]
+    return tuple(names[best[apart[best] > 2]].tolist())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Landmark words, their weights in the decision value, and the scale
-    and offset that turn the decision value into a probability."""
+    """Landmark words and word beginnings with their weights, and the offset,
+    in a decision value whose logistic function is the probability."""
     landmarks: tuple[str, ...]
     weights: tuple[float, ...]
     offset: float
+    beginnings: tuple[int, ...] = ()
+    beginning_weights: tuple[float, ...] = ()
 
     def scores(self, texts: pa.ChunkedArray | pa.Array) -> np.ndarray:
         value = np.full(len(texts), self.offset)
         if self.landmarks:
             value += _text_similarities(texts, self.landmarks) @ np.array(self.weights)
+        if self.beginnings:
+            value += _beginning_shares(texts, self.beginnings) @ np.array(self.beginning_weights)
         return 1 / (1 + np.exp(-np.clip(value, -500, 500)))
 
 
@@ -156,10 +223,14 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int]) -> ToxicityModel:
     own = _text_similarities(pa.array(landmarks), landmarks).astype(float)
     values, vectors = np.linalg.eigh((own + own.T) / 2 + 1e-2 * np.eye(len(own)))
     project = vectors / np.sqrt(np.maximum(values, 1e-2))
-    x = np.column_stack([near @ project, np.ones(len(near))])
+    beginnings = _choose_beginnings(pa.array(texts, pa.string()), label, landmarks)
+    shares = _beginning_shares(pa.array(texts, pa.string()), beginnings) if beginnings else np.zeros((len(near), 0))
+    x = np.column_stack([near @ project, shares, np.ones(len(near))])
     w = _squared_hinge(x, 2 * label - 1)
     slope, offset = _logistic(x @ w, label)
-    return ToxicityModel(landmarks, tuple(slope * (project @ w[:-1])), float(slope * w[-1] + offset))
+    n = project.shape[1]
+    return ToxicityModel(landmarks, tuple(slope * (project @ w[:n])), float(slope * w[-1] + offset),
+                         beginnings, tuple(slope * w[n:-1]))
 
 
 def _choose_landmarks(texts: Sequence[str | None], label: np.ndarray) -> tuple[str, ...]:

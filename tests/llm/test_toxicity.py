@@ -68,6 +68,16 @@ def test_held_out_accuracy(spark):
     assert caught >= 0.85 * bad and wrong <= 0.01 * (n - bad)
 
 
+def test_held_out_accuracy_in_other_languages(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    others = spark.read.parquet(f"{folder}/documents.parquet").where("lang != 'en'")
+    rows = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").join(others.select("doc_id"), "doc_id")
+    bad, caught, wrong, n = rows.agg(F.sum("toxic"), F.sum(F.expr("toxic * predicted")),
+                                     F.sum(F.expr("(1 - toxic) * predicted")), F.count("*")).first()
+    assert caught >= 0.8 * bad and wrong <= 0.05 * (n - bad)
+
+
 def test_odd_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, None, 5.0), (1, "", 5.0), (None, "word " * 40_000, None)],
                                  "doc_id long, text string, score double")
