@@ -3,8 +3,9 @@
 A gear hash rolls over the last 32 bytes. Text is cut where the hash is
 smaller than at all places within 32 bytes, so cuts depend on nearby text
 only: after an insertion, the following chunks are the same again. Chunks are
-33 bytes or longer, about 65 on average, and a chunk that an earlier document
-or place holds is removed.
+33 bytes or longer, about 65 on average; a shorter text is one chunk. A chunk
+that an earlier document or place holds is removed, so of equal texts only the
+first stays.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ _GEAR = constants(256, 53).astype(np.uint32)
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """Gear hash at each byte: the sum of the last 32 bytes' gear values, each
     shifted left by its distance."""
-    out = _GEAR[data]
+    return _rolled(_GEAR[data])
+
+
+def _rolled(out: np.ndarray) -> np.ndarray:
     for step in (1, 2, 4, 8, 16):
         older = out[:-step] << np.uint32(step)
         out = out.copy()
@@ -36,31 +40,34 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the chunks of a block of texts start. Every text starts one, and
-    no chunk starts within a character."""
-    inner = np.zeros(len(data) + 1, bool)
-    inner[:-1] = (data & 0xC0) == 0x80
-    hashes = gear_hashes(data).astype(np.int64)
-    hashes[inner[1:]] = 1 << 40
-    around = np.full(len(data) + 2 * REACH, 1 << 41)
-    around[REACH:REACH + len(data)] = hashes
+    no chunk starts within a character. Cuts depend on their own text only,
+    so equal texts have equal chunks."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    place = np.arange(len(data)) + REACH * (text + 1)  # texts stand REACH places apart
+    n = len(data) + REACH * len(offsets)
+    gear = np.zeros(n, np.uint32)
+    gear[place] = _GEAR[data]
+    hashes = _rolled(gear)[place].astype(np.int64)
+    hashes[:-1][(data[1:] & 0xC0) == 0x80] = 1 << 40
+    around = np.full(n, 1 << 41)
+    around[place] = hashes
     least, width = around, 1
     while width < REACH:  # minimum of REACH neighbours
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    n = len(data)
-    lowest = (hashes < least[:n]) & (hashes < least[REACH + 1:REACH + 1 + n]) & (hashes < 1 << 40)
+    lowest = (hashes < least[place - REACH]) & (hashes < least[place + 1]) & (hashes < 1 << 40)
     cuts = np.flatnonzero(lowest) + 1
-    return np.unique(np.concatenate([cuts[cuts < n], offsets[:-1][np.diff(offsets) > 0]]))
+    own = text[cuts - 1]
+    cuts = cuts[(cuts - offsets[own] > REACH) & (offsets[own + 1] - cuts > REACH)]
+    return np.unique(np.concatenate([cuts, offsets[:-1][np.diff(offsets) > 0]]))
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_blocks(batch.column("text")):
             start = chunk_starts(data, offsets)
-            end = np.append(start[1:], len(data))
+            end = np.append(start[1:], len(data))[:len(start)]
             text = np.searchsorted(offsets, start, "right") - 1
-            long = end - start > REACH  # the ends of texts may be shorter
-            start, end, text = start[long], end[long], text[long]
             digests = (span_hashes(constants(256, seed)[data], start, end).view(np.int64) for seed in (59, 61))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row + text)), pa.array(start - offsets[text]), pa.array(end - start),

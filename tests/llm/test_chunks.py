@@ -52,3 +52,13 @@ def test_passages_go_and_the_rest_stays(spark):
             assert (removed > 100) == (r.doc_id % 5 == 0 and 0 < r.doc_id < 50) and (removed == 0) == (removed <= 100)
     repeated = {(r.doc_id, r.first_id) for r in chunks.repeated_chunks(docs).collect() if r.doc_id != 63}
     assert repeated == {(i, 0) for i in range(5, 50, 5)} | {(60, 1)}
+
+
+def test_exact_copies_go_whole(spark):
+    """Copies of any length, each between other neighbours."""
+    originals = [text(700 + n, 300)[:n].strip() for n in (3, 20, 33, 50, 66, 80, 120, 200, 1000)]
+    rows = [t for i, t in enumerate(originals) for t in (t, text(800 + i, 9 + i))] + originals[::-1]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in chunks.remove_repeated_chunks(docs).collect()}
+    first = len(rows) - len(originals)
+    assert [got[i] for i in range(len(rows))] == rows[:first] + [""] * len(originals)
