@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.arrays import Words, constants, span_hashes, text_blocks, windows
+from tally.llm.arrays import Words, constants, mix, span_hashes, text_blocks
 
 WINDOW_WORDS = 13
 #: Benchmark texts shorter than a window match as a whole from this length on.
 LEAST_WORDS = 5
-#: Share of a window's words that are not placeholders, at least.
+#: Share of a window's words that are not placeholders, at least. Windows with
+#: fewer match by their words as they stand.
 LEAST_LITERAL = 0.5
 FILTER_BITS = 1 << 23
 
@@ -40,7 +41,7 @@ _KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = _KE
 _IS_SPACE = _KIND == _SPACE
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:\n"))
 _LETTER_VALUES = constants(256, 23)
-_NUMBER, _NAME, _UNIT = constants(3, 29)
+_NUMBER, _NAME, _UNIT, _AS_IT_STANDS = constants(4, 29)
 
 
 def _hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -52,9 +53,10 @@ _unit_bytes = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
 _UNIT_HASHES = np.sort(_hash_words(_unit_bytes, np.array([0, len(_unit_bytes)]))[1])
 
 
-def _template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word the template hash and the slot value (0: not a slot), and the
-    word number at which each text starts. Punctuation is left out."""
+def _template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per word the template hash and the slot value (0: not a slot), the word
+    number at which each text starts, and per word its own hash and whether it
+    is a unit or a name after other words. Punctuation is left out."""
     lower = data.copy()
     lower[(data >= 65) & (data <= 90)] += 32
     accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
@@ -62,12 +64,13 @@ def _template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     kept = np.flatnonzero(_KIND[data] != _DROPPED)
     words, value = _hash_words(lower[kept], np.searchsorted(kept, offsets))
     if not len(value):
-        return value, value, words.first
+        return value, value, words.first, value, value > 0, value > 0
     begin, last = kept[words.start], kept[words.end - 1]
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
     number = digits[last + 1] > digits[begin]
     after_number = np.concatenate([[False], number[:-1]])
-    unit = after_number & np.isin(value, _UNIT_HASHES)
+    may_be_unit = np.isin(value, _UNIT_HASHES) & ~number
+    unit = after_number & may_be_unit
     ends = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[data])])
     opens = np.ones(len(value), bool)  # the first word of a text or sentence
     opens[1:] = ends[begin[1:]] > ends[last[:-1]]
@@ -75,31 +78,55 @@ def _template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     capital = data[begin] != lower[begin]
     capital |= (data[begin] == 0xC3) & (data[np.minimum(begin + 1, len(data) - 1)] != lower[np.minimum(begin + 1, len(data) - 1)])
     shouted = data[last] != lower[last]  # words in capitals are not names
-    name = capital & ~opens & ~shouted & ~number
+    may_be_name = capital & ~shouted & ~number
+    name = may_be_name & ~opens
     slot = np.where(number | name | unit, value | np.uint64(1), np.uint64(0))
-    return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value), slot, words.first
+    return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value), slot, words.first, value, may_be_unit, may_be_name
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray, size: int,
              bits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, window hash, slot pattern) of the windows of ``size`` template
-    words that are in the bit map."""
-    template, slot, first = _template(data, offsets)
-    hashes, begin = windows(template, first, size)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(begin))
-    at = np.arange(len(hashes)) - begin[text] + first[text]
+    words; with a bit map, of those in it. What a window's first word is
+    depends on the text before it, which a quotation changes, so with a bit
+    map the window is looked up with each reading of that word."""
+    template, slot, first, value, unit, name = _template(data, offsets)
+    runs = np.maximum(np.diff(first) - size + 1, 0)
+    text = np.repeat(np.arange(len(runs)), runs)
+    at = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs) + first[text]
+    weight = constants(size, 7)
     slots = np.concatenate([[0], np.cumsum(slot > 0)])
-    keep = at + size <= first[text + 1]
-    keep[keep] = slots[at[keep] + size] - slots[at[keep]] <= size * (1 - LEAST_LITERAL)
+    filled = slots[at + size] - slots[at + 1]
+    most = size * (1 - LEAST_LITERAL)
+    rest, plain = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+    crowded = np.flatnonzero(filled + 1 > most)
+    for i in range(1, size):
+        rest += template[at + i] * weight[i]
+        plain[crowded] += value[at[crowded] + i] * weight[i]
+    plain[crowded] += value[at[crowded]] * weight[0] + _AS_IT_STANDS
+
+    own, marked = template[at], value[at] | np.uint64(1)
+    readings = [(np.arange(len(at)), own, slot[at])]
     if bits is not None:
-        keep &= (bits[(hashes % np.uint64(FILTER_BITS) >> np.uint64(6)).astype(np.int64)] >> (hashes & np.uint64(63))) & np.uint64(1) > 0
-    text, hashes, at = text[keep], hashes[keep], at[keep]
+        for other, differs, filler in ((value[at], (slot[at] > 0) & (own != _NUMBER), np.zeros_like(marked)),
+                                       (np.full_like(own, _UNIT), unit[at] & (own != _UNIT), marked),
+                                       (np.full_like(own, _NAME), name[at] & (own != _NAME), marked)):
+            which = np.flatnonzero(differs)
+            readings.append((which, other[which], filler[which]))
+    which, opening, opening_slot = map(np.concatenate, zip(*readings))
+    literal = filled[which] + (opening_slot > 0) > most
+    hashes = mix(np.where(literal, plain[which], rest[which] + opening * weight[0]))
+    if bits is not None:
+        keep = (bits[(hashes % np.uint64(FILTER_BITS) >> np.uint64(6)).astype(np.int64)] >> (hashes & np.uint64(63))) & np.uint64(1) > 0
+        which, hashes, opening_slot, literal = which[keep], hashes[keep], opening_slot[keep], literal[keep]
+    text, at = text[which], at[which]
     pattern = np.zeros(len(at), np.uint64)
     weight = iter(constants(size * size, 31))
     for i in range(size):
+        a = slot[at + i] if i else opening_slot
         for j in range(i + 1, size):
-            a, b, w = slot[at + i], slot[at + j], next(weight)
-            pattern += np.where((a == b) & (a > 0), w, np.uint64(0))
+            pattern += np.where((a == slot[at + j]) & (a > 0), next(weight), np.uint64(0))
+    pattern[literal] = 0
     return text, hashes, pattern
 
 
@@ -135,7 +162,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with equal windows) and n_windows, how many different template windows of
     13 words they share. Items of 5 to 12 words must occur whole; shorter
     ones, null and empty texts match nothing, nor do rows without an id.
-    Windows that are mostly numbers and names are left out.
+    Windows that are mostly numbers and names must occur word for word.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
     items = (benchmark.where("item_id is not null").select("item_id", "text")

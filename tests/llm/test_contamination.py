@@ -46,6 +46,13 @@ def test_short_items_match_whole(spark):
     assert matches(spark, docs, [(4, item), (3, item)]) == {(1, 3), (3, 3)}
 
 
+def test_items_of_numbers_and_quoted_items(spark):
+    items = [(1, "What is 12 + 7 * 3 - 4"), (2, "What is the capital of France?"), (3, "Minutes of the last town meeting")]
+    docs = [(1, "so: What is 12 + 7 * 3 - 4 then"), (2, 'she asked, "What is the capital of France?" and left'),
+            (3, "What is 13 + 7 * 3 - 4"), (4, "the 5 minutes of the last town meeting"), (5, "he knows Paris is the capital of France")]
+    assert matches(spark, docs, items) == {(1, 1), (2, 2), (4, 3)}
+
+
 def test_passages_of_many_items(spark):
     items = [(i, filler(100 + i, 40)) for i in range(30)]
     docs = [(i, filler(i) + " " + " ".join(items[i % 30][1].split()[5:25]) + " " + filler(i + 1)) for i in range(60)]
