@@ -26,7 +26,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|bearer|login|(?:api|access|private)[_ -]?key)"""
-                      r"""["']?(?:\x20+is)?\x20*[:=]?\x20*["']?([^\s"'<>,;]{6,})""", re.I | re.A)
+                      r"""(?=["']?(?:\x20+is)?\x20*[:=]?\x20*["']?([^\s"'<>,;]{6,}))""", re.I | re.A)
 #: A text without a match has no span of any kind; for a linear-time engine.
 _ANY = r"(?i:passw|passphrase|passcode|pwd|secret|token|credential|bearer|login|key)|AKIA|[0-9a-f]{24}"
 
@@ -37,6 +37,7 @@ COMMON_WORDS = ("password pass admin letmein welcome login monkey dragon master
 _RANK = {w: math.log10(i + 2) for i, w in enumerate(COMMON_WORDS)}
 _LONGEST_WORD = max(map(len, COMMON_WORDS))
 _UNKNOWN_WORD = 5.5  # any other run of letters, as from a list of 300,000 words
+_UNKNOWN_LETTERS = 12  # of such a word at most; further letters are guessed one by one
 _LEET = str.maketrans("4@310$57!", "aaeiossti")
 _DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -58,7 +59,9 @@ def _segments(value: str) -> dict[int, list[tuple[int, float]]]:
                     add(start, end, rank + extra + 0.3 * (value[start:end] != lower[start:end]))
     for m in _LETTERS.finditer(value):
         if len(m[0]) > _UNKNOWN_WORD:
-            add(m.start(), m.end(), _UNKNOWN_WORD)
+            size = min(len(m[0]), _UNKNOWN_LETTERS)
+            for start in range(m.start(), m.end() - size + 1):
+                add(start, start + size, _UNKNOWN_WORD)
     for m in _DATE.finditer(value):
         add(m.start(), m.end(), 2.1 if len(m[0]) == 4 else 4.6)
     for m in _REPEAT.finditer(value):
@@ -84,19 +87,20 @@ def guess_cost(value: str) -> float:
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then kind. A costly
-    value inside a span of another kind is not listed again."""
+    value inside another span is not listed again."""
     found = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
     base = sorted((start, end) for _, start, end in found)
-    at = 0
+    at = listed = 0
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
         while at < len(base) and base[at][1] <= start:
             at += 1
         covered = any(s <= start and end <= e for s, e in base[at:at + 3])
-        if not covered and guess_cost(m[1]) >= LEAST_GUESSES:
+        if not covered and end > listed and guess_cost(m[1]) >= LEAST_GUESSES:
             found.append(("guess", start, end))
+            listed = end
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

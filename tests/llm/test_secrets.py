@@ -52,6 +52,14 @@ def test_costly_values_near_credential_words():
         assert kinds(everyday) == []
 
 
+def test_values_after_two_credential_words_and_long_letter_runs():
+    kinds = lambda text: [(k, text[a:b]) for k, a, b in secrets.secret_spans(text)]
+    assert kinds("login password: Xq$7!mZ#kd") == [("guess", "Xq$7!mZ#kd")]
+    assert kinds("pwd: qzxkvjwpfmtbhgyd") == [("guess", "qzxkvjwpfmtbhgyd")]
+    assert kinds("login token/Xq$7!mZ#kd") == [("guess", "token/Xq$7!mZ#kd")]
+    assert kinds("login credentials: authentication required") == []
+
+
 @pytest.mark.parametrize("value", ["Summer2019!", "abcabcabcabc", "qwerty123", "x9$Kp2", "letmein", "p4ssw0rd7Zq"])
 def test_cost_is_the_least_over_all_segmentations(value):
     segments = {(s, e): c for e, row in secrets._segments(value).items() for s, c in sorted(row, reverse=True)}
