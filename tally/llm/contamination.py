@@ -158,16 +158,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item or a passage of one.
 
     Takes docs (doc_id, text) and benchmark (item_id, text); other columns are
-    ignored. Returns a row per pair: doc_id, item_id (the smallest of items
-    with equal windows) and n_windows, how many different template windows of
-    13 words they share. Items of 5 to 12 words must occur whole; shorter
+    ignored. Returns a row per pair: doc_id, item_id and n_windows, how many
+    different template windows of 13 words they share. A window that several
+    items have counts for each of them. Items of 5 to 12 words must occur whole; shorter
     ones, null and empty texts match nothing, nor do rows without an id.
     Windows that are mostly numbers and names must occur word for word.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    items = (benchmark.where("item_id is not null").select("item_id", "text")
-             .mapInArrow(_window_rows("item_id"), f"item_id {kind}, size int, window long, pattern long")
-             .groupBy("size", "window", "pattern").agg(F.min("item_id").alias("item_id")))
+    owned = (benchmark.where("item_id is not null").select("item_id", "text")
+             .mapInArrow(_window_rows("item_id"), f"item_id {kind}, size int, window long, pattern long").distinct())
+    # windows of the same items are counted together, so items are joined to few rows
+    word = F.xxhash64("item_id")
+    items = owned.groupBy("size", "window", "pattern").agg(F.struct(
+        F.count("*").alias("n"), F.sum(word.bitwiseAND(0xFFFFFFFF)).alias("low"),
+        F.sum(F.shiftrightunsigned(word, 32)).alias("high")).alias("owners"))
     place = F.pmod(F.shiftrightunsigned("window", 6), F.lit(FILTER_BITS // 64))
     set_bits = (items.groupBy(place.alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(window & 63 as int))")).alias("bits"))
                 .collect())  # FILTER_BITS / 64 rows at most
@@ -178,8 +182,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         _window_rows("doc_id", sizes, bits), f"doc_id {kind}, size int, window long, pattern long")
-    return (found.join(items, ["size", "window", "pattern"]).groupBy("doc_id", "item_id")
-            .agg(F.count_distinct("window").alias("n_windows")))
+    shared = (found.join(items, ["size", "window", "pattern"]).groupBy("doc_id", "owners")
+              .agg(F.count_distinct("size", "window", "pattern").alias("n_windows")))
+    members = owned.join(items, ["size", "window", "pattern"]).select("owners", "item_id").distinct()
+    return shared.join(members, "owners").groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"))
 
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

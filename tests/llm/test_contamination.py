@@ -43,7 +43,7 @@ def test_slots_must_agree(spark):
 def test_short_items_match_whole(spark):
     item = "the seven silver birds sing at dawn"
     docs = [(1, filler(1) + " " + item + " " + filler(2)), (2, "the seven silver birds sing at noon"), (3, item)]
-    assert matches(spark, docs, [(4, item), (3, item)]) == {(1, 3), (3, 3)}
+    assert matches(spark, docs, [(4, item), (3, item)]) == {(1, 3), (1, 4), (3, 3), (3, 4)}
 
 
 def test_items_of_numbers_and_quoted_items(spark):
@@ -53,6 +53,11 @@ def test_items_of_numbers_and_quoted_items(spark):
     assert matches(spark, docs, items) == {(1, 1), (2, 2), (4, 3)}
 
 
+def test_items_of_one_template_are_all_found(spark):
+    other = QUESTION.replace("120", "77").replace("Maria", "Ahmed")
+    assert matches(spark, [(1, other), (2, filler(2))], [(5, QUESTION), (9, other)]) == {(1, 5), (1, 9)}
+
+
 def test_passages_of_many_items(spark):
     items = [(i, filler(100 + i, 40)) for i in range(30)]
     docs = [(i, filler(i) + " " + " ".join(items[i % 30][1].split()[5:25]) + " " + filler(i + 1)) for i in range(60)]
