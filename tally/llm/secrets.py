@@ -26,7 +26,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|bearer|login|(?:api|access|private)[_ -]?key)"""
-                      r"""(?=["']?(?:\x20+is)?\x20*[:=]?\x20*["']?([^\s"'<>,;]{6,}))""", re.I | re.A)
+                      r"""(?=["']?(?:\x20+is)?\x20*[:=]?\x20*["']?([^\s"'<>,;]{6}))""", re.I | re.A)
+_VALUE_END = re.compile(r"""[\s"'<>,;]|\Z""", re.A)
 #: A text without a match has no span of any kind; for a linear-time engine.
 _ANY = r"(?i:passw|passphrase|passcode|pwd|secret|token|credential|bearer|login|key)|AKIA|[0-9a-f]{24}"
 
@@ -87,20 +88,25 @@ def guess_cost(value: str) -> float:
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then kind. A costly
-    value inside another span is not listed again."""
+    value inside another span is not listed again. Values that end at the same
+    place are priced once, from the first credential word on: what is cheap as
+    a whole stays cheap without its first words."""
     found = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
     base = sorted((start, end) for _, start, end in found)
-    at = listed = 0
+    at = end = priced = 0
     for m in _CONTEXT.finditer(text):
-        start, end = m.span(1)
+        start = m.start(1)
+        if start >= end:
+            end = _VALUE_END.search(text, start).start()
         while at < len(base) and base[at][1] <= start:
             at += 1
         covered = any(s <= start and end <= e for s, e in base[at:at + 3])
-        if not covered and end > listed and guess_cost(m[1]) >= LEAST_GUESSES:
-            found.append(("guess", start, end))
-            listed = end
+        if not covered and end > priced:
+            priced = end
+            if guess_cost(text[start:end]) >= LEAST_GUESSES:
+                found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import re
+import time
 
 import pytest
 
@@ -60,6 +61,13 @@ def test_values_after_two_credential_words_and_long_letter_runs():
     assert kinds("login credentials: authentication required") == []
 
 
+def test_long_runs_of_credential_words_take_linear_time():
+    begin = time.process_time()
+    assert secrets.secret_spans("token" * 100_000) == [("guess", 5, 500_000)]  # ten powers of ten for so many repeats
+    assert secrets.secret_spans("token" * 1_000) == []
+    assert time.process_time() - begin < 20
+
+
 @pytest.mark.parametrize("value", ["Summer2019!", "abcabcabcabc", "qwerty123", "x9$Kp2", "letmein", "p4ssw0rd7Zq"])
 def test_cost_is_the_least_over_all_segmentations(value):
     segments = {(s, e): c for e, row in secrets._segments(value).items() for s, c in sorted(row, reverse=True)}
