@@ -25,8 +25,10 @@ that share a group.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -125,8 +127,8 @@ def _open_groups(table: pa.Table) -> pa.Table:
     set and the smallest of its group. Such stars join up in few passes,
     where the links themselves can form long chains.
 
-    ``union`` is the token-group matrix: a row for each subgroup of linked
-    sets, a column for each shingle of the chunk.
+    ``union`` is the token-group matrix, kept sparse: the shingles of each
+    subgroup of linked sets; ``holders`` are the subgroups of each shingle.
     """
     sets = {}
     for _, block in _shingle_sets(table.column("text")):
@@ -135,35 +137,36 @@ def _open_groups(table: pa.Table) -> pa.Table:
                 sets.setdefault(_digest(s), s)
     names = sorted(sets, key=lambda k: (len(sets[k]), k))
     members: list[list[int]] = []
-    if len(names) > 1:
-        columns = np.unique(np.concatenate([sets[k] for k in names]))
-        places = [np.searchsorted(columns, sets[k]) for k in names]
-        union = np.zeros((4, len(columns)), bool)
-        mark = np.zeros(len(columns), bool)
-        for i, place in enumerate(places):
-            bound = union[:len(members), place].sum(axis=1)
-            mark[place] = True
-            joined = []
-            for g in np.flatnonzero(100 * bound >= SIMILAR_PERCENT * len(place)):
-                for other in reversed(members[g]):
-                    shared = int(np.count_nonzero(mark[places[other]]))
-                    if 100 * shared >= SIMILAR_PERCENT * (len(place) + len(places[other]) - shared):
-                        joined.append(int(g))
-                        break
-            mark[place] = False
-            if joined:
-                home = joined[0]
-                for g in joined[1:]:
-                    members[home] += members[g]
-                    union[home] |= union[g]
-                    members[g], union[g] = [], False
-            else:
-                home = len(members)
-                members.append([])
-                if home == len(union):
-                    union = np.vstack([union, np.zeros_like(union)])
-            members[home].append(i)
-            union[home, place] = True
+    union: list[set[int]] = []
+    holders: defaultdict[int, list[int]] = defaultdict(list)
+
+    def hold(group: int, shingles: set[int]) -> None:
+        for shingle in shingles - union[group]:
+            holders[shingle].append(group)
+        union[group] |= shingles
+
+    for i, name in enumerate(names):
+        own = set(sets[name].tolist())
+        bound = Counter(chain.from_iterable(holders[s] for s in own if s in holders))
+        joined = []
+        for g in sorted(g for g, n in bound.items() if 100 * n >= SIMILAR_PERCENT * len(own)):
+            for other in reversed(members[g]):
+                shared = len(np.intersect1d(sets[name], sets[names[other]], assume_unique=True))
+                if 100 * shared >= SIMILAR_PERCENT * (len(own) + len(sets[names[other]]) - shared):
+                    joined.append(g)
+                    break
+        if joined:
+            home = joined[0]
+            for g in joined[1:]:
+                members[home] += members[g]
+                hold(home, union[g])
+                members[g], union[g] = [], set()
+        else:
+            home = len(members)
+            members.append([])
+            union.append(set())
+        members[home].append(i)
+        hold(home, own)
     links = []
     for group in filter(None, members):
         low, *others = sorted(names[i] for i in group)
