@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.storage import stored
+from tally.llm.workers import kept_by_worker
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 50_000
@@ -62,6 +62,8 @@ class WordTokenizer:
         if not stem[-1:].isalpha() or max(stem) > "\u017f":
             return self._encode_new(word)
         lower, ending = stem.lower(), word[len(stem):]
+        if len(lower) != len(stem):  # a capital that becomes a letter and an accent, which joins the punctuation
+            return self._encode_new(word)
         for part in (lower, ending):
             if part not in self._known:
                 self._known[part] = self._before.get(part) or self._encode_new(part)
@@ -71,7 +73,7 @@ class WordTokenizer:
         return array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 

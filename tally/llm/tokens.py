@@ -12,11 +12,12 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tally.llm.workers import kept_by_worker
+
 #: Words whose counts a worker remembers, at most.
 REMEMBERED_WORDS = 1_000_000
 _WORD_START = "▁"
@@ -71,7 +72,6 @@ class UnigramCounter:
         return [(len(row), sum([known[w] for w in row])) for row in rows]
 
 
-@lru_cache(maxsize=1)
 def load_pieces(path: str) -> dict[str, float]:
     """Pieces of a SentencePiece vocabulary. Where the file orders pieces by
     merges instead of giving probabilities, they follow Zipf's law of ranks."""
@@ -85,7 +85,7 @@ def load_pieces(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): model.get_score(i) for i in ordered}
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _counter(path: str) -> UnigramCounter:
     return UnigramCounter(load_pieces(path))
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.arrays import WHITE_SPACE, Words, constants, span_hashes, text_blocks
+from tally.llm.workers import kept_by_worker
 
 #: Labelled texts that a model is fitted on, at most.
 TRAINING_TEXTS = 6000
@@ -70,7 +70,7 @@ def _spaced(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
     return out, owner
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _landmark_table(landmarks: tuple[str, ...]) -> np.ndarray:
     """Weight of each subsequence number in each landmark, of unit length."""
     table = np.zeros((32 ** 3, len(landmarks)), np.float32)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -16,6 +17,12 @@ from tokenizers import Tokenizer
 from tally.llm import packing
 
 
+@lru_cache
+def _tokenizers():
+    path = packing.default_tokenizer()
+    return Tokenizer.from_file(path), packing.WordTokenizer(path)
+
+
 def test_ids_and_sequences(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
@@ -50,6 +57,14 @@ def test_known_words_are_forgotten_safely(monkeypatch):
     assert tokenizer.encode(["one two three", "four"]) == first
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aZİßÅŉŀ\u0301.,!?'-1 \nΣǅ"), max_size=12), max_size=4))
+def test_any_text_gets_the_ids_of_the_tokenizer(texts):
+    plain, own = _tokenizers()
+    want = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts + ["TAKSİ."]]
+    assert own.encode(texts + ["TAKSİ."]) == want
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 40), max_size=60))
 def test_best_fit_equals_a_scan_of_all_sequences(lengths):
