@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.chunks import remove_repeated_chunks
 from tally.llm.contamination import benchmark_matches
+from tally.llm.lines import drop_repeated_lines
 from tally.llm.packing import default_tokenizer, pack_documents
 from tally.llm.repeats import remove_repeats
 from tally.llm.secrets import find_secrets
@@ -92,3 +93,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of words and unigram tokens of every document."""
     return count_tokens(_table(spark, folder, "documents"), default_vocabulary())
+
+
+#: What repeated_lines_dropped returns, over a view named documents.
+REPEATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, place, line,
+           translate(trim(line, E' \t\n\x0b\f\r'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(string_split(coalesce(text, ''), chr(10))) AS line,
+                 generate_subscripts(string_split(coalesce(text, ''), chr(10)), 1) AS place
+          FROM documents)
+), repeated AS (
+    SELECT key, max(doc_id) AS last FROM lines WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+), marked AS (
+    SELECT doc_id, place, line, last IS NOT NULL AND last != doc_id AS dropped FROM lines LEFT JOIN repeated USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM marked GROUP BY doc_id
+"""
+
+
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long lines that many documents hold."""
+    return drop_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
