@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.alignment import align_tokenizers, default_tokenizers
 from tally.llm.chunks import remove_repeated_chunks
 from tally.llm.contamination import benchmark_matches
 from tally.llm.lines import drop_repeated_lines
@@ -118,3 +119,8 @@ def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the long lines that many documents hold."""
     return drop_repeated_lines(_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of every document align between two vocabularies."""
+    return align_tokenizers(_table(spark, folder, "documents"), *default_tokenizers())
