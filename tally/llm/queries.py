@@ -17,6 +17,7 @@ from tally.llm.packing import default_tokenizer, pack_documents
 from tally.llm.repeats import remove_repeats
 from tally.llm.secrets import find_secrets
 from tally.llm.similar import similar_documents
+from tally.llm.spelling import spelling_forms, word_counts
 from tally.llm.tokens import count_tokens, default_vocabulary
 from tally.llm.topk import top_vectors
 from tally.llm.toxicity import fit_toxicity, held_out, score_toxicity
@@ -124,3 +125,9 @@ def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of every document align between two vocabularies."""
     return align_tokenizers(_table(spark, folder, "documents"), *default_tokenizers())
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every frequent word of the documents, after one
+    occurrence in 199 lost a letter."""
+    return spelling_forms(word_counts(_table(spark, folder, "documents"), noise=199))
