@@ -281,13 +281,6 @@ def _known_in_order() -> Column:
     return F.array_sort(F.collect_list(known)).alias("_known")
 
 
-def known_likelihoods(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """``doc_key, id, label, known`` for every document: its known tokens'
-    likelihoods in text order. The list is bounded by the document."""
-    rows = all_token_likelihoods(docs, model, with_position=True)
-    return _per_document(rows, [], _known_in_order()).withColumnRenamed("_known", "known")
-
-
 def predict_swapped(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """``doc_key, id, label, prediction`` under the table-function rule.
 

@@ -1,33 +1,81 @@
-"""Python table functions callable from SQL: training and scoring with the
-alpha tokenizer, row by row, as a SQL user would call them.
-
-``nb_train_partial(TABLE(t))`` takes rows with ``label`` and ``text``, or with
-one variant column whose objects hold both. It runs once per input partition. It keeps a
-word -> (negative, positive) count dictionary for the rows it has seen,
-emits it as partial counts when it grows past ``FLUSH_WORDS`` entries and at
-the end of the partition; a ``GROUP BY word`` in SQL merges the partials.
-The result therefore does not depend on how rows are split among tasks, and
-no instance ever has to see the whole table.
-
-``nb_predict(TABLE(t))`` scores one document per row with the table-function
-rule (running products in token order, priors applied crosswise). The rows
-carry the likelihoods of their own tokens, joined beforehand, so no worker
-holds the model and its size doesn't matter.
-
-This module imports only the standard library and PySpark and is pickled by
-value, so workers do not need the package installed.
+"""The classifier for SQL users: table functions over reviews, and the
+statements that train a model and score reviews with it.
+
+Reviews are rows with ``label`` and ``text``, or rows of one variant object
+that holds both. Two table functions read them in Arrow batches, with the alpha
+tokenizer:
+
+- ``review_word_counts(TABLE(reviews))``: words with their numbers in negative
+  and positive reviews. Each batch gives partial counts, which the statement
+  adds up, so nothing depends on how rows are split among tasks.
+- ``review_words(TABLE(reviews))``: the reviews of class 0 and 4, each as one row
+  with its text and one row for every word.
+
+``TRAIN_STATEMENT`` returns a complete six-column model and ``SCORE_STATEMENT``
+scores reviews with a stored one; both take table names as parameters:
+
+    register_functions(spark)
+    spark.sql(TRAIN_STATEMENT, {"reviews": "train_values"}).write.saveAsTable("model")
+    spark.sql(SCORE_STATEMENT, {"reviews": "new_values", "model": "model"})
+
+Likelihoods are kept at or above the session variable ``probability_floor``,
+which ``SET VARIABLE probability_floor = 1e-9`` changes.
+
+This module imports only the standard library, PyArrow and PySpark and is
+pickled by value, so workers do not need the package installed.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf
 from pyspark.sql.types import VariantVal
 
-FLUSH_WORDS = 200_000
 POLAR_LABELS = (0, 4)
+#: Words that a task holds before handing them on, about.
+OUTPUT_ROWS = 100_000
+
+TRAIN_STATEMENT = """
+WITH counts AS (
+    SELECT word, sum(used_negative) AS used_negative, sum(used_positive) AS used_positive
+    FROM review_word_counts(TABLE(SELECT * FROM IDENTIFIER(:reviews))) GROUP BY word
+), totals AS (
+    SELECT sum(used_negative) AS negative_count, sum(used_positive) AS positive_count, count(*) AS vocabulary FROM counts
+)
+SELECT word,
+       greatest((used_negative + 1) / CAST(negative_count + vocabulary AS DOUBLE), probability_floor) AS prob_negative,
+       greatest((used_positive + 1) / CAST(positive_count + vocabulary AS DOUBLE), probability_floor) AS prob_positive,
+       negative_count, positive_count, negative_count + positive_count AS total_count
+FROM counts CROSS JOIN totals  -- one row of totals
+"""
+
+# A review's own row carries a word that no model has (words hold no spaces), so
+# that it stays with its words through the join, and no task gets all texts.
+SCORE_STATEMENT = """
+WITH known AS (
+    SELECT document, max(text) AS text, max(label) AS label,
+           array_sort(collect_list(CASE WHEN prob_negative IS NOT NULL THEN struct(position, prob_negative, prob_positive) END)) AS words
+    FROM review_words(TABLE(SELECT * FROM IDENTIFIER(:reviews))) LEFT JOIN IDENTIFIER(:model) USING (word)
+    GROUP BY document
+), prior AS (
+    SELECT any_value(negative_count) / CAST(any_value(total_count) AS DOUBLE) AS negative,
+           any_value(positive_count) / CAST(any_value(total_count) AS DOUBLE) AS positive
+    FROM IDENTIFIER(:model)
+)
+SELECT text, label,
+       CASE WHEN negative * aggregate(words, 1D, (product, w) -> product * w.prob_positive)
+               < positive * aggregate(words, 1D, (product, w) -> product * w.prob_negative) THEN 0
+            WHEN negative IS NOT NULL THEN 4 END AS predicted_label
+FROM known CROSS JOIN prior  -- one row of priors
+"""
 
 # Characters the alpha rule deletes after lowercasing: all but a-z and
 # whitespace (Python's definition of whitespace for text).
@@ -42,59 +90,65 @@ def alpha_tokens(text: str | None) -> list[str]:
     return [t for t in _NON_ALPHA.sub("", text.lower()).split(" ") if t]
 
 
-@udtf(returnType="word: string, used_negative: bigint, used_positive: bigint")
-class TrainPartial:
-    """Partial per-word class counts of the rows one instance sees."""
+def _polar_reviews(batch: pa.RecordBatch) -> Iterator[tuple[int, str | None]]:
+    """(label, text) of the reviews of class 0 and 4 in a batch."""
+    if batch.num_columns == 1 and pa.types.is_struct(batch.schema.types[0]):
+        rows = (VariantVal(v["value"], v["metadata"]).toPython() if v else {} for v in batch.column(0).to_pylist())
+        found = ((row.get("label"), row.get("text")) for row in rows if isinstance(row, dict))
+    else:
+        found = zip(batch.column("label").to_pylist(), batch.column("text").to_pylist())
+    return ((label, text) for label, text in found if label in POLAR_LABELS)
+
+
+@arrow_udtf(returnType="word: string, used_negative: bigint, used_positive: bigint")
+class ReviewWordCounts:
+    """Per-word class counts of each batch."""
+
+    def eval(self, batch):
+        counts = {label: Counter() for label in POLAR_LABELS}
+        for label, text in _polar_reviews(batch):
+            counts[label].update(alpha_tokens(text))
+        negative, positive = counts.values()
+        words = list(negative | positive)
+        yield pa.table({"word": pa.array(words, pa.string()), "used_negative": pa.array([negative[w] for w in words], pa.int64()),
+                        "used_positive": pa.array([positive[w] for w in words], pa.int64())})
+
+
+@arrow_udtf(returnType="document: bigint, text: string, label: int, position: int, word: string")
+class ReviewWords:
+    """Every polar review as a row of its lowercased text and label, followed
+    by its words in order. Documents are numbered within the task."""
 
     def __init__(self):
-        self.counts: dict[str, list[int]] = {}
-
-    def _flush(self):
-        for word, (neg, pos) in self.counts.items():
-            yield word, neg, pos
-        self.counts = {}
-
-    def eval(self, row):
-        if len(row) == 1 and isinstance(row[0], VariantVal):
-            row = {"label": None, "text": None} | row[0].toPython()
-        label = row["label"]
-        if label not in POLAR_LABELS:
-            return
-        slot = 0 if label == POLAR_LABELS[0] else 1
-        for word in alpha_tokens(row["text"]):
-            entry = self.counts.get(word)
-            if entry is None:
-                entry = self.counts[word] = [0, 0]
-            entry[slot] += 1
-        if len(self.counts) >= FLUSH_WORDS:
-            yield from self._flush()
-
-    def terminate(self):
-        yield from self._flush()
-
-
-@udtf(returnType="text: string, label: int, predicted_label: int")
-class Predict:
-    """Score documents whose known tokens' likelihoods are in text order."""
-
-    def eval(self, row):
-        prior_neg, prior_pos = row["prior_negative"], row["prior_positive"]
-        predicted = None
-        if prior_neg is not None and prior_pos is not None:
-            l_neg = l_pos = 1.0
-            for p_neg, p_pos in zip(row["negative"], row["positive"]):
-                l_neg *= p_neg
-                l_pos *= p_pos
-            predicted = POLAR_LABELS[0] if prior_neg * l_pos < prior_pos * l_neg else POLAR_LABELS[1]
-        text = row["text"]
-        yield (text.lower() if text is not None else None), row["label"], predicted
-
-
-def register_functions(spark: SparkSession, train_name: str = "nb_train_partial",
-                       predict_name: str = "nb_predict") -> None:
-    """Register both table functions for SQL callers."""
-    from pyspark import cloudpickle
-    import sys
+        self.document = None
+
+    def eval(self, batch):
+        if self.document is None:
+            self.document = TaskContext.get().partitionId() << 33
+        rows = []
+        for label, text in _polar_reviews(batch):
+            self.document += 1
+            rows.append((self.document, None if text is None else text.lower(), label, None, f" {self.document}"))
+            rows += [(self.document, None, None, i, word) for i, word in enumerate(alpha_tokens(text))]
+            if len(rows) >= OUTPUT_ROWS:
+                yield self._table(rows)
+                rows = []
+        yield self._table(rows)
+
+    @staticmethod
+    def _table(rows):
+        kinds = dict(document=pa.int64(), text=pa.string(), label=pa.int32(), position=pa.int32(), word=pa.string())
+        columns = list(zip(*rows)) or [()] * len(kinds)
+        return pa.table({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns)})
+
+
+def register_functions(spark: SparkSession, probability_floor: float = 1e-322) -> None:
+    """Register both table functions for SQL callers, and declare the variable
+    ``probability_floor`` unless the session has it."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.udtf.register(train_name, TrainPartial)
-    spark.udtf.register(predict_name, Predict)
+    spark.udtf.register("review_word_counts", ReviewWordCounts)
+    spark.udtf.register("review_words", ReviewWords)
+    try:
+        spark.sql("SELECT session.probability_floor")
+    except AnalysisException:
+        spark.sql(f"DECLARE VARIABLE probability_floor DOUBLE DEFAULT DOUBLE('{probability_floor!r}')")

@@ -159,6 +159,33 @@ def model_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return run_model_csv_roundtrip(spark, folder, fresh_location(spark, "model_csv_roundtrip") + "/model_csv")
 
 
+def checked_model_csv(model: DataFrame, path: str) -> DataFrame:
+    """The rows of the model file at ``path``; fails unless it is one data file
+    that holds exactly the rows of ``model``."""
+    spark = model.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    data = [f.getPath().getName() for f in files if f.getPath().getName()[0] not in "_."]
+    if len(data) != 1:
+        raise ValueError(f"{path} holds {len(data)} data files instead of one")
+    back = read_model_csv(spark, path)
+    if not (back.exceptAll(model).isEmpty() and model.exceptAll(back).isEmpty()):
+        raise ValueError(f"the rows in {path} differ from the model")
+    return back
+
+
+def run_model_csv_single_file(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Export the alpha-rule model to ``path`` as one headerless ``;`` file,
+    replacing an earlier export, check it and read it back."""
+    model = _train(spark, folder, "alpha").table(floor=bayes.PROBABILITY_FLOOR)
+    write_model_csv(model, path, single_file=True)
+    return checked_model_csv(model, path)
+
+
+def model_csv_single_file(spark: SparkSession, folder: str) -> DataFrame:
+    return run_model_csv_single_file(spark, folder, fresh_location(spark, "model-single-csv"))
+
+
 # ------------------------------------------------------------------ DuckDB
 # DuckDB statements for the classifier jobs over the same tables.
 

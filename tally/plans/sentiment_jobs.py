@@ -5,10 +5,10 @@ data set) and an output location for the tables it stores.
   back, as a warehouse pipeline of ``CREATE TABLE ... AS`` statements would.
   Storing a step also ends its lineage, so a lost executor never sends the
   job back to tokenizing.
-- Table-function style: a SQL-callable Python table function trains with
-  the alpha tokenizer, the model is stored and exported as a ``;`` file,
-  and a second table function scores with the exported file shipped to
-  every worker.
+- Table-function style: one SQL statement over a Python table function trains
+  with the alpha tokenizer, the model is stored and exported as a ``;`` file,
+  and a second statement scores with that file. Reviews may be typed rows or
+  variant objects.
 - Default: word counts and one totals row are stored as the model, and
   every kept held-out review is scored with log scores.
 
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from tally.operators import bayes, corpus
 from tally.plans import classifier as _c
 from tally.plans.corpus_queries import alpha_tokens_sql, word_tokens_sql
-from tally.operators.udtf import register_functions
+from tally.operators.udtf import SCORE_STATEMENT, TRAIN_STATEMENT, register_functions
 from tally.session import fresh_location, spread_input
 from tally.sources.model_csv import read_model_csv, write_model_csv
 from tally.sources.store import TableStore
 from tally.sources.tables import read_reviews
+from tally.sources.variant import to_variant_rows
 
 def _view(df: DataFrame, prefix: str) -> str:
     name = f"{prefix}_{uuid.uuid4().hex[:10]}"
@@ -102,15 +103,10 @@ def sql_sentiment_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_with_table_function(spark: SparkSession, reviews: DataFrame) -> DataFrame:
-    """Alpha-rule model from raw review rows through the SQL table function
-    ``nb_train_partial``; its per-partition partial counts are merged with a
-    SQL ``GROUP BY``. Returns the six-column model, clamped at 1e-322."""
+    """The complete six-column alpha-rule model of reviews, typed rows or
+    variant objects, from one SQL statement over a table function."""
     register_functions(spark)
-    view = _view(spread_input(reviews.select("label", "text")), "train_rows")
-    counts = spark.sql(
-        "SELECT word, SUM(used_negative) AS used_negative, SUM(used_positive) AS used_positive "
-        f"FROM nb_train_partial(TABLE({view})) GROUP BY word")
-    return bayes.model_from_counts(bayes.store_counts(counts), "alpha").table(floor=bayes.PROBABILITY_FLOOR)
+    return spark.sql(TRAIN_STATEMENT, {"reviews": _view(spread_input(reviews), "train_rows")})
 
 
 def run_udtf_sentiment_train(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, str]:
@@ -118,7 +114,7 @@ def run_udtf_sentiment_train(spark: SparkSession, folder: str, output: str) -> t
     as a headerless ``;`` file. Returns the stored model and the file's
     path."""
     store = TableStore(spark, output)
-    model = store.write(train_with_table_function(spark, read_reviews(spark, folder, "review_train")), "model")
+    model = store.write(train_with_table_function(spark, read_reviews(spark, folder, "review_train").select("label", "text")), "model")
     path = f"{output}/model-{uuid.uuid4().hex[:10]}.csv"
     write_model_csv(model, path)
     return model, path
@@ -128,22 +124,12 @@ def udtf_sentiment_train(spark: SparkSession, folder: str) -> DataFrame:
     return run_udtf_sentiment_train(spark, folder, fresh_location(spark, "udtf_sentiment_train"))[0]
 
 
-def predict_with_table_function(spark: SparkSession, reviews: DataFrame, model_path: str) -> DataFrame:
-    """Score kept rows of ``reviews`` with the exported model at
-    ``model_path``: ``text`` (lowercased), ``label``, ``predicted_label``.
-
-    Only keys, positions and words meet the model. Each document's
-    likelihoods are gathered in text order, its text is attached once, and
-    the SQL table function ``nb_predict`` applies the rule."""
-    model = bayes.model_from_table(read_model_csv(spark, model_path), "alpha")
-    known = bayes.known_likelihoods(corpus.documents(reviews, "alpha", keep=()), model)
-    texts = corpus.documents(reviews, "alpha", keep=("text",)).select("doc_key", "text")
-    prior_negative, prior_positive = model.prior_columns()
-    rows = known.join(texts, "doc_key").select(
-        "text", "label", F.col("known.prob_negative").alias("negative"), F.col("known.prob_positive").alias("positive"),
-        prior_negative.alias("prior_negative"), prior_positive.alias("prior_positive"))
+def predict_with_table_function(spark: SparkSession, reviews: DataFrame, model: DataFrame) -> DataFrame:
+    """Score the kept rows of ``reviews``, typed rows or variant objects, with a
+    stored six-column model: ``text`` (lowercased), ``label``,
+    ``predicted_label``, from one SQL statement over a table function."""
     register_functions(spark)
-    return spark.sql(f"SELECT text, label, predicted_label FROM nb_predict(TABLE({_view(rows, 'score_rows')}))")
+    return spark.sql(SCORE_STATEMENT, {"reviews": _view(reviews, "score_rows"), "model": _view(model, "model")})
 
 
 def run_udtf_sentiment_predict(spark: SparkSession, folder: str, output: str,
@@ -152,7 +138,8 @@ def run_udtf_sentiment_predict(spark: SparkSession, folder: str, output: str,
     ``model_path`` and store the predictions; without a file, train and
     export first (under ``output/train``)."""
     path = model_path or run_udtf_sentiment_train(spark, folder, f"{output}/train")[1]
-    preds = predict_with_table_function(spark, read_reviews(spark, folder, "review_test"), path)
+    reviews = read_reviews(spark, folder, "review_test").select("label", "text")
+    preds = predict_with_table_function(spark, reviews, read_model_csv(spark, path))
     return TableStore(spark, output).write(preds, "predictions")
 
 
@@ -171,6 +158,25 @@ def udtf_sentiment_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return run_udtf_sentiment_accuracy(spark, folder, fresh_location(spark, "udtf_sentiment_accuracy"))
 
 
+def run_variant_sentiment(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Train and score from SQL over tables of one variant object a row.
+
+    Both review tables are stored as such objects first. One statement trains
+    the model, a second one scores the held-out reviews; the model, the
+    predictions (returned) and the accuracy are stored."""
+    store = TableStore(spark, output)
+    values = {name: store.write(to_variant_rows(read_reviews(spark, folder, name)), f"{name}_values")
+              for name in ("review_train", "review_test")}
+    model = store.write(train_with_table_function(spark, values["review_train"]), "model")
+    preds = store.write(predict_with_table_function(spark, values["review_test"], model), "predictions")
+    store.write(bayes.accuracy(preds, prediction="predicted_label"), "accuracy")
+    return preds
+
+
+def variant_sentiment_run(spark: SparkSession, folder: str) -> DataFrame:
+    return run_variant_sentiment(spark, folder, fresh_location(spark, "variant_sentiment_run"))
+
+
 # ---------------------------------------------------------------- default
 
 

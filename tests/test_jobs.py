@@ -21,6 +21,8 @@ CASES = [
     (sj.udtf_sentiment_train, sj.UDTF_SENTIMENT_TRAIN_SQL),
     (sj.udtf_sentiment_predict, sj.UDTF_SENTIMENT_PREDICT_SQL),
     (sj.udtf_sentiment_accuracy, sj.UDTF_SENTIMENT_ACCURACY_SQL),
+    (sj.variant_sentiment_run, sj.UDTF_SENTIMENT_PREDICT_SQL),
+    (classifier.model_csv_single_file, sj.UDTF_SENTIMENT_TRAIN_SQL),
     (sj.sentiment_log_run, sj.SENTIMENT_LOG_RUN_SQL),
 ]
 
@@ -56,7 +58,7 @@ def test_table_function_scores_equal_dataframe_rule(spark, scratch_dir):
     path = os.path.join(scratch_dir, "shipped-model.csv")
     write_model_csv(model, path)
     test = read_reviews(spark, folder, "review_test")
-    scored = sj.predict_with_table_function(spark, test, path)
+    scored = sj.predict_with_table_function(spark, test, read_model_csv(spark, path))
     docs = corpus.documents(test, "alpha", keep=("text",))
     rule = bayes.predict_swapped(docs, bayes.fit(read_reviews(spark, folder), "alpha")).select(
         F.lower("text").alias("text"), "label", "prediction")
@@ -96,11 +98,31 @@ def test_table_function_trains_on_variant_rows(spark):
     rows = spark.createDataFrame([(0, "Bad bad"), (4, "good"), (2, "fine"), (None, "x"), (4, None)], "label int, text string")
     to_variant_rows(rows).createOrReplaceTempView("variant_rows")
     register_functions(spark)
-    got = spark.sql("SELECT word, SUM(used_negative) AS n, SUM(used_positive) AS p "
-                    "FROM nb_train_partial(TABLE(variant_rows)) GROUP BY word")
+    got = spark.sql("SELECT word, sum(used_negative) AS n, sum(used_positive) AS p "
+                    "FROM review_word_counts(TABLE(variant_rows)) GROUP BY word")
     assert sorted(map(tuple, got.collect())) == [("bad", 2, 0), ("good", 0, 1)]
 
 
+def test_sql_users_set_the_probability_floor(spark):
+    rows = spark.createDataFrame([(0, "bad bad bad"), (4, "good")], "label int, text string")
+    sj.train_with_table_function(spark, rows)
+    spark.sql("SET VARIABLE probability_floor = 0.5")
+    model = {r.word: (r.prob_negative, r.prob_positive) for r in sj.train_with_table_function(spark, rows).collect()}
+    spark.sql("SET VARIABLE probability_floor = DEFAULT")
+    assert model == {"bad": (4 / 5, 0.5), "good": (0.5, 2 / 3)}
+
+
+def test_single_file_export_fails_on_another_number_of_files(spark, scratch_dir):
+    model = bayes.fit(read_reviews(spark, odd_dir()), "alpha").table()
+    path = f"{scratch_dir}/one-file.csv"
+    write_model_csv(model.repartition(5), path)
+    with pytest.raises(ValueError, match="data files"):
+        classifier.checked_model_csv(model, path)
+    assert classifier.run_model_csv_single_file(spark, odd_dir(), path).count() == model.count()
+    with pytest.raises(ValueError, match="differ"):
+        classifier.checked_model_csv(model.limit(3), path)
+
+
 def test_duplicate_texts_of_made_up_rows(spark, scratch_dir):
     rows = [(1, 1, 0, "a"), (2, 1, 4, "a"), (3, 1, None, "b"), (3, 1, 4, "b"), (4, 1, None, ""), (5, 1, None, ""), (6, 1, 0, None), (7, 1, 0, None)]
     folder = f"{scratch_dir}/duplicates"
