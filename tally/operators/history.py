@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.ranking import exact_percentiles
+from tally.operators.ranking import exact_percentiles, running_sums
+from tally.session import cut_lineage
 
 BENCH_USER = "BENCH_SVC"
 BENCH_DATABASE = "BENCH_DB"
@@ -59,6 +60,39 @@ def successful_runs(history: DataFrame, tags: DataFrame, user: str = BENCH_USER)
             .orderBy(F.col("start_time").desc(), F.col("query_id")))
 
 
+def contended_runs(history: DataFrame, tags: DataFrame, user: str = BENCH_USER) -> DataFrame:
+    """How many other queries ran on a successful tagged run's warehouse
+    meanwhile: ``query_id, suite, warehouse_name, elapsed_milli,
+    other_queries``.
+
+    Two queries overlap if each starts before the other ends; a query without
+    an end runs until it was fetched. Those that overlap a run are the ones that
+    start before its end, without the ones that end by its start. Both numbers
+    are read off running counts of all starts and ends in time order, so no
+    pairs are formed and a busy warehouse spreads over many tasks."""
+    latest = cut_lineage(latest_snapshots(history, [
+        "warehouse_name", "start_time", "end_time", "fetched_at", "total_elapsed_time", "execution_status", "user_name"])
+        .withColumn("end_time", F.greatest("start_time", F.coalesce("end_time", "fetched_at"))))
+    runs = (latest.where((F.col("execution_status") == "SUCCESS") & (F.col("user_name") == user))
+            .join(tags.select("query_id", "suite").dropDuplicates(["query_id"]), "query_id"))
+    instant = F.col("start_time") == F.col("end_time")
+
+    def at(time: str, turn: Column, starts: int, ends: int) -> Column:
+        return F.struct(F.col(time).alias("time"), turn.alias("turn"), F.lit(starts).cast("long").alias("starts"), F.lit(ends).cast("long").alias("ends"))
+    # turns at equal times: ends of runs, starts and ends, starts of instant runs, instant queries' ends, starts of runs
+    events = latest.where("warehouse_name IS NOT NULL").select(
+        F.lit(None).cast("string").alias("query_id"), "warehouse_name",
+        F.inline(F.array(at("start_time", F.lit(1), 1, 0), at("end_time", F.when(instant, 3).otherwise(1), 0, 1))))
+    looks = runs.where("warehouse_name IS NOT NULL").select(
+        "query_id", "warehouse_name", F.inline(F.array(at("end_time", F.lit(0), 0, 0), at("start_time", F.when(instant, 2).otherwise(4), 0, 0))))
+    counted = running_sums(events.union(looks), ["warehouse_name"], ["time", "turn"], ["starts", "ends"]).where("query_id IS NOT NULL")
+    started, ended = (F.max(F.when(condition, F.col(c))) for condition, c in ((F.col("turn") == 0, "starts"), (F.col("turn") > 0, "ends")))
+    overlapping = counted.groupBy("query_id").agg((started - ended).alias("overlapping"))
+    return runs.join(overlapping, "query_id", "left").select(
+        "query_id", "suite", "warehouse_name", F.col("total_elapsed_time").alias("elapsed_milli"),
+        F.coalesce(F.col("overlapping") - F.when(instant, 0).otherwise(1), F.lit(0)).cast("long").alias("other_queries"))
+
+
 def tag_runs(history: DataFrame, tags: DataFrame, user: str = BENCH_USER) -> DataFrame:
     """Each successful tagged run with what produced it: ``query_id, suite,
     repetition, query_type, query_index, statement_no, schema_name,

@@ -68,3 +68,30 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
         hi_v = F.max(F.when(F.col("_pos") == hi, v))
         picks.append((lo_v + (hi_v - lo_v) * F.max(frac)).alias(name))
     return ranked.groupBy(*keys).agg(*picks)
+
+
+def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum over the rows of the
+    group up to this one in ``order``, itself included. Rows equal in ``order``
+    come one after the other in any order."""
+    keys = list(group)
+    dealt = cut_lineage(df.withColumn("_tiebreak", F.monotonically_increasing_id())
+                        .repartitionByRange(*[F.col(k).asc_nulls_first() for k in (*keys, *order)], "_tiebreak")
+                        .withColumn("_part", F.spark_partition_id()))
+    slices = dealt.groupBy("_part", *keys).agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("_part", *keys, *[F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}") for v in values])
+    so_far = Window.partitionBy("_part", *keys).orderBy(*order, "_tiebreak").rowsBetween(Window.unboundedPreceding, 0)
+    summed = dealt.withColumns({v: F.sum(v).over(so_far) for v in values}).drop("_tiebreak")
+    joined = summed.join(slices, [summed[k].eqNullSafe(slices[k]) for k in ("_part", *keys)])
+    return joined.select(*[(summed[c] + slices[f"_{c}"]).alias(c) if c in values else summed[c] for c in df.columns])
+
+
+def next_in_group(df: DataFrame, group: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: ``value`` of the next row of its group in ``order``,
+    null for the last one. ``order`` is unique within a group. Unlike a window,
+    this leaves no group to one task."""
+    placed = positions_in_group(df, group, order).drop("_n")
+    after = placed.select(*[F.col(k).alias(f"_{k}") for k in group], (F.col("_pos") - 1).alias("_before"), F.col(value).alias(name))
+    same = [placed[k].eqNullSafe(after[f"_{k}"]) for k in group]
+    return placed.join(after, [*same, placed["_pos"] == after["_before"]], "left").select(*[placed[c] for c in df.columns], name)

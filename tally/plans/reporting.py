@@ -53,6 +53,12 @@ def tag_runs(spark: SparkSession, folder: str, user: str = h.BENCH_USER) -> Data
     return _tagged(spark, folder, user)
 
 
+def contended_runs(spark: SparkSession, folder: str, user: str = h.BENCH_USER) -> DataFrame:
+    """Each successful tagged run with the number of other queries that ran on
+    its warehouse meanwhile."""
+    return h.contended_runs(_history(spark, folder), _tags(spark, folder), user)
+
+
 def phase_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Statement count and summed time per repetition and classifier phase."""
     return h.phase_totals(_tagged(spark, folder)).select(
@@ -196,6 +202,13 @@ SUCCESSFUL_RUNS_SQL = (f"WITH {LATEST_CTE} SELECT query_id, schema_name, warehou
                        "total_elapsed_time / 1000.0 AS time_elapsed_in_seconds, total_elapsed_time AS "
                        "total_elapsed_time_milli FROM latest WHERE execution_status = 'SUCCESS' AND user_name = "
                        "'BENCH_SVC' AND query_id IN (SELECT query_id FROM run_tags) ORDER BY start_time DESC, query_id")
+CONTENDED_RUNS_SQL = (
+    f"WITH {LATEST_CTE}, spans AS (SELECT query_id, warehouse_name, start_time AS s, greatest(start_time, "
+    "coalesce(end_time, fetched_at)) AS e FROM latest) SELECT l.query_id, any_value(t.suite) AS suite, "
+    "any_value(l.warehouse_name) AS warehouse_name, any_value(total_elapsed_time) AS elapsed_milli, count(DISTINCT o.query_id) AS other_queries "
+    "FROM latest l JOIN run_tags t USING (query_id) JOIN spans r USING (query_id) LEFT JOIN spans o ON o.warehouse_name = "
+    "r.warehouse_name AND o.query_id <> r.query_id AND o.s < r.e AND r.s < o.e "
+    "WHERE execution_status = 'SUCCESS' AND user_name = 'BENCH_SVC' GROUP BY l.query_id")
 TAG_RUNS_SQL = f"WITH {TAGGED_CTE} SELECT * FROM tagged"
 PHASE_TOTALS_SQL = (f"WITH {TAGGED_CTE} SELECT repetition, query_type, count(*) AS statements, "
                     "CAST(sum(elapsed_milli) AS BIGINT) AS elapsed_milli, sum(elapsed_milli) / 1000.0 AS "

@@ -11,6 +11,7 @@ CASES = [
     (r.failed_query_summary, r.FAILED_QUERY_SUMMARY_SQL),
     (r.successful_runs, r.SUCCESSFUL_RUNS_SQL),
     (r.tag_runs, r.TAG_RUNS_SQL),
+    (r.contended_runs, r.CONTENDED_RUNS_SQL),
     (r.phase_totals, r.PHASE_TOTALS_SQL),
     (r.phase_comparison, r.PHASE_COMPARISON_SQL),
     (r.phase_statement_means, r.PHASE_STATEMENT_MEANS_SQL),
@@ -70,3 +71,24 @@ def test_phase_log_file_gives_published_means(spark, scratch_dir):
     means = {r.phase: (round(r.sql_seconds, 3), round(r.udtf_seconds, 3))
              for r in hist.compare_implementations(rows).collect()}
     assert means == {"TRAIN": (15.494, 48.816), "PREDICT": (8.688, 5.822)}
+
+
+def test_contended_runs_equal_a_count_of_pairs(spark):
+    """Made-up queries with many equal times, instant ones and one hot warehouse."""
+    import datetime as dt
+    import random
+    from tally.operators import history as hist
+    from tally.sources.tables import HISTORY_SCHEMA
+    rnd = random.Random(5)
+    moment = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=n)
+    spans = [(f"q{i}", rnd.choice(["hot"] * 8 + ["cold", None]), s := rnd.randrange(60), s + rnd.choice([0, 0, 1, 5, 30])) for i in range(400)]
+    rows = [{f.name: None for f in HISTORY_SCHEMA} | dict(
+        query_id=q, warehouse_name=w, start_time=moment(s), end_time=None if i % 9 == 0 else moment(e), fetched_at=moment(e),
+        execution_status="RUNNING" if i % 9 == 0 else "SUCCESS", user_name="BENCH_SVC", total_elapsed_time=i)
+        for i, (q, w, s, e) in enumerate(spans)]
+    history = spark.createDataFrame([tuple(r[f.name] for f in HISTORY_SCHEMA) for r in rows + rows[:50]], HISTORY_SCHEMA).repartition(5)
+    tags = spark.createDataFrame([(q, "tpch") for q, *_ in spans[::2] + spans[:9]], "query_id string, suite string")
+    got = {x.query_id: x.other_queries for x in hist.contended_runs(history, tags).collect()}
+    want = {q: sum(w is not None and w == w2 and q != q2 and s2 < e and s < e2 for q2, w2, s2, e2 in spans)
+            for i, (q, w, s, e) in enumerate(spans) if (i % 2 == 0 or i < 9) and i % 9}
+    assert got == want
