@@ -17,6 +17,7 @@ from tally.plans import reporting as r
 from tally.sources.tables import FEED_SCHEMA
 from tally.streaming import feed_streams as fs
 from tally.streaming import history_streams as hs
+from tally.streaming import version_history as vh
 from conftest import duck, odd_dir, same_bag, sf_dir, sig_rows
 
 
@@ -62,6 +63,8 @@ FEED_CASES = [
      fj.REVIEW_FEED_PARSE_SQL),
     ("word_counts", lambda spark: lambda src, out: fs.run_review_feed_word_counts(spark, src, out, max_files=1),
      fj.REVIEW_FEED_WORD_COUNTS_SQL),
+    ("history", lambda spark: lambda src, out: vh.run_review_version_history(spark, src, out, max_files=1),
+     vh.REVIEW_VERSION_HISTORY_SQL),
     ("arrivals", lambda spark: lambda src, out: fs.run_feed_arrivals_hourly(spark, src, out, max_files=1),
      fj.FEED_ARRIVALS_HOURLY_SQL),
 ]
@@ -282,3 +285,15 @@ def test_compacted_tables_read_the_same(spark):
     _deliver(h_staged, h_live, 4)
     got = hs.run_query_history_latest(spark, h_live, h_out, max_files=1)
     assert same_bag(_rows(got), sig_rows(duck(folder).execute(r.QUERY_HISTORY_LATEST_SQL).fetchall()))
+
+
+def test_version_history_does_not_depend_on_the_order_of_arrival(spark):
+    folder = sf_dir("0.001")
+    staged = _split(os.path.join(folder, "review_feed.parquet"), 5)
+    for i, name in enumerate(sorted(os.listdir(staged), reverse=True)):
+        os.utime(os.path.join(staged, name), (1_700_000_000 + i, 1_700_000_000 + i))  # newest messages first
+    history = vh.run_review_version_history(spark, staged, tempfile.mkdtemp(prefix="run-out-", dir="/tmp"), max_files=1)
+    assert same_bag(_rows(history), sig_rows(duck(folder).execute(vh.REVIEW_VERSION_HISTORY_SQL).fetchall()))
+    last = history.agg(F.max("valid_from")).first()[0]
+    current = fj.latest_accepted(spark, folder).select("review_id", "seq")
+    assert same_bag(_rows(vh.reviews_as_of(history, last).select("review_id", "seq")), _rows(current))
