@@ -30,6 +30,7 @@ Three decision rules are offered; they differ on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +44,11 @@ PROBABILITY_FLOOR = 1e-322
 RULES = ("linear", "swapped", "log")
 
 
+def smoothed(used: Column, total: Column, vocabulary: Column, by: float = 1.0) -> Column:
+    """A word's likelihood from its count, with every count raised by ``by``."""
+    return (used + F.lit(by)) / (total + F.lit(by) * vocabulary)
+
+
 @dataclass
 class NaiveBayesModel:
     """Per-word class counts plus one row of totals.
@@ -50,11 +56,13 @@ class NaiveBayesModel:
     ``counts``: ``word, used_negative, used_positive``.
     ``totals``: one row ``negative_count, positive_count, total_count, vocabulary``.
     ``tokenizer``: the rule the model was trained with; scoring must use it too.
+    ``smoothing``: what every word's count is raised by (1 is Laplace's rule).
     """
 
     counts: DataFrame
     totals: DataFrame
     tokenizer: str = "word"
+    smoothing: float = 1.0
     _row: dict | None = field(default=None, repr=False, compare=False)
 
     def total_values(self) -> dict:
@@ -70,9 +78,8 @@ class NaiveBayesModel:
     def likelihoods(self, floor: float | None = None) -> DataFrame:
         """``word, prob_negative, prob_positive``; clamped below at ``floor``
         when one is given."""
-        vocab = self._total("vocabulary").cast("double")
-        neg = (F.col("used_negative") + 1) / (self._total("negative_count") + vocab)
-        pos = (F.col("used_positive") + 1) / (self._total("positive_count") + vocab)
+        neg = smoothed(F.col("used_negative"), self._total("negative_count"), self._total("vocabulary"), self.smoothing)
+        pos = smoothed(F.col("used_positive"), self._total("positive_count"), self._total("vocabulary"), self.smoothing)
         if floor is not None:
             neg, pos = F.greatest(neg, F.lit(floor)), F.greatest(pos, F.lit(floor))
         return self.counts.select("word", neg.alias("prob_negative"), pos.alias("prob_positive"))
@@ -250,19 +257,21 @@ def _per_document(rows: DataFrame, extra: list[str], *aggs: Column) -> DataFrame
     return rows.groupBy("doc_key", "id", "label").agg(*[F.any_value(c).alias(c) for c in extra], *aggs)
 
 
-def predict_log(docs: DataFrame, model: NaiveBayesModel) -> DataFrame:
+def predict_log(docs: DataFrame, model: NaiveBayesModel, count_known: bool = False) -> DataFrame:
     """``doc_key, id, label, prediction, score_negative, score_positive``
     under the log rule, every document kept. A document without a known
-    token scores its log priors only, so the larger prior wins."""
+    token scores its log priors only, so the larger prior wins.
+    ``count_known`` adds ``known_tokens``, how many of its tokens the model has."""
     prior_neg, prior_pos = model.prior_columns()
     extra = _extra_columns(docs)
     scored = _per_document(all_token_likelihoods(docs, model), extra,
                            F.sum(F.log("prob_negative")).alias("log_negative"),
-                           F.sum(F.log("prob_positive")).alias("log_positive"))
+                           F.sum(F.log("prob_positive")).alias("log_positive"),
+                           F.count("prob_negative").alias("known_tokens"))
     s_neg = _ln(prior_neg) + F.coalesce(F.col("log_negative"), F.lit(0.0))
     s_pos = _ln(prior_pos) + F.coalesce(F.col("log_positive"), F.lit(0.0))
     return (scored
-            .select("doc_key", "id", "label", *extra, s_neg.alias("score_negative"),
+            .select("doc_key", "id", "label", *extra, *(["known_tokens"] if count_known else []), s_neg.alias("score_negative"),
                     s_pos.alias("score_positive"))
             .withColumn("prediction",
                         F.when(F.col("score_negative") > F.col("score_positive"), F.lit(NEGATIVE))
@@ -362,15 +371,19 @@ def score_all_rules(docs: DataFrame, model: NaiveBayesModel,
                          log_rule.alias("log_rule"), "n_tokens", "known_tokens")
 
 
-def kfold_accuracy(reviews: DataFrame, folds: int = 5, tokenizer: str = "word") -> DataFrame:
-    """Cross-validated accuracy of the log rule: fold = ``review_id`` mod
-    ``folds``; each fold is scored by a model trained on the other folds.
+def cross_validate(reviews: DataFrame, folds: int = 5, tokenizer: str = "word",
+                   smoothings: Sequence[float] = (1.0,)) -> DataFrame:
+    """Cross-validation of the log rule: fold = ``review_id`` mod ``folds``; each
+    fold is scored by a model trained on the other folds. Returns ``fold,
+    smoothing, total_predictions, correct_predictions`` for every pair.
 
     All fold models come from one pass over the training tokens: per word,
     the count in each fold and in total are aggregated together, and a
     fold's model is the total minus that fold (``folds`` rows per word, a
     fixed multiple of the vocabulary). The per-fold totals table has
-    ``folds`` rows, so it is broadcast.
+    ``folds`` rows, so it is broadcast. All smoothing strengths share the
+    counts and the join: a word carries its log likelihoods under each, and
+    a document sums them side by side.
     """
     docs = documents(reviews, tokenizer).withColumn("fold", F.pmod(F.col("id"), F.lit(folds)).cast("int"))
     toks = docs.select("doc_key", "fold", "label", F.explode("tokens").alias("word"))
@@ -391,33 +404,36 @@ def kfold_accuracy(reviews: DataFrame, folds: int = 5, tokenizer: str = "word")
     fold_totals = fold_counts.groupBy("fold").agg(
         F.sum("used_negative").alias("n_neg"), F.sum("used_positive").alias("n_pos"),
         F.count(F.lit(1)).alias("vocab"))
-    fold_models = (fold_counts.join(F.broadcast(fold_totals), "fold")
-                   .select("fold", "word",
-                           F.log((F.col("used_negative") + 1) / (F.col("n_neg") + F.col("vocab"))).alias("ln_neg"),
-                           F.log((F.col("used_positive") + 1) / (F.col("n_pos") + F.col("vocab"))).alias("ln_pos")))
+    each = range(len(smoothings))
+    logs = [F.log(smoothed(F.col(used), F.col(total), F.col("vocab"), by)).alias(f"{name}{i}")
+            for i, by in enumerate(smoothings)
+            for name, used, total in (("neg", "used_negative", "n_neg"), ("pos", "used_positive", "n_pos"))]
+    fold_models = fold_counts.join(F.broadcast(fold_totals), "fold").select("fold", "word", *logs)
     every_doc = docs.select("doc_key", "fold", "label", F.explode_outer("tokens").alias("word"))
-    sums = (every_doc.join(fold_models, ["fold", "word"], "left")
-            .groupBy("doc_key", "fold", "label")
-            .agg(F.sum("ln_neg").alias("sum_neg"), F.sum("ln_pos").alias("sum_pos")))
+    sums = (every_doc.join(fold_models, ["fold", "word"], "left").groupBy("doc_key", "fold", "label")
+            .agg(*[F.sum(f"{name}{i}").alias(f"{name}{i}") for i in each for name in ("neg", "pos")]))
     priors = fold_totals.select(
         "fold",
         _ln(F.try_divide(F.col("n_neg").cast("double"), F.col("n_neg") + F.col("n_pos"))).alias("lp_neg"),
         _ln(F.try_divide(F.col("n_pos").cast("double"), F.col("n_neg") + F.col("n_pos"))).alias("lp_pos"))
     scored = sums.join(F.broadcast(priors), "fold", "left")
-    s_neg = F.col("lp_neg") + F.coalesce(F.col("sum_neg"), F.lit(0.0))
-    s_pos = F.col("lp_pos") + F.coalesce(F.col("sum_pos"), F.lit(0.0))
-    predicted = scored.select("fold", "label",
-                              F.when(s_neg > s_pos, F.lit(NEGATIVE))
-                              .when(s_neg.isNull() | s_pos.isNull(), F.lit(None).cast("int"))
-                              .otherwise(F.lit(POSITIVE)).alias("prediction"))
-    hits = (predicted.groupBy("fold")
-            .agg(F.count(F.lit(1)).alias("total_predictions"),
-                 F.count_if(F.col("prediction") == F.col("label")).alias("correct_predictions")))
+
+    def correct(i: int) -> Column:
+        s_neg = F.col("lp_neg") + F.coalesce(F.col(f"neg{i}"), F.lit(0.0))
+        s_pos = F.col("lp_pos") + F.coalesce(F.col(f"pos{i}"), F.lit(0.0))
+        return F.count_if(F.col("label") == F.when(s_neg > s_pos, F.lit(NEGATIVE)).when(s_neg <= s_pos, F.lit(POSITIVE)))
+    hits = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("total_predictions"), *[correct(i).alias(f"correct{i}") for i in each])
     every_fold = docs.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
-    return (every_fold.join(hits, "fold", "left").na.fill(0)
-            .select("fold", "total_predictions", "correct_predictions",
-                    F.try_divide(F.col("correct_predictions") * 100.0, F.col("total_predictions"))
-                    .alias("accuracy_percentage")))
+    return every_fold.join(hits, "fold", "left").na.fill(0).select("fold", "total_predictions", F.inline(F.array(*[
+        F.struct(F.lit(float(by)).alias("smoothing"), F.col(f"correct{i}").alias("correct_predictions"))
+        for i, by in enumerate(smoothings)])))
+
+
+def kfold_accuracy(reviews: DataFrame, folds: int = 5, tokenizer: str = "word") -> DataFrame:
+    """Cross-validated accuracy of the log rule, a row per fold."""
+    return cross_validate(reviews, folds, tokenizer).select(
+        "fold", "total_predictions", "correct_predictions",
+        F.try_divide(F.col("correct_predictions") * 100.0, F.col("total_predictions")).alias("accuracy_percentage"))
 
 
 def top_words(model: NaiveBayesModel, k: int = 20) -> DataFrame:

@@ -79,7 +79,7 @@ def run_model_refresh(spark: SparkSession, folder: str, output: str) -> DataFram
     train = read_reviews(spark, folder, "review_train").select("review_id", "label", "text")
     feed = latest_accepted(spark, folder).select("review_id", "label", "text")
     docs = corpus.documents(train.unionByName(feed), keep=())
-    model = bayes.model_from_counts(corpus.class_frequencies(docs))
+    model = bayes.model_from_counts(bayes.store_counts(corpus.class_frequencies(docs)))
     return TableStore(spark, output).write(model.likelihoods(), "model")
 
 
