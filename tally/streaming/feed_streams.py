@@ -20,11 +20,16 @@ a folder of tables and write under a fresh folder of the shared root.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tally.functions.feed import parse_feed
+from tally.functions.text import word_tokens
 from tally.operators import bayes, corpus
 from tally.plans.feed_jobs import checked_messages, newest_accepted, newest_versions
 from tally.session import fresh_location
@@ -53,6 +58,10 @@ SCORE_SCHEMA = T.StructType([
     T.StructField("review_id", T.LongType()), T.StructField("seq", T.LongType()),
     T.StructField("label", T.IntegerType()), T.StructField("prediction", T.IntegerType()),
 ])
+COUNT_CHANGES_SCHEMA = T.StructType([
+    T.StructField("word", T.StringType()), T.StructField("used_negative", T.LongType()),
+    T.StructField("used_positive", T.LongType()),
+])
 ARRIVALS_SCHEMA = T.StructType([
     T.StructField("hour", T.TimestampNTZType()), T.StructField("messages", T.LongType()),
     T.StructField("invalid", T.LongType()), T.StructField("late", T.LongType()),
@@ -182,16 +191,43 @@ def review_feed_score_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- word counts
 
 
+def replaced_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The change a batch makes to one review: its newest version counts from
+    now on (1) and the one before it no longer (-1). The state is the version
+    that counts."""
+    before = newest = state.get if state.exists else None
+    for messages in batches:
+        row = messages.loc[messages["seq"].idxmax()]
+        if newest is None or row["seq"] > newest[0]:
+            newest = (int(row["seq"]), int(row["label"]), row["text"])
+    if newest != before:
+        state.update(newest)
+        changes = [(*newest[1:], 1)] + ([(*before[1:], -1)] if before else [])
+        yield pd.DataFrame(changes, columns=["label", "text", "change"])
+
+
 def run_review_feed_word_counts(spark: SparkSession, source: str, output: str,
                                 max_files: int | None = None) -> DataFrame:
     """Per-word class counts over each review's newest accepted version.
 
-    The stream keeps the current review table as
-    :func:`run_review_feed_upsert` does, and the words of that table are
-    counted when the result is read, so a replaced version's words no longer
-    count. :func:`compact_reviews` keeps that read short."""
-    current = run_review_feed_upsert(spark, source, output, max_files)
-    return corpus.class_frequencies(corpus.documents(current, keep=()))
+    The stream's state holds the version of each review that counts. A batch
+    tokenizes only the versions it brings and those they replace, and stores the
+    changes of the counts; the counts are the sums of all changes. A replayed
+    batch starts from the same state and replaces its changes."""
+    changes = BatchLog(spark, f"{output}/changes", COUNT_CHANGES_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        words = corpus.keep_labels(batch).select("label", "change", F.explode(word_tokens("text")).alias("word"))
+        summed = [F.sum(F.when(F.col("label") == label, F.col("change")).otherwise(0)).alias(name)
+                  for label, name in ((corpus.NEGATIVE, "used_negative"), (corpus.POSITIVE, "used_positive"))]
+        changes.write(words.groupBy("word").agg(*summed).where("used_negative != 0 OR used_positive != 0"), batch_id)
+
+    accepted = checked_messages(_feed(spark, source, max_files)).where(F.col("status") == "accepted")
+    versions = accepted.select("review_id", "seq", "label", "text").groupBy("review_id").applyInPandasWithState(
+        replaced_versions, "label int, text string, change int", "seq long, label int, text string", "update", GroupStateTimeout.NoTimeout)
+    run_available(versions, process, f"{output}/checkpoint", "review_feed_word_counts", "update")
+    counts = changes.read().groupBy("word").agg(*[F.sum(c).alias(c) for c in ("used_negative", "used_positive")])
+    return counts.where("used_negative > 0 OR used_positive > 0")
 
 
 def review_feed_word_counts(spark: SparkSession, folder: str) -> DataFrame:

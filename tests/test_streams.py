@@ -131,6 +131,20 @@ def test_replayed_batches_change_nothing(spark):
     assert same_bag(_rows(again), before)
 
 
+def test_word_count_changes_of_a_batch_depend_on_the_batch(spark):
+    """Made-up reviews: only the words of new and replaced versions change."""
+    live, output = (tempfile.mkdtemp(prefix=f"run-{n}-", dir="/tmp") for n in ("live", "out"))
+    message = lambda seq, review, label, text: (seq, None, review, json.dumps(dict(review_id=review, business_id=1, label=label, text=text)))
+    for batch in ([message(1, 1, 0, "bad food"), message(2, 2, 4, "good food"), message(3, 3, 0, "old")],
+                  [message(5, 1, 4, "good food now"), message(4, 1, 0, "between"), message(6, 3, 2, "old")], [message(0, 2, 0, "late")]):
+        spark.createDataFrame(batch, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(live)
+        counts = fs.run_review_feed_word_counts(spark, live, output)
+    assert {tuple(r) for r in counts.collect()} == {("food", 0, 2), ("good", 0, 2), ("now", 0, 1)}
+    changes = fs.BatchLog(spark, f"{output}/changes", fs.COUNT_CHANGES_SCHEMA).read().where("batch_id > 0")
+    assert {tuple(r)[:3] for r in changes.collect()} == {
+        ("bad", -1, 0), ("food", -1, 1), ("good", 0, 1), ("now", 0, 1), ("old", -1, 0)}
+
+
 def _payload(**fields) -> str:
     return json.dumps(fields)
 
