@@ -6,9 +6,10 @@ stand, so strings are compared only among those of one anchor:
 
 1. Anchors are counted. A bit map of fixed size of those that occur more than
    once goes to the tasks; all other text is done.
-2. Neighbouring starts of one anchor form a span. Equal spans collapse to
-   their first occurrence before they are shuffled; all later ones repeat it.
-3. Spans that remain are indexed in blocks of a few megabytes. From a suffix
+2. Neighbouring starts of one anchor form a span. Of equal spans, known by two
+   hashes, all but the first repeat it. Their bytes stay where they are.
+3. Only where an anchor has different spans are their bytes shuffled. They are
+   indexed in blocks of a few megabytes. From a suffix
    array's Burrows-Wheeler transform, intervals are extended backwards level
    by level, which yields common prefixes by increasing length. At 100 the
    extension stops: neighbours without a shorter common prefix are repeats.
@@ -33,11 +34,8 @@ LEAST_BYTES = 100
 ANCHOR_BYTES = 32
 FILTER_BITS = 1 << 25
 INDEX_BYTES = 4 << 20
-#: Different spans of one anchor that one task compares, unless there are more
-#: than COMMON_ANCHORS times as many spans in all.
+#: Different spans of one anchor that one task compares, at most.
 SPANS_PER_ANCHOR = 10_000
-#: Anchors that are resolved by hashes of single strings, at most.
-COMMON_ANCHORS = 1_000_000
 
 _VALUES = constants(256, 41)
 _SEGMENT = 1 << 22  # starts handled at once; their positions fit in 24 bits
@@ -271,6 +269,16 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["doc_id", "start", "one", "two"])
 
 
+def _bit_map(anchors: DataFrame) -> np.ndarray:
+    """A bit map of fixed size that has the bit of every row of (anchor)."""
+    place = F.shiftrightunsigned("anchor", 6).bitwiseAND(FILTER_BITS // 64 - 1).cast("int")
+    set_bits = (anchors.groupBy(place.alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits"))
+                .toArrow())  # FILTER_BITS / 64 rows at most
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    bits[set_bits["place"].to_numpy()] = set_bits["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """Runs (doc_id, start, starts) of byte positions at which a 100-byte
     string starts that also starts earlier: in a document of smaller doc_id,
@@ -279,24 +287,20 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     again = (docs.mapInArrow(_anchor_counts, "anchor long, again boolean").groupBy("anchor")
              .agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again"))
-    place = F.shiftrightunsigned("anchor", 6).bitwiseAND(FILTER_BITS // 64 - 1).cast("int")
-    set_bits = (again.groupBy(place.alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits"))
-                .toArrow())  # FILTER_BITS / 64 rows at most
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[set_bits["place"].to_numpy()] = set_bits["bits"].to_numpy().view(np.uint64)
-
     columns = f"doc_id {kind}, start long, starts long, anchor long, content long"
-    spans = docs.mapInArrow(_span_rows(bits, True), columns + ", bytes binary")
-    # equal spans collapse to the first occurrence
+    places = stored(docs.mapInArrow(_span_rows(_bit_map(again), False), columns), "span-places")
+    # all but the first of equal spans repeat it
+    contents = stored(places.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")),
+                      "span-contents")
+    copies = (places.join(contents.where("n > 1").drop("n"), ["anchor", "content"])
+              .where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "starts"))
+
+    # only different spans of one anchor need their bytes
+    differing = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    spans = docs.mapInArrow(_span_rows(_bit_map(differing), True), columns + ", bytes binary")
     spans = stored(spans.groupBy("anchor", "content", "starts", "bytes").agg(F.min(F.struct("doc_id", "start")).alias("first"))
                    .select("anchor", "content", "starts", "bytes", "first.*"), "spans")
-    places = docs.mapInArrow(_span_rows(bits, False), columns)
-    first = spans.select("anchor", "content", F.struct("doc_id", "start").alias("first"))
-    copies = places.join(first, ["anchor", "content"]).where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "starts")
-
-    # at most COMMON_ANCHORS anchors can have more spans than this
-    many = max(SPANS_PER_ANCHOR, spans.count() // COMMON_ANCHORS)
-    common = F.broadcast(spans.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > many).select("anchor"))
+    common = stored(spans.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SPANS_PER_ANCHOR).select("anchor"), "common-anchors")
     found = f"doc_id {kind}, start long, starts long"
     indexed = (spans.join(common, "anchor", "left_anti").select("anchor", "doc_id", "start", "starts", "bytes")
                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index_blocks, found))
