@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tally.plans import benchmarks, classifier, corpus_queries, feed_jobs, reporting, sentiment_jobs, tpch
+from tally.plans import benchmarks, classifier, corpus_queries, feed_jobs, model_jobs, reporting, sentiment_jobs, tpch
 from tally.session import build_session
 from tally.sources.store import TableStore
-from tally.streaming import feed_streams, history_streams
+from tally.streaming import feed_streams, history_streams, version_history
 
 # Jobs that take (spark, tables, output) and store their own tables.
 STORING_JOBS = {
@@ -29,7 +29,11 @@ STORING_JOBS = {
     "udtf_sentiment_train": lambda s, t, o: sentiment_jobs.run_udtf_sentiment_train(s, t, o)[0],
     "udtf_sentiment_predict": sentiment_jobs.run_udtf_sentiment_predict,
     "udtf_sentiment_accuracy": sentiment_jobs.run_udtf_sentiment_accuracy,
+    "variant_sentiment_run": sentiment_jobs.run_variant_sentiment,
     "sentiment_log_run": sentiment_jobs.run_sentiment_log,
+    "model_tuning": model_jobs.run_model_tuning,
+    "model_release_gate": model_jobs.run_model_release_gate,
+    "model_csv_single_file": lambda s, t, o: classifier.run_model_csv_single_file(s, t, f"{o}/model_csv"),
     "model_refresh_from_feed": feed_jobs.run_model_refresh,
     "review_quality_check": corpus_queries.run_review_quality_check,
     "review_variant_load": corpus_queries.run_review_variant_load,
@@ -49,6 +53,8 @@ STORING_JOBS = {
         s, t, f"{t}/review_feed.parquet*", o),
     "review_feed_word_counts": lambda s, t, o: feed_streams.run_review_feed_word_counts(
         s, f"{t}/review_feed.parquet*", o),
+    "review_version_history": lambda s, t, o: version_history.run_review_version_history(
+        s, f"{t}/review_feed.parquet*", o),
     "feed_arrivals_hourly": lambda s, t, o: feed_streams.run_feed_arrivals_hourly(s, f"{t}/review_feed.parquet*", o),
     "feed_event_time_windows": lambda s, t, o: feed_streams.run_feed_event_time_windows(
         s, f"{t}/review_feed.parquet*", o),
@@ -73,7 +79,8 @@ RESULT_JOBS = {
                       "rule_disagreement", "confusion_counts", "top_class_words", "underflow_report",
                       "kfold_accuracy", "business_sentiment", "class_report", "rule_accuracy_by_length")),
         (feed_jobs, ("variant_extract",)),
-        (reporting, ("run_tag_orphans", "failed_query_summary", "successful_runs", "tag_runs", "phase_totals",
+        (model_jobs, ("model_drift_weekly",)),
+        (reporting, ("run_tag_orphans", "failed_query_summary", "successful_runs", "tag_runs", "contended_runs", "phase_totals",
                      "phase_comparison", "phase_statement_means", "tpch_query_means", "tpch_scaling_series",
                      "tpch_size_speedup", "elapsed_percentiles", "approx_elapsed_percentiles", "timing_log_read",
                      "log_phase_comparison", "log_query_means", "log_scaling_series")),

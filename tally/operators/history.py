@@ -46,15 +46,20 @@ def latest_snapshots(history: DataFrame, columns: Sequence[str] | None = None) -
     return latest.select("query_id", *[F.col(f"_s.{c}").alias(c) for c in carried])
 
 
+def _tagged_only(history: DataFrame, tags: DataFrame) -> DataFrame:
+    """Snapshots of tagged queries, so that the rest of the history is dropped
+    before snapshots are reduced."""
+    return history.join(tags.select("query_id"), "query_id", "left_semi")
+
+
 def successful_runs(history: DataFrame, tags: DataFrame, user: str = BENCH_USER) -> DataFrame:
     """Tagged queries whose latest snapshot succeeded for ``user``: query id,
     schema, compute size, start time and elapsed time in seconds and
     milliseconds, newest first."""
-    latest = latest_snapshots(history, ["schema_name", "warehouse_size", "start_time", "total_elapsed_time",
-                                        "execution_status", "user_name", "fetched_at"])
+    latest = latest_snapshots(_tagged_only(history, tags), [
+        "schema_name", "warehouse_size", "start_time", "total_elapsed_time", "execution_status", "user_name", "fetched_at"])
     ok = latest.where((F.col("execution_status") == "SUCCESS") & (F.col("user_name") == user))
-    tagged = ok.join(tags.select("query_id"), "query_id", "left_semi")
-    return (tagged.select("query_id", "schema_name", "warehouse_size", "start_time",
+    return (ok.select("query_id", "schema_name", "warehouse_size", "start_time",
                           (F.col("total_elapsed_time") / 1000.0).alias("time_elapsed_in_seconds"),
                           F.col("total_elapsed_time").alias("total_elapsed_time_milli"))
             .orderBy(F.col("start_time").desc(), F.col("query_id")))
@@ -97,8 +102,8 @@ def tag_runs(history: DataFrame, tags: DataFrame, user: str = BENCH_USER) -> Dat
     """Each successful tagged run with what produced it: ``query_id, suite,
     repetition, query_type, query_index, statement_no, schema_name,
     warehouse_size, elapsed_milli`` (schema and size from the history)."""
-    latest = latest_snapshots(history, ["schema_name", "warehouse_size", "total_elapsed_time",
-                                        "execution_status", "user_name", "fetched_at"])
+    latest = latest_snapshots(_tagged_only(history, tags), [
+        "schema_name", "warehouse_size", "total_elapsed_time", "execution_status", "user_name", "fetched_at"])
     ok = latest.where((F.col("execution_status") == "SUCCESS") & (F.col("user_name") == user))
     tag_once = (tags.select("query_id", "suite", "repetition", "query_type", "query_index", "statement_no")
                 .dropDuplicates(["query_id"]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tally.operators import history as h
 from tally.session import fresh_location
 from tally.sources import runlog
+from tally.sources.store import TableStore
 from tally.sources.tables import load_table
 
 
@@ -124,9 +125,9 @@ def sweep_rows(tagged: DataFrame) -> DataFrame:
 
 def run_tpch_sweep_log(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write successful tagged TPC-H runs as the six-field ``;`` sweep log
-    under ``output``; returns the rows written."""
-    rows = sweep_rows(_tagged(spark, folder))
-    runlog.write_log(rows, output, runlog.SWEEP_FIELDS)
+    under ``output/log``; returns the rows, stored once under ``output/runs``."""
+    rows = TableStore(spark, output).write(sweep_rows(_tagged(spark, folder)), "runs")
+    runlog.write_log(rows, f"{output}/log", runlog.SWEEP_FIELDS)
     return rows
 
 

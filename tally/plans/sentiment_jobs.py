@@ -129,7 +129,7 @@ def predict_with_table_function(spark: SparkSession, reviews: DataFrame, model:
     stored six-column model: ``text`` (lowercased), ``label``,
     ``predicted_label``, from one SQL statement over a table function."""
     register_functions(spark)
-    return spark.sql(SCORE_STATEMENT, {"reviews": _view(reviews, "score_rows"), "model": _view(model, "model")})
+    return spark.sql(SCORE_STATEMENT, {"reviews": _view(spread_input(reviews), "score_rows"), "model": _view(model, "model")})
 
 
 def run_udtf_sentiment_predict(spark: SparkSession, folder: str, output: str,
