@@ -80,7 +80,8 @@ RESULT_JOBS = {
                       "kfold_accuracy", "business_sentiment", "class_report", "rule_accuracy_by_length")),
         (feed_jobs, ("variant_extract",)),
         (model_jobs, ("model_drift_weekly",)),
-        (reporting, ("run_tag_orphans", "failed_query_summary", "successful_runs", "tag_runs", "contended_runs", "phase_totals",
+        (reporting, ("run_tag_orphans", "failed_query_summary", "successful_runs", "tag_runs", "contended_runs", "warehouse_uptime",
+                     "phase_totals",
                      "phase_comparison", "phase_statement_means", "tpch_query_means", "tpch_scaling_series",
                      "tpch_size_speedup", "elapsed_percentiles", "approx_elapsed_percentiles", "timing_log_read",
                      "log_phase_comparison", "log_query_means", "log_scaling_series")),

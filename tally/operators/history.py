@@ -98,6 +98,35 @@ def contended_runs(history: DataFrame, tags: DataFrame, user: str = BENCH_USER)
         F.coalesce(F.col("overlapping") - F.when(instant, 0).otherwise(1), F.lit(0)).cast("long").alias("other_queries"))
 
 
+def warehouse_uptime(history: DataFrame, tags: DataFrame, idle_minutes: int = 10) -> DataFrame:
+    """When each warehouse was up, which is what costs money: it runs while a
+    query does and for ``idle_minutes`` after. A row per warehouse (name and
+    size) and unbroken period: ``up_from, up_to, queries, benchmark_queries``
+    (tagged ones) and ``query_milli``, their summed time.
+
+    A period begins with the query that finds nothing active. The number of
+    active queries and the number of the period are running sums over all starts
+    and stops, so a busy warehouse spreads over many tasks."""
+    warehouse = ["warehouse_name", "warehouse_size"]
+    latest = latest_snapshots(history, [*warehouse, "start_time", "end_time", "fetched_at", "total_elapsed_time", "execution_status"])
+    tagged = tags.select("query_id", F.lit(1).alias("tagged")).dropDuplicates(["query_id"])
+    stop = F.greatest("start_time", F.coalesce("end_time", "fetched_at")) + F.make_dt_interval(mins=F.lit(idle_minutes))
+
+    def event(time: Column, turn: int, active: int, **counted: Column | int) -> Column:
+        numbers = {"turn": turn, "active": active, **counted}
+        return F.struct(time.alias("time"), *[(v if isinstance(v, Column) else F.lit(v)).cast("long").alias(k) for k, v in numbers.items()])
+    events = latest.where("warehouse_name IS NOT NULL").join(tagged, "query_id", "left").select(*warehouse, F.inline(F.array(
+        event(F.col("start_time"), 0, 1, queries=1, benchmark_queries=F.coalesce("tagged", F.lit(0)), query_milli=F.col("total_elapsed_time")),
+        event(stop, 1, -1, queries=0, benchmark_queries=0, query_milli=0))))
+    active = running_sums(events, warehouse, ["time", "turn"], ["active"])
+    begins = (F.col("turn") == 0) & (F.col("active") == 1)
+    periods = running_sums(active.select("*", begins.cast("long").alias("period"), (~begins).alias("later")),
+                           warehouse, ["time", "turn", "later"], ["period"])
+    return periods.groupBy(*warehouse, "period").agg(
+        F.min("time").alias("up_from"), F.max("time").alias("up_to"),
+        *[F.sum(c).alias(c) for c in ("queries", "benchmark_queries", "query_milli")]).drop("period")
+
+
 def tag_runs(history: DataFrame, tags: DataFrame, user: str = BENCH_USER) -> DataFrame:
     """Each successful tagged run with what produced it: ``query_id, suite,
     repetition, query_type, query_index, statement_no, schema_name,

@@ -60,6 +60,11 @@ def contended_runs(spark: SparkSession, folder: str, user: str = h.BENCH_USER) -
     return h.contended_runs(_history(spark, folder), _tags(spark, folder), user)
 
 
+def warehouse_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken periods in which each warehouse was up, with their queries."""
+    return h.warehouse_uptime(_history(spark, folder), _tags(spark, folder))
+
+
 def phase_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Statement count and summed time per repetition and classifier phase."""
     return h.phase_totals(_tagged(spark, folder)).select(
@@ -210,6 +215,14 @@ CONTENDED_RUNS_SQL = (
     "FROM latest l JOIN run_tags t USING (query_id) JOIN spans r USING (query_id) LEFT JOIN spans o ON o.warehouse_name = "
     "r.warehouse_name AND o.query_id <> r.query_id AND o.s < r.e AND r.s < o.e "
     "WHERE execution_status = 'SUCCESS' AND user_name = 'BENCH_SVC' GROUP BY l.query_id")
+WAREHOUSE_UPTIME_SQL = (
+    f"WITH {LATEST_CTE}, q AS (SELECT *, greatest(start_time, coalesce(end_time, fetched_at)) + INTERVAL 10 MINUTE AS stop "
+    "FROM latest WHERE warehouse_name IS NOT NULL), o AS (SELECT *, max(stop) OVER (PARTITION BY warehouse_name, warehouse_size "
+    "ORDER BY start_time, query_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM q), "
+    "p AS (SELECT *, count(*) FILTER (before IS NULL OR before < start_time) OVER (PARTITION BY warehouse_name, warehouse_size "
+    "ORDER BY start_time, query_id ROWS UNBOUNDED PRECEDING) AS period FROM o) SELECT warehouse_name, warehouse_size, "
+    "min(start_time) AS up_from, max(stop) AS up_to, count(*) AS queries, count(*) FILTER (query_id IN (SELECT query_id FROM run_tags)) "
+    "AS benchmark_queries, CAST(sum(total_elapsed_time) AS BIGINT) AS query_milli FROM p GROUP BY warehouse_name, warehouse_size, period")
 TAG_RUNS_SQL = f"WITH {TAGGED_CTE} SELECT * FROM tagged"
 PHASE_TOTALS_SQL = (f"WITH {TAGGED_CTE} SELECT repetition, query_type, count(*) AS statements, "
                     "CAST(sum(elapsed_milli) AS BIGINT) AS elapsed_milli, sum(elapsed_milli) / 1000.0 AS "

@@ -12,6 +12,7 @@ CASES = [
     (r.successful_runs, r.SUCCESSFUL_RUNS_SQL),
     (r.tag_runs, r.TAG_RUNS_SQL),
     (r.contended_runs, r.CONTENDED_RUNS_SQL),
+    (r.warehouse_uptime, r.WAREHOUSE_UPTIME_SQL),
     (r.phase_totals, r.PHASE_TOTALS_SQL),
     (r.phase_comparison, r.PHASE_COMPARISON_SQL),
     (r.phase_statement_means, r.PHASE_STATEMENT_MEANS_SQL),
