@@ -79,7 +79,7 @@ RESULT_JOBS = {
                       "rule_disagreement", "confusion_counts", "top_class_words", "underflow_report",
                       "kfold_accuracy", "business_sentiment", "class_report", "rule_accuracy_by_length")),
         (feed_jobs, ("variant_extract",)),
-        (model_jobs, ("model_drift_weekly",)),
+        (model_jobs, ("model_drift_weekly", "business_complaints")),
         (reporting, ("run_tag_orphans", "failed_query_summary", "successful_runs", "tag_runs", "contended_runs", "warehouse_uptime",
                      "phase_totals",
                      "phase_comparison", "phase_statement_means", "tpch_query_means", "tpch_scaling_series",

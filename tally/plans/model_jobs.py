@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.text import TOKENIZERS
+from tally.functions.text import TOKENIZERS, word_tokens
 from tally.operators import bayes, corpus
 from tally.plans import classifier as c
 from tally.plans.corpus_queries import alpha_tokens_sql, word_tokens_sql
@@ -90,6 +90,24 @@ def model_drift_weekly(spark: SparkSession, folder: str) -> DataFrame:
         unknown.alias("unknown_tokens"), F.try_divide(unknown, F.sum("tokens_held")).alias("unknown_share"))
 
 
+def business_complaints(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that speak most strongly against each business: how many
+    of its reviews hold a word, times how much more likely the word is in
+    negative reviews. All reviews of both tables count, each once.
+
+    Words are counted per business before anything is ranked, and a task passes on
+    its best ``k`` words of a business only, so a large business is no hot spot."""
+    model = bayes.fit(read_reviews(spark, folder, "review_train"))
+    reviews = reduce(DataFrame.union, [read_reviews(spark, folder, name).select("review_id", "business_id", "text").dropDuplicates(["review_id"])
+                                       for name in ("review_train", "review_test")])
+    held = reviews.select("business_id", F.explode(F.array_distinct(word_tokens("text"))).alias("word"))
+    counted = held.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("reviews")).join(model.likelihoods(), "word")
+    score = F.round(F.col("reviews") * (F.log("prob_negative") - F.log("prob_positive")), 6)
+    rank = F.row_number().over(Window.partitionBy("business_id").orderBy(F.desc("score"), "word"))
+    return (counted.select("business_id", "word", "reviews", score.alias("score")).where("score > 0")
+            .withColumn("rank", rank).where(F.col("rank") <= k).select("business_id", "rank", "word", "reviews", "score"))
+
+
 # ------------------------------------------------------------------ DuckDB
 # Statements of the jobs' answers over the same tables.
 
@@ -132,3 +150,11 @@ def _drift_sql() -> str:
 MODEL_TUNING_SQL = _tuning_sql()
 MODEL_RELEASE_GATE_SQL = _gate_sql()
 MODEL_DRIFT_WEEKLY_SQL = _drift_sql()
+BUSINESS_COMPLAINTS_SQL = (
+    f"WITH {c.MODEL_CTE}, r AS (SELECT DISTINCT ON (review_id) business_id, text FROM review_train UNION ALL "
+    "(SELECT DISTINCT ON (review_id) business_id, text FROM review_test)), "
+    f"w AS (SELECT business_id, unnest(list_distinct({word_tokens_sql()})) AS word FROM r), "
+    "n AS (SELECT business_id, word, count(*) AS reviews FROM w GROUP BY ALL), "
+    "s AS (SELECT business_id, word, reviews, round(reviews * (ln(p0) - ln(p4)), 6) AS score FROM n JOIN m USING (word)) "
+    "SELECT business_id, CAST(row_number() OVER (PARTITION BY business_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, reviews, score "
+    "FROM s WHERE score > 0 QUALIFY rank <= 10")

@@ -11,7 +11,7 @@ from tally.sources.tables import REVIEW_SCHEMA, read_reviews
 from conftest import duck, odd_dir, same_bag, sf_dir, sig_rows
 
 CASES = [(m.model_tuning, m.MODEL_TUNING_SQL), (m.model_release_gate, m.MODEL_RELEASE_GATE_SQL),
-         (m.model_drift_weekly, m.MODEL_DRIFT_WEEKLY_SQL)]
+         (m.model_drift_weekly, m.MODEL_DRIFT_WEEKLY_SQL), (m.business_complaints, m.BUSINESS_COMPLAINTS_SQL)]
 
 
 @pytest.mark.parametrize("folder", [sf_dir("0.01"), odd_dir()], ids=["sf0.01", "odd"])
