@@ -31,6 +31,7 @@ STORING_JOBS = {
     "udtf_sentiment_accuracy": sentiment_jobs.run_udtf_sentiment_accuracy,
     "variant_sentiment_run": sentiment_jobs.run_variant_sentiment,
     "sentiment_log_run": sentiment_jobs.run_sentiment_log,
+    "logistic_sentiment_run": sentiment_jobs.run_logistic_sentiment,
     "model_tuning": model_jobs.run_model_tuning,
     "model_release_gate": model_jobs.run_model_release_gate,
     "model_csv_single_file": lambda s, t, o: classifier.run_model_csv_single_file(s, t, f"{o}/model_csv"),
@@ -81,6 +82,7 @@ RESULT_JOBS = {
         (feed_jobs, ("variant_extract",)),
         (model_jobs, ("model_drift_weekly", "business_complaints")),
         (reporting, ("run_tag_orphans", "failed_query_summary", "successful_runs", "tag_runs", "contended_runs", "warehouse_uptime",
+                     "benchmark_change_points",
                      "phase_totals",
                      "phase_comparison", "phase_statement_means", "tpch_query_means", "tpch_scaling_series",
                      "tpch_size_speedup", "elapsed_percentiles", "approx_elapsed_percentiles", "timing_log_read",

@@ -131,14 +131,59 @@ def tag_runs(history: DataFrame, tags: DataFrame, user: str = BENCH_USER) -> Dat
     """Each successful tagged run with what produced it: ``query_id, suite,
     repetition, query_type, query_index, statement_no, schema_name,
     warehouse_size, elapsed_milli`` (schema and size from the history)."""
+    return _started_runs(history, tags, user).drop("start_time")
+
+
+def _started_runs(history: DataFrame, tags: DataFrame, user: str) -> DataFrame:
     latest = latest_snapshots(_tagged_only(history, tags), [
-        "schema_name", "warehouse_size", "total_elapsed_time", "execution_status", "user_name", "fetched_at"])
+        "schema_name", "warehouse_size", "start_time", "total_elapsed_time", "execution_status", "user_name", "fetched_at"])
     ok = latest.where((F.col("execution_status") == "SUCCESS") & (F.col("user_name") == user))
     tag_once = (tags.select("query_id", "suite", "repetition", "query_type", "query_index", "statement_no")
                 .dropDuplicates(["query_id"]))
     return ok.join(tag_once, "query_id").select(
         "query_id", "suite", "repetition", "query_type", "query_index", "statement_no",
-        "schema_name", "warehouse_size", F.col("total_elapsed_time").alias("elapsed_milli"))
+        "schema_name", "warehouse_size", F.col("total_elapsed_time").alias("elapsed_milli"), "start_time")
+
+
+def benchmark_change_points(history: DataFrame, tags: DataFrame, user: str = BENCH_USER) -> DataFrame:
+    """When each benchmark became faster or slower. The successful runs of one
+    statement on one scale and compute size form a series in order of start. A
+    row per series of two or more runs gives the split into earlier and later
+    runs whose times differ least from their side's mean (of equal ones the
+    earliest): ``changed_at`` (the first later run's start), ``runs_before,
+    runs_after, mean_before, mean_after`` and ``explained``, the share of the
+    squared differences that the split removes (null if all times are equal).
+
+    Every split is judged by running sums alone, so a long series spreads over
+    many tasks. With n runs of total time T, of which b runs of total time B
+    come before, a split removes (n*B - b*T)^2 / (n*b*(n-b)); this is compared
+    in whole numbers and a remainder, so equal splits are equal."""
+    series = ["suite", "query_type", "query_index", "statement_no", "schema_name", "warehouse_size"]
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    runs = _started_runs(history, tags, user).select(
+        *series, "query_id", "start_time", "elapsed_milli", F.lit(1).cast("long").alias("runs"), F.col("elapsed_milli").alias("milli"))
+    summed = running_sums(runs, series, ["start_time", "query_id"], ["runs", "milli"])
+    whole = summed.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("elapsed_milli").alias("total"),
+        F.sum((exact("elapsed_milli") * exact("elapsed_milli")).cast("decimal(38,0)")).alias("squares")).where("n > 1")
+    splits = summed.where("runs > 1").select(  # a split before each run but the first
+        *[F.col(c).alias(f"_{c}") for c in series], "start_time", (F.col("runs") - 1).alias("before"),
+        (F.col("milli") - F.col("elapsed_milli")).alias("milli_before"))
+    splits = splits.join(whole, [whole[c].eqNullSafe(splits[f"_{c}"]) for c in series])
+    apart = (exact("n") * exact("milli_before") - exact("before") * exact("total")).cast("decimal(19,0)")
+    splits = (splits.withColumn("removed", (apart * apart).cast("decimal(38,0)"))
+              .withColumn("sides", (F.col("before") * (F.col("n") - F.col("before"))).cast("decimal(19,0)"))
+              .withColumn("rest", F.col("removed") % F.col("sides")))
+    order = F.struct(((F.col("removed") - F.col("rest")) / F.col("sides")).alias("whole"), (F.col("rest") / F.col("sides")).alias("part"),
+                     (-F.col("before")).alias("earliest"))
+    best = splits.groupBy(*series).agg(F.max_by(F.struct(
+        "start_time", "before", "milli_before", "n", "total", "squares", "removed", "sides"), order).alias("s")).select(*series, "s.*")
+    around_mean = exact("n") * F.col("squares") - exact("total") * exact("total")
+    return best.select(
+        *series, F.col("start_time").alias("changed_at"), F.col("before").alias("runs_before"), (F.col("n") - F.col("before")).alias("runs_after"),
+        (F.col("milli_before") / F.col("before")).alias("mean_before"),
+        ((F.col("total") - F.col("milli_before")) / (F.col("n") - F.col("before"))).alias("mean_after"),
+        F.try_divide(F.col("removed").cast("double"), F.col("sides").cast("double") * around_mean.cast("double")).alias("explained"))
 
 
 def phase_totals(tagged: DataFrame) -> DataFrame:

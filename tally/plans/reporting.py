@@ -60,6 +60,11 @@ def contended_runs(spark: SparkSession, folder: str, user: str = h.BENCH_USER) -
     return h.contended_runs(_history(spark, folder), _tags(spark, folder), user)
 
 
+def benchmark_change_points(spark: SparkSession, folder: str, user: str = h.BENCH_USER) -> DataFrame:
+    """The moment at which each benchmark's run times changed most."""
+    return h.benchmark_change_points(_history(spark, folder), _tags(spark, folder), user)
+
+
 def warehouse_uptime(spark: SparkSession, folder: str) -> DataFrame:
     """Unbroken periods in which each warehouse was up, with their queries."""
     return h.warehouse_uptime(_history(spark, folder), _tags(spark, folder))
@@ -223,6 +228,17 @@ WAREHOUSE_UPTIME_SQL = (
     "ORDER BY start_time, query_id ROWS UNBOUNDED PRECEDING) AS period FROM o) SELECT warehouse_name, warehouse_size, "
     "min(start_time) AS up_from, max(stop) AS up_to, count(*) AS queries, count(*) FILTER (query_id IN (SELECT query_id FROM run_tags)) "
     "AS benchmark_queries, CAST(sum(total_elapsed_time) AS BIGINT) AS query_milli FROM p GROUP BY warehouse_name, warehouse_size, period")
+_SERIES = "suite, query_type, query_index, statement_no, schema_name, warehouse_size"
+_SIDE = f"OVER (PARTITION BY {_SERIES} ORDER BY start_time, query_id ROWS BETWEEN"
+# of every split, the squared sums of both sides over their runs, in millionths
+BENCHMARK_CHANGE_POINTS_SQL = (
+    f"WITH {TAGGED_CTE}, r AS (SELECT tagged.*, start_time, CAST(elapsed_milli AS HUGEINT) AS x FROM tagged JOIN latest USING (query_id)), "
+    f"s AS (SELECT *, count(*) {_SIDE} UNBOUNDED PRECEDING AND 1 PRECEDING) AS b, sum(x) {_SIDE} UNBOUNDED PRECEDING AND 1 PRECEDING) AS sb, "
+    f"count(*) {_SIDE} CURRENT ROW AND UNBOUNDED FOLLOWING) AS a, sum(x) {_SIDE} CURRENT ROW AND UNBOUNDED FOLLOWING) AS sa, "
+    f"var_pop(x) OVER (PARTITION BY {_SERIES}) * count(*) OVER (PARTITION BY {_SERIES}) AS around_mean FROM r) "
+    f"SELECT {_SERIES}, start_time AS changed_at, b AS runs_before, a AS runs_after, sb / b AS mean_before, sa / a AS mean_after, "
+    "CASE WHEN around_mean > 0 THEN b * a * (sb / b - sa / a) ** 2 / (a + b) / around_mean END AS explained FROM s WHERE b > 0 "
+    f"QUALIFY row_number() OVER (PARTITION BY {_SERIES} ORDER BY (sb * sb * a + sa * sa * b) * 1000000 // (a * b) DESC, b) = 1")
 TAG_RUNS_SQL = f"WITH {TAGGED_CTE} SELECT * FROM tagged"
 PHASE_TOTALS_SQL = (f"WITH {TAGGED_CTE} SELECT repetition, query_type, count(*) AS statements, "
                     "CAST(sum(elapsed_milli) AS BIGINT) AS elapsed_milli, sum(elapsed_milli) / 1000.0 AS "

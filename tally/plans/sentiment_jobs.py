@@ -11,6 +11,8 @@ data set) and an output location for the tables it stores.
   variant objects.
 - Default: word counts and one totals row are stored as the model, and
   every kept held-out review is scored with log scores.
+- Logistic regression: a second kind of classifier, trained and stored with
+  Spark's machine-learning pipelines.
 
 Without an explicit output location a job writes under a fresh folder of
 the session's shared root.
@@ -20,10 +22,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import bayes, corpus
+from tally.operators.logistic import fit_logistic, predict_logistic
 from tally.plans import classifier as _c
 from tally.plans.corpus_queries import alpha_tokens_sql, word_tokens_sql
 from tally.operators.udtf import SCORE_STATEMENT, TRAIN_STATEMENT, register_functions
@@ -199,6 +203,27 @@ def sentiment_log_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_sentiment_log(spark, folder, fresh_location(spark, "sentiment_log_run"))
 
 
+def run_logistic_sentiment(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Train a logistic regression on the kept training reviews, store it under
+    ``output/model``, score each kept held-out review once, and store the
+    predictions (returned: ``id, label, prediction, confidence``) and the
+    accuracy row."""
+    store = TableStore(spark, output)
+    # the solver reads the reviews many times: tokenize them once
+    train = store.write(corpus.documents(read_reviews(spark, folder, "review_train"), keep=()).select("label", "tokens"), "training_tokens")
+    fit_logistic(train).write().overwrite().save(store.path("model"))
+    test = corpus.keep_labels(read_reviews(spark, folder, "review_test")).dropDuplicates(["review_id"])
+    docs = corpus.documents(test, keep=(), key="review_id").select("id", "label", "tokens")
+    scored = predict_logistic(docs, PipelineModel.load(store.path("model")))
+    preds = store.write(scored.select("id", "label", "prediction", "confidence"), "predictions")
+    store.write(bayes.accuracy(preds), "accuracy")
+    return preds
+
+
+def logistic_sentiment_run(spark: SparkSession, folder: str) -> DataFrame:
+    return run_logistic_sentiment(spark, folder, fresh_location(spark, "logistic_sentiment_run"))
+
+
 # ------------------------------------------------------------------ DuckDB
 # DuckDB statements for the whole jobs' results over the same tables.
 

@@ -1,7 +1,11 @@
 """Reporting jobs against DuckDB statements of their results."""
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
+from tally.operators.history import benchmark_change_points
 from tally.plans import reporting as r
 from conftest import duck, odd_dir, same_bag, sf_dir, sig_rows
 
@@ -13,6 +17,7 @@ CASES = [
     (r.tag_runs, r.TAG_RUNS_SQL),
     (r.contended_runs, r.CONTENDED_RUNS_SQL),
     (r.warehouse_uptime, r.WAREHOUSE_UPTIME_SQL),
+    (r.benchmark_change_points, r.BENCHMARK_CHANGE_POINTS_SQL),
     (r.phase_totals, r.PHASE_TOTALS_SQL),
     (r.phase_comparison, r.PHASE_COMPARISON_SQL),
     (r.phase_statement_means, r.PHASE_STATEMENT_MEANS_SQL),
@@ -93,3 +98,22 @@ def test_contended_runs_equal_a_count_of_pairs(spark):
     want = {q: sum(w is not None and w == w2 and q != q2 and s2 < e and s < e2 for q2, w2, s2, e2 in spans)
             for i, (q, w, s, e) in enumerate(spans) if (i % 2 == 0 or i < 9) and i % 9}
     assert got == want
+
+
+def test_change_points_of_tied_and_long_series(spark):
+    """Invented run times: equal splits take the earliest, equal times explain
+    nothing, and a factor on all times moves no split."""
+    times = {"flat": [7] * 5, "tied": [1, 2, 1], "once": [5], "slower": [100, 101] * 300 + [900, 901] * 200}
+    start = datetime.datetime(2024, 1, 1)
+    found = {}
+    for factor in (1, 1_000):
+        runs = [(f"{name}{i:04}", name, start + datetime.timedelta(minutes=i), t * factor) for name, ts in times.items() for i, t in enumerate(ts)]
+        history = spark.createDataFrame(runs, "query_id string, schema_name string, start_time timestamp_ntz, total_elapsed_time long").withColumns({
+            "warehouse_size": F.lit(None).cast("string"), "execution_status": F.lit("SUCCESS"), "user_name": F.lit("BENCH_SVC"), "fetched_at": F.col("start_time")})
+        tags = history.select("query_id", F.lit("tpch").alias("suite"), F.lit(1).alias("repetition"), F.lit(None).cast("string").alias("query_type"),
+                              F.lit(0).alias("query_index"), F.lit(None).cast("int").alias("statement_no"))
+        found[factor] = {x.schema_name: (x.runs_before, x.runs_after, x.explained and round(x.explained, 9))
+                         for x in benchmark_change_points(history, tags).collect()}
+    assert found[1] == found[1_000]
+    assert found[1]["flat"] == (1, 4, None) and found[1]["tied"] == (1, 2, 0.25) and found[1]["slower"][:2] == (600, 400)
+    assert found[1].keys() == {"flat", "tied", "slower"}
