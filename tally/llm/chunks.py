@@ -3,9 +3,10 @@
 A gear hash rolls over the last 32 bytes. Text is cut where the hash is
 smaller than at all places within 32 bytes, so cuts depend on nearby text
 only: after an insertion, the following chunks are the same again. Chunks are
-33 bytes or longer, about 65 on average; a shorter text is one chunk. A chunk
-that an earlier document or place holds is removed, so of equal texts only the
-first stays.
+33 bytes or longer, about 65 on average; a shorter text is one chunk. Chunks
+that an earlier document or place holds are removed where they make up a run of
+``LEAST_RUN`` bytes or a whole text, so of equal texts only the first stays. A
+shorter run is an ordinary phrase, a heading or a footer, and stays.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tally.llm.arrays import constants, span_hashes, text_blocks
 from tally.llm.repeats import without_runs
 
 REACH = 32
+LEAST_RUN = 100
 _GEAR = constants(256, 53).astype(np.uint32)
 
 
@@ -88,8 +90,11 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """A row per input row: doc_id, n_bytes, spans (removed runs: start and
+    """``docs`` without runs of repeated chunks.
+
+    Returns a row per input row: doc_id, n_bytes, spans (removed runs: start and
     length in bytes) and text, what remains. Takes (doc_id, text) and ignores
     other columns; a null text becomes empty. Rows that repeat a doc_id must
     repeat its text; they count as one."""
-    return without_runs(docs, repeated_chunks(docs)).select("doc_id", "n_bytes", "spans", F.decode("kept", "UTF-8").alias("text"))
+    return without_runs(docs, repeated_chunks(docs), LEAST_RUN).select(
+        "doc_id", "n_bytes", "spans", F.decode("kept", "UTF-8").alias("text"))

@@ -311,10 +311,11 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     return copies.union(indexed).union(edges)
 
 
-def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+def without_runs(docs: DataFrame, runs: DataFrame, least: int = 0) -> DataFrame:
     """Cut byte runs (doc_id, start, length) out of docs (doc_id, text).
 
-    Runs may overlap and touch. Returns a row per input row: doc_id, n_bytes,
+    Runs may overlap and touch; what they merge to stays if it is shorter than
+    ``least`` bytes and not the whole text. Returns a row per input row: doc_id, n_bytes,
     spans (array of the merged runs) and kept, the remaining bytes."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
@@ -332,6 +333,7 @@ def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
                             merged[-1][1] = max(merged[-1][1], end)
                         else:
                             merged.append([start, end])
+                    merged = [m for m in merged if m[1] - m[0] >= least or m == [0, len(data)]]
                     edges = [0, *(x for m in merged for x in m), len(data)]
                     sizes.append(len(data))
                     removed.append([{"start": a, "length": b - a} for a, b in merged])

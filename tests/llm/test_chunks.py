@@ -62,3 +62,52 @@ def test_exact_copies_go_whole(spark):
     got = {r.doc_id: r.text for r in chunks.remove_repeated_chunks(docs).collect()}
     first = len(rows) - len(originals)
     assert [got[i] for i in range(len(rows))] == rows[:first] + [""] * len(originals)
+
+
+def plain_cuts(data):
+    """Chunk starts by the rule itself: a cut follows the smallest hash within reach."""
+    def gear(i):
+        return sum(int(chunks._GEAR[data[i - d]]) << d for d in range(min(i + 1, 32))) % 2 ** 32
+    hashes = {i: gear(i) for i in range(len(data)) if i + 1 == len(data) or (data[i + 1] & 0xC0) != 0x80}
+    near = lambda i: (hashes[j] for j in range(i - chunks.REACH, i + chunks.REACH + 1) if j != i and j in hashes)
+    return [0] * (len(data) > 0) + [i + 1 for i in hashes if chunks.REACH < i + 1 < len(data) - chunks.REACH and hashes[i] < min(near(i))]
+
+
+def plain_removal(rows):
+    seen, out = set(), {}
+    for doc_id, value in sorted(rows):
+        data, runs = value.encode(), []
+        edges = plain_cuts(data) + [len(data)]
+        for a, b in zip(edges, edges[1:]):
+            if data[a:b] not in seen:
+                seen.add(data[a:b])
+            elif runs and runs[-1][1] == a:
+                runs[-1][1] = b
+            else:
+                runs.append([a, b])
+        out[doc_id] = [(a, b - a) for a, b in runs if b - a >= chunks.LEAST_RUN or (a, b) == (0, len(data))]
+    return out
+
+
+def test_equals_removal_by_the_rule_itself(spark):
+    rnd = random.Random(11)
+    shared = [text(900 + i, n) for i, n in enumerate((4, 9, 15, 25, 40, 80))]
+    rows = []
+    for i in range(120):
+        parts = [rnd.choice(shared) if rnd.random() < 0.4 else text(rnd.random(), rnd.randint(1, 40)) for _ in range(rnd.randint(0, 6))]
+        rows.append((i * 37 % 121, "\n".join(parts)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in chunks.remove_repeated_chunks(docs).collect()}
+    want = plain_removal(rows)
+    assert got == want and sum(map(len, want.values())) > 30
+
+
+def test_common_phrases_stay(spark):
+    """A footer that every text ends with is no repeated passage."""
+    rows = [(i, f"{text(i, 60)}\nAll rights reserved by the authors of this page.") for i in range(30)]
+    got = chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == rows
+
+
+def test_empty_table(spark):
+    assert chunks.remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0

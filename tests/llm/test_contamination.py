@@ -65,5 +65,24 @@ def test_passages_of_many_items(spark):
     assert matches(spark, docs, items) == {(i, i % 30) for i in range(60)}
 
 
+def test_counts_equal_those_of_all_windows(spark):
+    """Plain words without numbers or names: every run of 13 words is compared."""
+    rnd = random.Random(4)
+    items = [(i, filler(300 + i, rnd.choice([5, 9, 13, 14, 40]))) for i in range(25)]
+    docs = []
+    for i in range(150):
+        words = filler(600 + i, rnd.randint(0, 50)).split()
+        for _ in range(rnd.randint(0, 2)):
+            source = rnd.choice(items)[1].split()
+            a = rnd.randrange(len(source))
+            words += source[a if rnd.random() < 0.5 else 0:rnd.randint(a, 45)] + filler(900 + i, 3).split()
+        docs.append((i, " ".join(words)))
+    runs = lambda text, n: {tuple(text.split()[i:i + n]) for i in range(len(text.split()) - n + 1)}
+    want = {(d, i): len(shared) for d, text in docs for i, item in items
+            if (shared := runs(text, min(13, len(item.split()))) & runs(item, min(13, len(item.split()))))}
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.n_windows for r in got.collect()} == want and len(want) > 30
+
+
 def test_empty_tables(spark):
     assert matches(spark, [], [(1, QUESTION)]) == matches(spark, [(1, QUESTION)], []) == set()

@@ -39,3 +39,19 @@ def test_decisions_take_effect(spark, folder):
     assert kept == [clean | {300, 301, 302}, clean | {302}, clean, clean]
     assert docs.where("doc_id = 303").first().text.endswith(" [secret]")
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == clean
+
+
+def test_empty_and_very_long_documents(spark, folder, tmp_path):
+    """No documents give no sequences; long texts pass every stage whole."""
+    rnd = random.Random(2)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    long = [(900, " ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(150_000))), (901, "x" * 500_000)]
+    more = spark.createDataFrame([(i, t, "en", "made", None) for i, t in long], docs.schema)
+    for name, table in (("empty", docs.limit(0)), ("long", docs.union(more))):
+        table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        for other in ("labels", "benchmark"):
+            rows = spark.read.parquet(f"{folder}/{other}.parquet")
+            (rows.limit(0) if name == "empty" else rows).write.parquet(f"{tmp_path}/{name}/{other}.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/long").where("doc_id >= 900").groupBy("doc_id").agg({"length": "sum"}).collect()
+    assert {r[0] for r in pieces} == {900, 901} and all(r[1] > 50_000 for r in pieces)
