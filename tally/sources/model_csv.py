@@ -4,7 +4,9 @@ Alpha-rule words can contain, start or end with newlines, tabs and quotes,
 so fields are quoted where needed, surrounding whitespace is kept on both
 write and read, and the reader parses multi-line records. Doubles are
 written in Java's shortest round-trip form, so they read back bit for bit
-(values near 1e-322 included); counts are written as integers.
+(values near 1e-322 included); counts are written as integers. Records end in
+a newline, named to the reader: left to find out, it would take the first line
+ending of a file, which may belong to a word.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ MODEL_SCHEMA = T.StructType([
 
 _OPTIONS = {
     "sep": ";",
+    "lineSep": "\n",
     "header": "false",
     "quote": '"',
     "escape": '"',

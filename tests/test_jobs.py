@@ -85,6 +85,16 @@ def test_model_csv_roundtrip_is_exact(spark, scratch_dir):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("first", ["soup\r\n", "soup\r", "\r\nsoup"])
+def test_model_csv_may_begin_with_a_line_ending_in_a_word(spark, scratch_dir, first):
+    from tally.sources.model_csv import MODEL_SCHEMA
+    # made-up words, in this order in one file
+    rows = [(word, 0.25, 0.5, 3, 4, 7) for word in (first, "tea", "a\n", "b\r\n", "c")]
+    path = os.path.join(scratch_dir, f"line-ending-{first.encode().hex()}.csv")
+    write_model_csv(spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1), path)
+    assert sorted(map(tuple, read_model_csv(spark, path).collect())) == sorted(rows)
+
+
 def test_materialize_twice_leaves_one_copy(spark, scratch_dir):
     from tally.plans import corpus_queries as cq
     folder = sf_dir("0.01")
