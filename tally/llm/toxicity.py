@@ -32,6 +32,8 @@ BEGINNINGS = 64
 BEGINNING_BYTES = range(2, 8)
 #: Training texts that hold a beginning, at least.
 LEAST_TEXTS = 20
+#: Beginnings of texts that are held before they are added up, about.
+HELD_BEGINNINGS = 1 << 18
 #: A subsequence spans at most this many characters beyond its first one.
 REACH = 5
 GAP_WEIGHT = 0.8
@@ -164,26 +166,39 @@ def _beginning_shares(texts: pa.ChunkedArray | pa.Array, chosen: tuple[int, ...]
     return 5 * np.sqrt(out)
 
 
+def _add_up(names: np.ndarray, sums: np.ndarray, found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add (beginning, share, toxic) of more texts to each beginning's sums:
+    roots of shares and shares, both in toxic and in clean texts, and texts."""
+    key, share, toxic = map(np.concatenate, zip(*found))
+    root = np.sqrt(share)
+    more = root * toxic, root * (1 - toxic), share * toxic, share * (1 - toxic), np.ones(len(key))
+    names, number = np.unique(np.concatenate([names, key]), return_inverse=True)
+    return names, np.stack([np.bincount(number, np.concatenate(both), len(names)) for both in zip(sums, more)])
+
+
 def _choose_beginnings(texts: pa.Array, label: np.ndarray, landmarks: tuple[str, ...]) -> tuple[int, ...]:
     """Beginnings whose shares are higher in toxic texts, by how far the mean
     roots of both classes are apart in standard errors. Those of a single
     landmark are left out: they stand for that word, which the kernel finds."""
     n1, n0 = max(label.sum(), 1), max(len(label) - label.sum(), 1)
-    found = []
+    names, sums, found = np.zeros(0, np.int64), np.zeros((5, 0)), []
     for text, key, count in _beginnings(texts):
         order = np.lexsort((key, text))
         text, key, count = text[order], key[order], count[order]
         first = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(key) != 0))[:len(key)])
         share = np.diff(np.append(first, len(key))) / count[first]
         found.append((key[first], share, label[text[first]]))
-    if not found:
+        if sum(len(keys) for keys, _, _ in found) >= HELD_BEGINNINGS:
+            names, sums = _add_up(names, sums, found)
+            found = []
+    if found:
+        names, sums = _add_up(names, sums, found)
+    if not len(names):
         return ()
-    key, share, toxic = map(np.concatenate, zip(*found))
-    names, number = np.unique(key, return_inverse=True)
-    total = lambda values: np.bincount(number, values, len(names))
-    a, b = total(np.sqrt(share) * toxic) / n1, total(np.sqrt(share) * (1 - toxic)) / n0
-    error = (total(share * toxic) / n1 - a * a) / n1 + (total(share * (1 - toxic)) / n0 - b * b) / n0
-    apart = np.where(total(np.ones(len(key))) >= LEAST_TEXTS, (a - b) / np.sqrt(np.maximum(error, 1e-9)), 0)
+    root1, root0, share1, share0, held = sums
+    a, b = root1 / n1, root0 / n0
+    error = (share1 / n1 - a * a) / n1 + (share0 / n0 - b * b) / n0
+    apart = np.where(held >= LEAST_TEXTS, (a - b) / np.sqrt(np.maximum(error, 1e-9)), 0)
     own, uses = np.unique(np.concatenate([key for _, key, _ in _beginnings(pa.array(landmarks))]), return_counts=True)
     apart[np.isin(names, own[uses == 1])] = 0
     best = np.argsort(-apart, kind="stable")[:BEGINNINGS]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +85,18 @@ def test_odd_rows_and_columns(spark):
     rows = toxicity.score_toxicity(docs, toxicity.fit(["a bad word", "fine"] * 5, [1, 0] * 5)).collect()
     assert sorted(r.doc_id or 0 for r in rows) == [0, 1, 1] and all(0 <= r.score <= 1 for r in rows)
     assert toxicity.score_toxicity(docs.limit(0), toxicity.fit([], [])).count() == 0
+
+
+def test_choosing_beginnings_takes_no_memory_for_every_text():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(2000)]
+    texts = [" ".join(rng.sample(words, 200)) for _ in range(500)]
+
+    def peak(texts):
+        tracemalloc.start()
+        toxicity._choose_beginnings(pa.array(texts), np.arange(len(texts)) % 2.0, ("grumbus",))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(texts * 4) < 1.5 * peak(texts)
