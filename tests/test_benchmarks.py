@@ -34,3 +34,15 @@ def test_sentiment_benchmark_times_four_phases(spark, scratch_dir):
     got = benchmarks.run_sentiment_benchmark(spark, sf_dir("0.001"), out, repetitions=1).collect()
     assert sorted(r.query_type for r in got) == ["SQL_PREDICT", "SQL_TRAIN", "UDTF_PREDICT", "UDTF_TRAIN"]
     assert all(r.repetition == 0 and r.elapsed_milli >= 0 for r in got)
+
+
+def test_sentiment_benchmark_of_words_with_line_endings(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "line-endings")
+    # made-up reviews whose only words end in a line ending
+    rows = spark.createDataFrame([(1, 1, 0, "cold\r\n"), (2, 1, 4, "warm\r\n")], "review_id long, business_id long, label int, text string")
+    for name in ("review_train", "review_test"):
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    out = os.path.join(scratch_dir, "line-endings-bench")
+    got = benchmarks.run_sentiment_benchmark(spark, folder, out, repetitions=1)
+    assert got.count() == 4
+    assert spark.read.parquet(f"{out}/run-0/udtf_predict/predictions").count() == 2
