@@ -11,6 +11,7 @@ close to the optimum as one packing of everything would.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from zlib import crc32
@@ -28,6 +29,9 @@ SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 50_000
 #: Words whose token ids a worker remembers, at most.
 REMEMBERED_WORDS = 400_000
+#: Final punctuation that gets tokens of its own. An apostrophe may join letters,
+#: and brackets and bars may close a special token's name.
+_ENDINGS = "".join(set(string.punctuation) - set("'<|>[]"))
 
 
 class WordTokenizer:
@@ -41,6 +45,9 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        self._merge = self._tokenizer.model.tokenize
+        letters = [chr(c) for c in range(0x180) if chr(c).isalpha() and len(chr(c).lower()) == 1]
+        self._spelling = str.maketrans({c: self._spell(c) for c in letters})  # as the merges know them
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}  # words that are forgotten next unless they return
 
@@ -58,20 +65,36 @@ class WordTokenizer:
         """Ids of one word. Case doesn't matter to the vocabulary, and final
         punctuation after a letter gets tokens of its own, so words that
         differ only there share the work."""
-        stem = word.rstrip(".,!?")
-        if not stem[-1:].isalpha() or max(stem) > "\u017f":
+        stem = word.rstrip(_ENDINGS)
+        if not stem[-1:].isalpha() or not (stem.isascii() or max(stem) <= "\u017f"):
             return self._encode_new(word)
         lower, ending = stem.lower(), word[len(stem):]
         if len(lower) != len(stem):  # a capital that becomes a letter and an accent, which joins the punctuation
             return self._encode_new(word)
-        for part in (lower, ending):
-            if part not in self._known:
-                self._known[part] = self._before.get(part) or self._encode_new(part)
-        return self._known[lower] + self._known[ending]
+        known, before = self._known, self._before
+        ids = known.get(lower) or before.get(lower) or (self._encode_letters if lower.isalpha() else self._encode_new)(lower)
+        known[lower] = ids
+        if not ending:
+            return ids
+        if ending not in known:
+            known[ending] = before.get(ending) or self._encode_new(ending)
+        return ids + known[ending]
+
+    def _encode_letters(self, part: str) -> bytes:
+        """Ids of lower-case letters up to U+017F. They are never split before
+        merging, so the merges alone give the ids."""
+        return array("I", [token.id for token in self._merge(part.translate(self._spelling))]).tobytes()
 
     def _encode_new(self, part: str) -> bytes:
         return array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
+    def _spell(self, letter: str) -> str:
+        """A letter in the alphabet of the vocabulary, which may be one of bytes."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer:
+            letter = normalizer.normalize_str(letter)
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
 
 @kept_by_worker
 def _tokenizer(path: str) -> WordTokenizer:

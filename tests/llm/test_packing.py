@@ -65,6 +65,30 @@ def test_any_text_gets_the_ids_of_the_tokenizer(texts):
     assert own.encode(texts + ["TAKSİ."]) == want
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(st.characters(max_codepoint=0x180), max_size=12), st.text("aÉß'<|>[]()%$-_ ", max_size=8))
+def test_letters_and_punctuation_get_the_ids_of_the_tokenizer(start, end):
+    plain, own = _tokenizers()
+    words = [start + end, "".join(filter(str.isalpha, start)) + end, f"<|endoftext|>{end}"]
+    want = [np.array(plain.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    assert own.encode(words) == want
+
+
+def test_every_letter_of_the_short_way_gets_the_ids_of_the_tokenizer():
+    plain, own = _tokenizers()
+    words = [before + chr(c) + after for c in range(0x181) for before in ("", "ab") for after in ("", "cd", "%)")]
+    assert own.encode(words) == [np.array(plain.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+
+
+def test_plain_words_are_only_merged(monkeypatch):
+    """Normalizing and splitting cost most of a short word's time."""
+    own, whole = packing.WordTokenizer(packing.default_tokenizer()), []
+    encode = own._encode_new
+    monkeypatch.setattr(own, "_encode_new", lambda part: whole.append(part) or encode(part))
+    own.encode(["Quarterly figures (unaudited): Zwölf Wörter, élève; quarterly, 40%"])
+    assert sorted(whole) == sorted(["(unaudited", "):", ",", ";", "40%"])
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 40), max_size=60))
 def test_best_fit_equals_a_scan_of_all_sequences(lengths):
